@@ -16,6 +16,8 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # This defaults to the NUL character, which would then go missing from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -40,8 +42,8 @@ def write_csv_file(report: DataFrame, path: str) -> None:
         files.move(child(parts, part), path, replace=True)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a file or folder under a declared schema. A wrong header or value fails the read."""
+def read_csv(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
+    """Read a file or folder under a schema, or else as text. A wrong header or value fails."""
     return spark.read.options(**_READ_OPTIONS).csv(path, schema=schema)
 
 
