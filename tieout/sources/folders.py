@@ -28,8 +28,9 @@ def read_tables(
 ) -> dict[str, DataFrame]:
     """Open raw tables by name: by default all sources, and the labels if they are there.
 
-    CSV is read under the canonical schemas unless ``infer_types`` is set. Parquet and ORC bring
-    their own schemas, so that staging notices a missing column instead of reading nulls.
+    Unless ``infer_types`` is set, CSV is read under the canonical schemas, and a foreign export as
+    text. Parquet and ORC bring their own schemas, so that staging notices a missing column instead
+    of reading nulls.
     """
     if tables is None:
         has_labels = FileSystem(spark, folder).exists(table_path(folder, LABELS, fmt))
@@ -40,8 +41,8 @@ def read_tables(
         if fmt != "csv":
             return spark.read.load(path, format=fmt)
         if infer_types:
-            return read_csv_inferred(spark, path, like=SCHEMAS[table])
-        return read_csv(spark, path, SCHEMAS[table])
+            return read_csv_inferred(spark, path, like=SCHEMAS.get(table))
+        return read_csv(spark, path, SCHEMAS.get(table))
 
     return concurrently(spark, read, tables)
 
