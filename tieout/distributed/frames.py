@@ -33,6 +33,15 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], fields:
     return spark.range(0, 1, 1, 1).select(F.inline(literal_array(rows, fields)))
 
 
+def hash_first(*keys: str) -> list[Column | str]:
+    """The same groups as ``keys``, led by a hash, for windows and aggregates that have to sort.
+
+    Spark's sort is quick only where the first eight bytes decide, and zero-padded ids all begin
+    alike. A ``groupBy`` gains the extra column ``_hash``.
+    """
+    return [F.hash(*keys).alias("_hash"), *keys]
+
+
 def first_match(rules: Mapping[str, Column]) -> Column:
     """The name of the first rule that holds, or null. ``.otherwise`` can supply a default."""
     (name, condition), *others = rules.items()

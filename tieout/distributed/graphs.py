@@ -5,21 +5,23 @@ Every pass is written to the shared folder, so a lost executor costs part of one
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.distributed.frames import stack
+from tieout.distributed.joins import join_aggregate
 from tieout.distributed.scratch import materialize
 
+# More jumps per pass mean fewer writes, but carry walkers that have arrived through more joins.
+_JUMPS_PER_PASS = 3
+
 
 def trace_roots(links: DataFrame) -> DataFrame:
     """Follow ``(node, parent)`` links to the last existing node, however long the chain.
 
-    Each pass moves a walker as far as the node it stands on has already walked, which doubles the
-    distance covered. Depths have no holes, so a pass in which nobody arrives proves that all
-    remaining walkers circle a loop.
+    A walker jumps as far as the node it stands on has already walked, so each pass multiplies the
+    distance covered. Depths have no holes. If no node lies at the greatest depth reached so far,
+    none lies deeper, and all remaining walkers circle a loop.
 
     Returns:
         ``node, root, depth, broken``. ``broken`` says that the root names a parent that does not
@@ -38,53 +40,47 @@ def trace_roots(links: DataFrame) -> DataFrame:
     )
 
     arrived: list[DataFrame] = []
+    reach = 1
     while True:
-        walkers = materialize(walkers, "walkers")
-        walking, arrivals = walkers.agg(F.count("*"), F.count("broken")).first()
-        arrived.append(walkers.where(F.col("broken").isNotNull()))
-        under_way = walkers.where(F.col("broken").isNull())
-        if arrivals in (0, walking):
+        walkers = materialize(walkers.hint("rebalance"), "walkers")
+        has_arrived = F.col("broken").isNotNull()
+        arrived.append(walkers.where(has_arrived))
+        under_way = walkers.where(~has_arrived)
+        if walkers.where(has_arrived & (F.col("depth") == reach - 1)).isEmpty():
             return stack([*arrived, under_way.select("node")])
-        ahead = stack([*arrived, under_way]).toDF("root", "further_root", "further_depth", "broken")
-        walkers = (
-            under_way.drop("broken")
-            .join(ahead, "root")
-            .selectExpr("node", "further_root AS root", "depth + further_depth AS depth", "broken")
-        )
+
+        ahead = stack([*arrived, under_way]).toDF("root", "next_root", "next_depth", "next_broken")
+        walkers = under_way
+        for _ in range(_JUMPS_PER_PASS):
+            walkers = walkers.join(ahead, "root").selectExpr(
+                "node", "next_root AS root", "depth + next_depth AS depth", "next_broken AS broken"
+            )
+        reach *= _JUMPS_PER_PASS + 1
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected ``(node, other)`` edges; connected nodes share a label.
 
-    Each pass merges every node into the neighbour with the lowest random priority and drops the
-    edges that have become internal. The graph shrinks by a constant factor in expectation, even
-    if it is one long path (Boegeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). Neighbours are reduced with ``min``, so hubs are combined before the shuffle.
+    Each pass merges every node into the one with the lowest random priority within two hops, and
+    drops the edges that have become internal. The graph shrinks by a constant factor in
+    expectation, even if it is one long path (Boegeholz, Brand and Todor, "In-database connected
+    component analysis", 2020), and a star of any size collapses at once.
 
     Returns:
         ``node, component``. The label is the id of some node of the component.
     """
     merges: list[DataFrame] = []
-    for step in count():
-        neighbours = edges.selectExpr(
-            "stack(4, node, other, other, node, node, node, other, other) AS (node, neighbour)"
-        )
-        priority = F.xxhash64(F.lit(step), "neighbour")
-        merge = materialize(
-            neighbours.groupBy("node").agg(F.min_by("neighbour", priority).alias("component")),
-            "merges",
-        )
+    edges = materialize(edges, "edges")
+    while not merges or not edges.isEmpty():
+        merge = materialize(_first_within_two_hops(edges, seed=len(merges)), "merges")
         merges.append(merge)
-        edges = materialize(
-            edges.join(merge.toDF("node", "one_end"), "node")
-            .join(merge.toDF("other", "other_end"), "other")
-            .where("one_end != other_end")
-            .selectExpr("least(one_end, other_end) AS node", "greatest(one_end, other_end) AS other")
-            .distinct(),
-            "edges",
+        contracted = (
+            edges.join(merge.toDF("node", "one"), "node")
+            .join(merge.toDF("other", "two"), "other")
+            .where("one != two")
+            .selectExpr("least(one, two) AS node", "greatest(one, two) AS other")
         )
-        if edges.isEmpty():
-            break
+        edges = materialize(contracted.distinct(), "edges")
 
     # Compose from the last, smallest mapping back to the first.
     labels = merges.pop()
@@ -93,3 +89,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "node", F.coalesce("merged_into", "component").alias("component")
         )
     return labels
+
+
+def _first_within_two_hops(edges: DataFrame, seed: int) -> DataFrame:
+    neighbours = edges.selectExpr(
+        "stack(4, node, other, other, node, node, node, other, other) AS (node, neighbour)"
+    )
+
+    def first_of(candidates: DataFrame, column: str) -> DataFrame:
+        priority = F.xxhash64(F.lit(seed), column)
+        return candidates.groupBy("node").agg(F.min_by(column, priority).alias("component"))
+
+    one_hop = first_of(neighbours, "neighbour").withColumnRenamed("node", "neighbour")
+    return first_of(join_aggregate(neighbours, one_hop, "neighbour"), "component")

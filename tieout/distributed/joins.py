@@ -14,6 +14,8 @@ SAMPLED_ROWS_PER_HOT_KEY = 100
 # Bounds the broadcast list of salted keys. Any further key holds under 0.01% of the rows and is
 # joined unsalted.
 _MAX_SALTED_KEYS = 10_000
+# Salts are hashed to tasks, so it takes many salts per task to load the tasks evenly.
+_SALTS_PER_TASK = 32
 
 
 def null_safe_join(
@@ -47,19 +49,18 @@ def salted_join(
     spark = rows.sparkSession
     task_rows = hot_group_rows(spark)
     stride = max(1, task_rows // SAMPLED_ROWS_PER_HOT_KEY)
-    tasks = F.least(F.ceil(F.count("*") * stride / task_rows), F.lit(shuffle_partitions(spark)))
+    max_salts = _SALTS_PER_TASK * shuffle_partitions(spark)
+    portions = F.least(F.round(F.count("*") * stride / task_rows), F.lit(max_salts))
     hot_keys = F.broadcast(
         rows.where(F.col(key).isNotNull() & (F.pmod(F.hash(spread_by), F.lit(stride)) == 0))
         .groupBy(key)
-        .agg(tasks.cast("int").alias("_salts"))
+        .agg(portions.cast("int").alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), key)
         .limit(_MAX_SALTED_KEYS)
     )
     # Rows without a key match nothing, so they can go anywhere.
-    salts = F.when(F.col(key).isNull(), shuffle_partitions(spark)).otherwise(
-        F.coalesce("_salts", F.lit(1))
-    )
+    salts = F.nvl2(key, F.coalesce("_salts", F.lit(1)), F.lit(max_salts))
     salted = rows.join(hot_keys, key, "left").select(
         *rows.columns, F.pmod(F.xxhash64(spread_by), salts).cast("int").alias("_salt")
     )

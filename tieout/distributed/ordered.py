@@ -1,8 +1,8 @@
 """Order-dependent calculations on groups that are too large for one task.
 
 A window function sends a whole group to one task. Here a large group is range-partitioned into
-ordered slices instead. The window runs within each slice, and a table with one row per group and
-slice carries over what a slice needs to know about its neighbours.
+ordered slices instead. The window runs within each slice, after one extra row per group has been
+added to the slice to carry what it needs to know about its neighbours.
 """
 
 from __future__ import annotations
@@ -12,11 +12,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tieout.distributed.frames import hash_first, stack
 from tieout.distributed.joins import SAMPLED_ROWS_PER_HOT_KEY, null_safe_join
 from tieout.distributed.scratch import materialize
 from tieout.distributed.settings import hot_group_rows, shuffle_partitions
 
 _SLICE = "_slice"
+_IS_CARRY = "_is_carry"
 _MAX_BROADCAST_GROUPS = 100_000
 
 
@@ -37,30 +39,29 @@ def running_totals(
         overall: New columns that sum a value over the row's whole group.
     """
     overall = overall or {}
-    sliced = _slice_by_range(frame, keys, order)
+    sliced = _slice_by_range(frame, keys, order).withColumns({**running, **overall})
 
     group = Window.partitionBy(*keys)
     earlier_slices = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
+    openings = (
         sliced.groupBy(*keys, _SLICE)
-        .agg(*(F.sum(value).alias(name) for name, value in {**running, **overall}.items()))
+        .agg(*(F.sum(name).alias(name) for name in (*running, *overall)))
         .select(
             *keys,
             _SLICE,
-            *(F.sum(name).over(earlier_slices).alias(f"_before_{name}") for name in running),
+            *(F.sum(name).over(earlier_slices).alias(name) for name in running),
             *(F.sum(name).over(group).alias(name) for name in overall),
         )
     )
 
-    so_far = _within_slice(keys, order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = _one_task_per_slice(sliced).withColumns(
-        {name: F.sum(value).over(so_far) for name, value in running.items()}
-    )
-    return null_safe_join(summed, carried, [*keys, _SLICE]).select(
-        *frame.columns,
-        *((F.col(name) + F.zeroifnull(f"_before_{name}")).alias(name) for name in running),
-        *overall,
+    so_far = (
+        Window.partitionBy(_SLICE, *keys)
+        .orderBy(F.desc(_IS_CARRY), *order)
+        .rowsBetween(Window.unboundedPreceding, 0)
     )
+    sums = {name: F.sum(name).over(so_far) for name in running}
+    totals = {name: F.first(name).over(so_far) for name in overall}
+    return _per_slice(sliced, openings, {**sums, **totals})
 
 
 def with_row_number(
@@ -68,7 +69,7 @@ def with_row_number(
 ) -> DataFrame:
     """Number each group's rows from 1, even if one group or one repeated row fills the table."""
     hot_groups = find_hot_groups(frame, keys)
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    number = F.row_number().over(Window.partitionBy(*hash_first(*keys)).orderBy(*order))
     if hot_groups is None:
         return frame.withColumn(name, number)
 
@@ -106,23 +107,19 @@ def with_next(
     """
     name = f"next_{column}"
     hot_groups = find_hot_groups(frame if sized_like is None else sized_like, keys)
-    following = F.lead(column).over(Window.partitionBy(*keys).orderBy(*order))
+    following = F.lead(column).over(Window.partitionBy(*hash_first(*keys)).orderBy(*order))
     if hot_groups is None:
         return frame.withColumn(name, following)
 
     ordinary, hot = _split(frame, hot_groups, keys)
     sliced = _slice_by_range(hot, keys, order)
-    carried = (
+    next_heads = (
         sliced.groupBy(*keys, _SLICE)
-        .agg(F.min_by(column, F.struct(*order)).alias("_head"))
-        .withColumn("_next_head", F.lead("_head").over(Window.partitionBy(*keys).orderBy(_SLICE)))
-    )
-    # The struct tells a following row with a null value from the end of the slice.
-    next_row = F.lead(F.struct(column)).over(_within_slice(keys, order))
-    linked = _one_task_per_slice(sliced).withColumn("_next_row", next_row)
-    stitched = null_safe_join(linked, carried, [*keys, _SLICE]).select(
-        *frame.columns, F.nvl2("_next_row", F.col("_next_row")[column], "_next_head").alias(name)
+        .agg(F.min_by(column, F.struct(*order)).alias(column))
+        .withColumn(column, F.lead(column).over(Window.partitionBy(*keys).orderBy(_SLICE)))
     )
+    in_slice = Window.partitionBy(_SLICE, *keys).orderBy(_IS_CARRY, *order)
+    stitched = _per_slice(sliced, next_heads, {name: F.lead(column).over(in_slice)})
     return ordinary.withColumn(name, following).unionByName(stitched)
 
 
@@ -167,10 +164,16 @@ def _slice_by_range(
     return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()), "slices")
 
 
-def _one_task_per_slice(sliced: DataFrame) -> DataFrame:
-    """Place slices by number, because hashing would pile several of them on one task."""
-    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), _SLICE)
-
+def _per_slice(sliced: DataFrame, carries: DataFrame, windows: Mapping[str, Column]) -> DataFrame:
+    """Evaluate ``windows`` over the slices and their carry rows, then drop the carry rows.
 
-def _within_slice(keys: Sequence[str], order: Sequence[Column | str]):
-    return Window.partitionBy(_SLICE, *keys).orderBy(*order)
+    Slices are placed by number, because hashing would pile several of them on one task.
+    """
+    rows = [sliced.withColumn(_IS_CARRY, F.lit(False)), carries.withColumn(_IS_CARRY, F.lit(True))]
+    return (
+        stack(rows)
+        .repartitionById(shuffle_partitions(sliced.sparkSession), _SLICE)
+        .withColumns(windows)
+        .where(~F.col(_IS_CARRY))
+        .drop(_SLICE, _IS_CARRY)
+    )

@@ -18,7 +18,7 @@ from tieout.distributed.scratch import materialize
 
 MAX_EDITS = 2
 _SEGMENTS = MAX_EDITS + 1
-_DEFAULT_BUCKET_LIMIT = 32
+_DEFAULT_BUCKET_LIMIT = 64
 
 # A text stands as the shorter one of a pair, and probes for partners up to two characters shorter.
 _ROLES = [{"probe": False, "excess": 0}] + [
@@ -36,11 +36,13 @@ def near_texts(texts: DataFrame, bucket_limit: int = _DEFAULT_BUCKET_LIMIT) -> D
     Returns:
         ``block, text, other_text, distance``, with each pair once.
     """
-    entries = texts.select(
-        "block", "text", F.inline(literal_array(_ROLES, "probe boolean, excess int"))
-    ).selectExpr(
-        "*", "xxhash64(block, length(text) - excess) AS bucket", "text AS rest"
-    ).where("length(text) >= excess")
+    roles = literal_array(_ROLES, "probe boolean, excess int")
+    entries = (
+        texts.select("block", "text", _bigram_bits(F.col("text")).alias("bigrams"))
+        .select("*", F.inline(roles))
+        .selectExpr("*", "xxhash64(block, length(text) - excess) AS bucket", "text AS rest")
+        .where("length(text) >= excess")
+    )
 
     # Two characters cannot be cut in three, and texts that differ only there are real pairs.
     divisible = F.length("rest") - F.col("excess") >= _SEGMENTS
@@ -94,6 +96,7 @@ def _without_each_segment(entries: DataFrame) -> DataFrame:
         .selectExpr(
             "block",
             "text",
+            "bigrams",
             "probe",
             "excess",
             "xxhash64(bucket, segment, substring(rest, start, size)) AS bucket",
@@ -102,14 +105,32 @@ def _without_each_segment(entries: DataFrame) -> DataFrame:
     )
 
 
+def _bigram_bits(text: Column) -> Column:
+    """A long with one bit set for each pair of adjacent characters."""
+    following = F.slice(F.split(text, ""), 2, F.length(text))
+    hashes = F.zip_with(F.split(text, ""), following, lambda one, two: F.hash(one, two))
+    one_bit = F.lit(1).cast("long")
+    return F.aggregate(
+        hashes,
+        F.lit(0).cast("long"),
+        lambda bits, place: bits.bitwiseOR(F.call_function("shiftleft", one_bit, place)),
+    )
+
+
 def _compare_within_buckets(entries: DataFrame) -> DataFrame:
-    shorter = entries.where("NOT probe").select("bucket", "block", "text")
-    longer = entries.where("probe").selectExpr("bucket", "block", "text AS other_text", "excess")
+    shorter = entries.where("NOT probe").select("bucket", "block", "text", "bigrams")
+    longer = entries.where("probe").selectExpr(
+        "bucket", "block", "text AS other_text", "bigrams AS other_bigrams", "excess"
+    )
+    # An edit destroys at most two bigrams, which rules out most pairs before the costly distance.
+    lost_bigrams = F.expr(
+        "greatest(bit_count(bigrams & ~other_bigrams), bit_count(other_bigrams & ~bigrams))"
+    )
+    distance = F.when(lost_bigrams <= 2 * MAX_EDITS, F.levenshtein("text", "other_text", MAX_EDITS))
     return (
         shorter.join(longer, ["bucket", "block"])
         .where("excess > 0 OR text < other_text")
-        .withColumn("distance", F.levenshtein("text", "other_text", MAX_EDITS))
+        .select("block", "text", "other_text", distance.alias("distance"))
         .where("distance > 0")
-        .select("block", "text", "other_text", "distance")
         .distinct()
     )

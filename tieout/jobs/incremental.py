@@ -9,7 +9,7 @@ from tieout.distributed.frames import stack
 from tieout.distributed.joins import null_safe_join
 from tieout.distributed.scratch import temporary_table
 from tieout.functions.money import total_or_zero
-from tieout.operators.invoices import BILL_KEY
+from tieout.operators.bills import BILL_KEY
 from tieout.operators.stages import final_stays
 from tieout.sources.store import Append, TableStore, Upsert
 

@@ -20,7 +20,7 @@ from tieout.distributed.frames import first_match, literal_rows, stack
 from tieout.distributed.scratch import materialize
 from tieout.functions.dates import month_number, month_number_of, month_start
 from tieout.functions.money import money, total, total_or_zero
-from tieout.operators.invoices import BILL_KEY
+from tieout.operators.bills import distinct_bills
 
 # The phases, each with the weight that it keeps for as long as the history says nothing about it.
 _PRIOR_WEIGHTS = {
@@ -60,10 +60,9 @@ def _examples(invoices: DataFrame, cutoffs: list[int], horizon: int) -> DataFram
     """Per account, cut-off and target month: the level in each phase, and what was then billed."""
     month, cutoff, target = F.col("month"), F.col("cutoff"), F.col("target")
     in_view = month.between(min(cutoffs) - _ACTIVE_MONTHS + 1, max(cutoffs) + horizon)
+    usable = invoices.dropna(subset=["account_id", "period_month", "amount"])
     series = (
-        invoices.select("account_id", *BILL_KEY)
-        .dropna(subset=["account_id", "period_month", "amount"])
-        .distinct()
+        distinct_bills(usable, "account_id")
         .groupBy("account_id", "contract_id", month_number("period_month").alias("month"))
         .agg(total("amount").alias("amount"))
         .groupBy("account_id", "contract_id")

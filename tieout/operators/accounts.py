@@ -34,7 +34,7 @@ def account_groups(accounts: DataFrame, contracts: DataFrame) -> DataFrame:
         .select("node", "other")
         .distinct()
     )
-    components = connected_components(materialize(crossings, "crossings"))
+    components = connected_components(crossings)
 
     active = (
         contracts.where(F.col("status") == ACTIVE)

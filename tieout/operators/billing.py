@@ -17,7 +17,7 @@ from tieout.config import DEFAULT_CONFIG, AuditConfig
 from tieout.distributed.frames import first_match
 from tieout.functions.dates import days_before, month_number, month_range, month_start
 from tieout.functions.money import money, or_zero, prorate
-from tieout.operators.invoices import BILL_KEY
+from tieout.operators.bills import billed_totals
 
 _POSITION_COLUMNS = (
     "contract_id",
@@ -50,38 +50,17 @@ def billing_schedule(contracts: DataFrame, config: AuditConfig = DEFAULT_CONFIG)
     )
 
 
-def billed_totals(invoices: DataFrame) -> DataFrame:
-    """Per contract, the sum of its distinct bills and its last billed month.
-
-    The large shuffle is by bill and not by contract, so an umbrella contract spreads evenly.
-    """
-    return (
-        invoices.select(*BILL_KEY)
-        .distinct()
-        .groupBy("contract_id")
-        .agg(
-            F.sum("amount").alias("amount_billed"),
-            F.max("period_month").alias("last_invoice_month"),
-        )
-    )
-
-
-def last_billed(invoices: DataFrame) -> DataFrame:
-    """Per contract, its last billed month alone, which needs no deduplication."""
-    return invoices.groupBy("contract_id").agg(F.max("period_month").alias("last_invoice_month"))
-
-
 def with_position(
-    contracts: DataFrame, billed: DataFrame, adjustments: DataFrame, config: AuditConfig
+    contracts: DataFrame, invoices: DataFrame, adjustments: DataFrame, config: AuditConfig
 ) -> DataFrame:
-    """Add expected, billed and credited amounts to contracts, given their ``billed_totals``."""
+    """``billing_position`` with all of the contracts' own columns."""
     credits = adjustments.groupBy("contract_id").agg(
         F.sum("adjustment_amount").alias("approved_reduction")
     )
     first, last = due_months(config.as_of)
     months = last - first + 1
     return (
-        contracts.join(billed, "contract_id", "left")
+        contracts.join(billed_totals(invoices), "contract_id", "left")
         .join(credits, "contract_id", "left")
         .withColumns(
             {
@@ -102,8 +81,7 @@ def billing_position(
     config: AuditConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """One row per contract with what it should have been billed, was billed and was credited."""
-    position = with_position(contracts, billed_totals(invoices), adjustments, config)
-    return position.select(*_POSITION_COLUMNS)
+    return with_position(contracts, invoices, adjustments, config).select(*_POSITION_COLUMNS)
 
 
 def billing_gap() -> Column:

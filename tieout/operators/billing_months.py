@@ -20,7 +20,7 @@ from tieout.functions.dates import (
 )
 from tieout.functions.money import money, or_zero, prorate, total_or_zero
 from tieout.operators.billing import billing_schedule, due_months
-from tieout.operators.invoices import BILL_KEY
+from tieout.operators.bills import BILL_KEY, distinct_bills
 
 
 def monthly_billing_reconciliation(
@@ -29,11 +29,8 @@ def monthly_billing_reconciliation(
     """The contract months in which due and billed amounts differ. Credits are not netted."""
     priced = contracts.dropna(subset=["start_date", "acv"])
     due = billing_schedule(priced, config).drop("account_id")
-    billed = (
-        invoices.select(*BILL_KEY)
-        .dropna()
-        .distinct()
-        .withColumn("period_month", F.trunc("period_month", "month"))
+    billed = distinct_bills(invoices.dropna(subset=BILL_KEY)).withColumn(
+        "period_month", F.trunc("period_month", "month")
     )
     difference = money(or_zero("due") - or_zero("billed"))
     outcome = first_match(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tieout.config import DEFAULT_CONFIG, AuditConfig
 from tieout.distributed.frames import first_match
 from tieout.functions.money import or_zero
-from tieout.operators.billing import billed_totals, with_position
+from tieout.operators.billing import with_position
 from tieout.operators.commissions import payouts_per_deal
 
 _BILLING_AMOUNTS = ("amount_expected", "amount_billed", "approved_reduction")
@@ -28,7 +28,7 @@ def deal_to_cash(
     """
     original = F.col("renewal_of").isNull()
     contracted = (
-        with_position(contracts, billed_totals(invoices), adjustments, config)
+        with_position(contracts, invoices, adjustments, config)
         .groupBy("opportunity_id")
         .agg(
             F.count("*").alias("contract_count"),

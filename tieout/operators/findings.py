@@ -13,7 +13,7 @@ from tieout.catalog import LEAK_TYPES, LeakType
 from tieout.config import DEFAULT_CONFIG, AuditConfig
 from tieout.distributed.frames import stack
 from tieout.functions.money import total
-from tieout.operators import attribution, billing, commissions, invoices, stages
+from tieout.operators import attribution, billing, bills, commissions, invoices, stages
 from tieout.sources.staging import Tables
 
 # A case is all findings of one type about one entity.
@@ -67,7 +67,7 @@ class Detectors:
             case catalog.UNDER_BILLING:
                 return billing.underbilled_contracts(self.billing_position, config)
             case catalog.SILENT_CHURN:
-                billed = billing.last_billed(tables["invoices"])
+                billed = bills.last_billed(tables["invoices"])
                 return billing.silent_churn(tables["contracts"].join(billed, "contract_id"), config)
             case catalog.DUPLICATE:
                 return invoices.duplicate_invoices(self.ranked_invoices)
@@ -79,26 +79,41 @@ class Detectors:
 
     def findings(self) -> DataFrame:
         """The findings of all six detectors in one list."""
+        duplicates = stack_findings({catalog.DUPLICATE.mart: self.detect(catalog.DUPLICATE)})
+        return stack([self._findings_except_duplicates(), duplicates])
+
+    def tallies(self) -> DataFrame:
+        """Rows whose ``leak_count`` and ``euro_impact`` add up per type as the findings do.
+
+        Duplicates are counted and not listed, which spares the one shuffle of all invoices.
+        """
+        duplicates = bills.copy_totals(self.tables["invoices"]).withColumns(
+            {
+                "leak_type": F.lit(catalog.DUPLICATE.name),
+                "impact_class": F.lit(catalog.DUPLICATE.impact_class),
+            }
+        )
+        others = self._findings_except_duplicates().withColumn("leak_count", F.lit(1))
+        return stack([others, duplicates])
+
+    def _findings_except_duplicates(self) -> DataFrame:
         config = self.config
         # Overpayments come straight from the priced payouts, which still know their account.
         overpaid = self.priced_payouts.where(commissions.is_overpaid(config.tolerance)).select(
             _finding(catalog.OVERPAYMENT, F.col("unexplained_variance"), catalog.PAID_ABOVE_PLAN)
         )
         # The two contract leaks exclude each other, so one pass over the positions finds both.
-        silent = _finding(catalog.SILENT_CHURN, F.col("acv"), catalog.BILLING_STOPPED)
-        short = _finding(catalog.UNDER_BILLING, billing.billing_gap(), catalog.BILLED_BELOW_CONTRACT)
+        is_silent, gap = billing.is_silent(config), billing.billing_gap()
+        silent = F.struct(_finding(catalog.SILENT_CHURN, F.col("acv"), catalog.BILLING_STOPPED))
+        short = F.struct(_finding(catalog.UNDER_BILLING, gap, catalog.BILLED_BELOW_CONTRACT))
         leaking_contracts = (
-            self.billing_position.where(billing.is_silent(config) | billing.is_underbilled(config))
-            .select(
-                F.when(billing.is_silent(config), F.struct(silent))
-                .otherwise(F.struct(short))
-                .alias("finding")
-            )
+            self.billing_position.where(is_silent | billing.is_underbilled(config))
+            .select(F.when(is_silent, silent).otherwise(short).alias("finding"))
             .select("finding.*")
         )
-        others = (catalog.DUPLICATE, catalog.ATTRIBUTION_GAP, catalog.STALLED_DEAL)
-        detected = stack_findings({leak.mart: self.detect(leak) for leak in others})
-        return stack([overpaid, leaking_contracts, detected])
+        deal_leaks = (catalog.ATTRIBUTION_GAP, catalog.STALLED_DEAL)
+        leaking_deals = stack_findings({leak.mart: self.detect(leak) for leak in deal_leaks})
+        return stack([overpaid, leaking_contracts, leaking_deals])
 
 
 def all_findings(tables: Tables, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from tieout.catalog import BILLED_AGAIN
 from tieout.config import DEFAULT_CONFIG, AuditConfig
-from tieout.distributed.frames import each_match, first_match
+from tieout.distributed.frames import each_match, first_match, hash_first
 from tieout.distributed.joins import salted_join
 from tieout.distributed.ordered import with_row_number
 from tieout.functions.dates import month_number
 from tieout.functions.money import money
 from tieout.functions.text import empty_to_null
-
-# Invoices that agree in these columns charge for the same thing: they are one bill.
-BILL_KEY = ("contract_id", "period_month", "amount")
+from tieout.operators.bills import BILL_KEY
 
 # Width of an amount band, in tolerances. Only invoices at the edge of a band are sent twice.
 _BAND_WIDTH = 50
@@ -30,7 +28,7 @@ def dedup_invoices(invoices: DataFrame) -> DataFrame:
     """The original of each bill. Each task drops its own copies before the shuffle."""
     original = F.min(F.struct("invoice_id", "account_id", "invoice_date")).alias("original")
     return (
-        invoices.groupBy(*BILL_KEY)
+        invoices.groupBy(*hash_first(*BILL_KEY))
         .agg(original)
         .select("original.*", *BILL_KEY)
         .select(*invoices.columns)
@@ -61,7 +59,7 @@ def near_duplicate_invoices(invoices: DataFrame, config: AuditConfig = DEFAULT_C
     cents = F.col("cents")
     banded = (
         invoices.dropna(subset=BILL_KEY)
-        .groupBy(*BILL_KEY)
+        .groupBy(*hash_first(*BILL_KEY))
         .agg(F.min("invoice_id").alias("invoice_id"))
         .withColumns(
             {"month": month_number("period_month"), "cents": (F.col("amount") * 100).cast("long")}
@@ -71,7 +69,7 @@ def near_duplicate_invoices(invoices: DataFrame, config: AuditConfig = DEFAULT_C
         )
     )
 
-    by_amount = Window.partitionBy("contract_id", "month", "band").orderBy("cents")
+    by_amount = Window.partitionBy(*hash_first("contract_id", "month", "band")).orderBy("cents")
     closest = F.least(cents - F.lag(cents).over(by_amount), F.lead(cents).over(by_amount) - cents)
     in_reach = F.collect_list(F.struct("invoice_id", "amount", "cents")).over(
         by_amount.rangeBetween(-reach, reach)

@@ -31,10 +31,18 @@ def leak_types(spark: SparkSession) -> DataFrame:
 
 def leak_summary(findings: DataFrame) -> DataFrame:
     """The scorecard: findings and euros per leak type. A type without findings has null euros."""
+    return summarize_tallies(findings.withColumn("leak_count", F.lit(1)))
+
+
+def summarize_tallies(tallies: DataFrame) -> DataFrame:
+    """The scorecard from rows that each stand for ``leak_count`` findings."""
     return (
-        stack([findings.withColumn("found", F.lit(True)), leak_types(findings.sparkSession)])
+        stack([tallies, leak_types(tallies.sparkSession)])
         .groupBy("leak_type", "impact_class")
-        .agg(F.count("found").alias("leak_count"), total("euro_impact").alias("euro_impact"))
+        .agg(
+            F.zeroifnull(F.sum("leak_count")).alias("leak_count"),
+            total("euro_impact").alias("euro_impact"),
+        )
         .coalesce(1)
         .sortWithinPartitions("impact_class", "leak_type")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tieout.catalog import CLOSING_STAGES, STAGE_TOO_OLD
 from tieout.config import DEFAULT_CONFIG, AuditConfig
-from tieout.distributed.frames import first_match
+from tieout.distributed.frames import first_match, hash_first
 from tieout.distributed.ordered import with_next
 from tieout.functions.dates import (
     calendar_diff,
@@ -75,7 +75,7 @@ def stalled_deals(
 def final_stays(history: DataFrame) -> DataFrame:
     """One row per stay. A stay is exported while open and again once left; the exit wins."""
     return (
-        history.groupBy("history_id")
+        history.groupBy(*hash_first("history_id"))
         .agg(F.max(F.struct(*_VERSION_ORDER)).alias("final"))
         .select("history_id", "final.*")
         .select(*history.columns)

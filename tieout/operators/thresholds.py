@@ -12,7 +12,7 @@ from tieout.catalog import LeakType
 from tieout.config import DEFAULT_CONFIG, AuditConfig
 from tieout.distributed.frames import first_match, literal_array, stack
 from tieout.functions.money import total
-from tieout.operators import billing, commissions, stages
+from tieout.operators import billing, bills, commissions, stages
 from tieout.operators.findings import Detectors
 from tieout.operators.reports import leak_types
 from tieout.sources.staging import Tables
@@ -46,7 +46,7 @@ def early_warnings(
 
     going_silent = (
         contracts.where(billing.is_live(config.as_of))
-        .join(billing.last_billed(invoices), "contract_id")
+        .join(bills.last_billed(invoices), "contract_id")
         .withColumn("breach_date", F.date_add("last_invoice_month", config.churn_days + 1))
         .where(F.col("breach_date") < F.col("end_date"))
         .select(warning(catalog.SILENT_CHURN, "acv"))
@@ -95,13 +95,13 @@ def threshold_sensitivity(
             impact.alias("euro_impact"),
         )
 
-    def unaffected(leak: LeakType) -> DataFrame:
-        totals = detectors.detect(leak).agg(
-            F.count("*").alias("findings"), total("euro_impact").alias("euros")
-        )
-        return per_scenario(totals, F.lit(leak.name), F.col("euros"), F.col("findings"))
+    def unaffected(leak: LeakType, totals: DataFrame) -> DataFrame:
+        return per_scenario(totals, F.lit(leak.name), F.col("euro_impact"), F.col("leak_count"))
 
     detectors = Detectors(tables, config)
+    gap_totals = detectors.detect(catalog.ATTRIBUTION_GAP).agg(
+        F.count("*").alias("leak_count"), total("euro_impact").alias("euro_impact")
+    )
     silent = billing.is_silent(config, churn_days)
     short = billing.is_underbilled(config, tolerance=tolerance, churn_days=churn_days)
     flagged = [
@@ -123,8 +123,8 @@ def threshold_sensitivity(
             F.col("amount"),
             F.lit(1),
         ),
-        unaffected(catalog.DUPLICATE),
-        unaffected(catalog.ATTRIBUTION_GAP),
+        unaffected(catalog.DUPLICATE, bills.copy_totals(tables["invoices"])),
+        unaffected(catalog.ATTRIBUTION_GAP, gap_totals),
     ]
     every_type = leak_types(flagged[0].sparkSession)
     return (

@@ -18,7 +18,7 @@ def leak_summary(
 ) -> DataFrame:
     """The scorecard: the number and euro total of the findings of each leak type."""
     tables = read_staged(spark, data_dir, DETECTION_TABLES)
-    return reports.leak_summary(all_findings(tables, config))
+    return reports.summarize_tallies(Detectors(tables, config).tallies())
 
 
 def impact_rollup(

@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot join key is worth an extra shuffle further down the plan.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting where every partition is measured to be small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording Python call sites triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A whole audit generates far more classes than the default cache of 100 holds.

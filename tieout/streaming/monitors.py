@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.distributed.frames import stack
+from tieout.distributed.frames import hash_first, stack
 from tieout.functions.dates import days_before
 from tieout.functions.money import money
 from tieout.operators import attribution, billing, commissions, stages
-from tieout.operators.invoices import BILL_KEY
+from tieout.operators.bills import BILL_KEY, last_billed
 from tieout.sources.staging import Tables
 from tieout.streaming.base import STANDS, Monitor
 
@@ -35,7 +35,7 @@ class DuplicateInvoiceMonitor(Monitor):
         deliveries = feeds["invoices"].select(*BILL_KEY, "invoice_id")
         return (
             stack([deliveries.dropDuplicates(["invoice_id"]), deliveries.drop("invoice_id")])
-            .groupBy(*BILL_KEY)
+            .groupBy(*hash_first(*BILL_KEY))
             .agg(
                 F.min("invoice_id").alias("original_invoice_id"),
                 (F.count_if(F.col("invoice_id").isNull()) - 1).alias("copy_count"),
@@ -68,7 +68,7 @@ class SilentChurnMonitor(Monitor):
     )
 
     def track(self, feeds: Tables) -> DataFrame:
-        return billing.last_billed(feeds["invoices"].dropna(subset=["contract_id", "period_month"]))
+        return last_billed(feeds["invoices"].dropna(subset=["contract_id", "period_month"]))
 
     def judge(self, changed: DataFrame) -> DataFrame:
         as_of, silent = self.config.as_of, billing.is_silent(self.config)
@@ -189,3 +189,12 @@ class AttributionGapMonitor(Monitor):
         return stack(
             [raised.withColumn(STANDS, F.lit(True)), cleared.withColumn(STANDS, F.lit(False))]
         )
+
+
+MONITORS = (
+    DuplicateInvoiceMonitor,
+    SilentChurnMonitor,
+    OverpaymentMonitor,
+    StalledDealMonitor,
+    AttributionGapMonitor,
+)
