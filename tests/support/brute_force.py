@@ -23,5 +23,7 @@ def area_under_roc(outcomes_and_scores) -> float:
     """The chance that a true case outscores a false one. Unknown outcomes are skipped."""
     positives = [score for outcome, score in outcomes_and_scores if outcome is True]
     negatives = sorted(score for outcome, score in outcomes_and_scores if outcome is False)
-    wins = sum(bisect_left(negatives, score) + bisect_right(negatives, score) for score in positives)
+    wins = sum(
+        bisect_left(negatives, score) + bisect_right(negatives, score) for score in positives
+    )
     return wins / (2 * len(positives) * len(negatives))

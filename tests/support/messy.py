@@ -33,7 +33,9 @@ _AMOUNTS = ["0", "0.06", "-0.06", "1.00", "1.01", "49.50", "50.25", "999.00", "1
 _PRICES = ["0", "0.30", "100.02", "-1200.06", "12000.00", "12000.06", "12001.01", "99999.99"]
 _STAGES = [*catalog.WORKING_STAGES, *catalog.CLOSING_STAGES, "proposal", "On Hold"]
 _STATUSES = [*catalog.CONTRACT_STATUSES, "Active", "Active", "active", "Renewed "]
-_SOURCES = ["Webinar", " webinar ", "WEBINAR", "", "  ", "\tFair", "İlan", "unknown", "Unattributed"]
+_SOURCES = [
+    "Webinar", " webinar ", "WEBINAR", "", "  ", "\tFair", "İlan", "unknown", "Unattributed"
+]
 _NAMES = [
     "Northwind Traders",
     "NORTHWIND  traders.",
@@ -79,7 +81,9 @@ def messy_book(seed: int) -> dict[str, list[dict]]:
     """Rows for all tables. The same seed gives the same rows."""
     dice = _Dice(seed)
     sizes = {"PL": 5, "R": 30, "A": 70, "L": 150, "D": 260, "C": 220, "P": 200, "H": 700, "X": 60}
-    ids = {prefix: [f"{prefix}{number}" for number in range(size)] for prefix, size in sizes.items()}
+    ids = {
+        prefix: [f"{prefix}{number}" for number in range(size)] for prefix, size in sizes.items()
+    }
     book = {**_parties(dice, ids), **_sales(dice, ids), **_approvals(dice, ids)}
     book["contracts"] = _contracts(dice, ids)
     book["invoices"] = _invoices(dice, ids, book["contracts"])

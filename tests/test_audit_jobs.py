@@ -79,7 +79,9 @@ def test_a_build_without_labels_skips_the_calibration(spark, sound_tables, tmp_p
 
 
 @pytest.mark.parametrize("stop_after", [1, 6, 7])
-def test_a_restart_builds_only_what_is_missing(spark, messy_tables, messy_dir, tmp_path, stop_after):
+def test_a_restart_builds_only_what_is_missing(
+    spark, messy_tables, messy_dir, tmp_path, stop_after
+):
     detectors = Detectors(messy_tables)
     first = write_marts(detectors, TableStore(spark, tmp_path), max_marts=stop_after)
     store = TableStore(spark, tmp_path)
@@ -89,7 +91,9 @@ def test_a_restart_builds_only_what_is_missing(spark, messy_tables, messy_dir, t
     assert write_marts(detectors, store, resume=True) == list(MARTS[stop_after:])
     assert write_marts(detectors, store, resume=True) == []
     assert files == {mart: store.paths(mart) for mart in first}
-    assert_matches_sql(measure_marts(read_marts(store)), statement("audit_build_restart"), messy_dir)
+    assert_matches_sql(
+        measure_marts(read_marts(store)), statement("audit_build_restart"), messy_dir
+    )
 
 
 def test_a_crash_exposes_no_half_written_mart(spark, messy_tables, tmp_path):

@@ -57,7 +57,9 @@ BILLING_CASES = {
         [],
         [("duplicate_revenue", "I1", "1000.00"), ("under_billing", "C1", "1000.00")],
     ),
-    "a cent apart is no copy": ([*TO_APRIL, invoice("I1"), invoice("I2", amount="1000.01")], [], []),
+    "a cent apart is no copy": (
+        [*TO_APRIL, invoice("I1"), invoice("I2", amount="1000.01")], [], []
+    ),
 }
 
 
@@ -74,7 +76,9 @@ def test_billing(spark, book, case):
 
 def test_never_billed_contracts_are_reported_on_request(spark, book):
     folder = book(contracts=[contract()])
-    assert findings(spark, folder, include_never_billed=True) == [("under_billing", "C1", "8000.00")]
+    assert findings(spark, folder, include_never_billed=True) == [
+        ("under_billing", "C1", "8000.00")
+    ]
 
 
 def test_parameters_move_a_contract_between_the_two_billing_leaks(spark, book):

@@ -64,7 +64,8 @@ def test_row_numbers_equal_a_window_even_if_one_row_is_half_the_table(skewed):
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(skewed, how):
     lookup = skewed.where("key = 'hot' OR key < '3'").groupBy("key").count()
-    result, expected = salted_join(skewed, lookup, "key", "position", how), skewed.join(lookup, "key", how)
+    result = salted_join(skewed, lookup, "key", "position", how)
+    expected = skewed.join(lookup, "key", how)
     assert_same_rows(bag(result, *expected.columns), bag(expected))
     assert busiest_task_share(result) < 0.3 < busiest_task_share(expected)
 
@@ -126,7 +127,9 @@ def test_components_equal_those_of_a_flood_fill(splitting_spark):
 def test_near_texts_are_exactly_the_pairs_within_two_edits(spark, bucket_limit):
     dice = random.Random(5)
     short = {"".join(dice.choices("ab\U0001f642", k=dice.randrange(9))) for _ in range(250)}
-    template = {f"holding{''.join(dice.choices('xyz', k=dice.randint(3, 6)))}ltd" for _ in range(90)}
+    template = {
+        f"holding{''.join(dice.choices('xyz', k=dice.randint(3, 6)))}ltd" for _ in range(90)
+    }
     long = "".join(dice.choices("abcdefgh", k=2500))
     texts = [*short, *template, long, f"x{long}y", long[1:900] + long[901:], f"xyz{long}"]
 
@@ -136,5 +139,7 @@ def test_near_texts_are_exactly_the_pairs_within_two_edits(spark, bucket_limit):
             expected[frozenset(pair), distance] += 1
     rows = [("block", text) for text in texts] + [("other block", "ab")]
     pairs = near_texts(spark.createDataFrame(rows, "block string, text string"), bucket_limit)
-    found = Counter((frozenset([row.text, row.other_text]), row.distance) for row in pairs.collect())
+    found = Counter(
+        (frozenset([row.text, row.other_text]), row.distance) for row in pairs.collect()
+    )
     assert_same_rows(found, expected)

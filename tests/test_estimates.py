@@ -87,7 +87,9 @@ def test_large_account_counts_are_close_and_ignore_repeats(spark):
 def test_the_sampled_estimate_scales_up_the_full_audit_of_its_sample(spark, folder):
     chosen = Draw(42, "billing sample", "contract_id").chance(0.1)
     sampled = staged_table(spark, folder, "contracts").where(chosen).count()
-    detectors = {"silent_churn": billing.silent_churn, "under_billing": billing.underbilled_contracts}
+    detectors = {
+        "silent_churn": billing.silent_churn, "under_billing": billing.underbilled_contracts
+    }
     expected = []
     for leak_type, detect in detectors.items():
         euros = [e or 0 for e in listed(detect(spark, folder).where(chosen), "euro_impact")]
@@ -129,7 +131,9 @@ def test_win_probabilities_equal_the_limit_of_the_random_walk(splitting_spark, f
         expected += [(rep, states[i], totals[i], wins[i]) for i in np.flatnonzero(totals)]
 
     result = listed(deals.stage_win_probability(splitting_spark, folder))
-    assert result == [(*row[:3], pytest.approx(row[3], rel=1e-9, abs=0)) for row in sorted(expected)]
+    assert result == [
+        (*row[:3], pytest.approx(row[3], rel=1e-9, abs=0)) for row in sorted(expected)
+    ]
 
 
 def test_similar_names_are_all_pairs_within_two_edits(spark, folder):

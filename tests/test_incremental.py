@@ -95,9 +95,11 @@ def test_a_case_opens_resolves_and_returns(spark, tmp_path):
     store = TableStore(spark, tmp_path)
 
     def audit(*amounts):
-        rows = [{"leak_type": "under_billing", "entity_id": "C1", "euro_impact": a} for a in amounts]
-        fields = "leak_type string, impact_class string, entity_id string, euro_impact decimal(18,2)"
-        return literal_rows(spark, rows, fields)
+        rows = [
+            {"leak_type": "under_billing", "entity_id": "C1", "euro_impact": a} for a in amounts
+        ]
+        texts = "leak_type string, impact_class string, entity_id string"
+        return literal_rows(spark, rows, f"{texts}, euro_impact decimal(18,2)")
 
     def merge(month, findings):
         (row,) = merge_findings(store, findings, date(2026, month, 1)).collect()

@@ -37,6 +37,7 @@ def test_an_account_reads_its_largest_leak_first(spark, book):
 def test_narratives_agree_with_the_exposure_report(spark, request, folder):
     folder = request.getfixturevalue(folder)
     narratives = finding_narratives(spark, folder)
-    exposure = f"SELECT * EXCLUDE (segment, leak_type_count) FROM ({statement('account_leak_exposure')})"
+    report = statement("account_leak_exposure")
+    exposure = f"SELECT * EXCLUDE (segment, leak_type_count) FROM ({report})"
     assert_matches_sql(narratives.select(narratives.columns[:6]), exposure, folder)
     assert all(" First, " in text for text in listed(narratives, "narrative"))

@@ -120,7 +120,9 @@ def test_the_staging_profile_describes_the_sql_views(spark, request, folder):
 
 @pytest.mark.parametrize("table", SOURCE_TABLES)
 def test_staging_changes_only_flags_and_optional_links_and_only_once(spark, messy_dir, table):
-    links = {("opportunities", "lead_id"), ("contracts", "renewal_of"), ("commissions", "contract_id")}
+    links = {
+        ("opportunities", "lead_id"), ("contracts", "renewal_of"), ("commissions", "contract_id")
+    }
 
     def staged_value(column, value):
         if column in FLAGS and value is not None:

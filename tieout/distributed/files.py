@@ -68,11 +68,17 @@ class FileSystem:
 
     def move(self, source: str, target: str, *, replace: bool = False) -> None:
         """Rename a file or folder in one step. An existing target fails unless ``replace``."""
-        rename = self._hadoop.Options.Rename
-        options = self._context._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE if replace else rename.NONE
-        files = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
-        files.rename(self._path(source), self._path(target), options)
+        if not self.exists(target):
+            if not self._fs.rename(self._path(source), self._path(target)):
+                raise OSError(f"Could not move {source} to {target}")
+        elif replace:
+            # Only FileContext can rename over a file without a moment in which there is none.
+            options = self._context._gateway.new_array(self._hadoop.Options.Rename, 1)
+            options[0] = self._hadoop.Options.Rename.OVERWRITE
+            files = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+            files.rename(self._path(source), self._path(target), options)
+        else:
+            raise FileExistsError(target)
 
 
 class TemporaryFolder:

@@ -30,8 +30,11 @@ def apply_invoice_batch(store: TableStore, batch_id: str, invoices: DataFrame) -
         return store.read(BILLING_TOTALS)
 
     bills = invoices.dropna(subset="contract_id").groupBy(*BILL_KEY).count()
-    known = store.read(_KNOWN_BILLS) if applied else bills.select(*BILL_KEY).limit(0)
-    bills = null_safe_join(bills, known.withColumn("seen", F.lit(True)), BILL_KEY, "left")
+    seen = bills.select(*BILL_KEY).limit(0)
+    if applied:
+        # Narrowing the index first lets Spark broadcast a small batch instead of shuffling it all.
+        seen = null_safe_join(store.read(_KNOWN_BILLS), bills, BILL_KEY, "semi")
+    bills = null_safe_join(bills, seen.withColumn("seen", F.lit(True)), BILL_KEY, "left")
 
     with temporary_table(bills, "bills") as bills:
         is_new = F.col("seen").isNull()
@@ -44,7 +47,8 @@ def apply_invoice_batch(store: TableStore, batch_id: str, invoices: DataFrame) -
         )
         if applied:
             touched = bills.select("contract_id").distinct()
-            totals = stack([totals, store.read(BILLING_TOTALS).join(touched, "contract_id", "semi")])
+            earlier = store.read(BILLING_TOTALS).join(touched, "contract_id", "semi")
+            totals = stack([totals, earlier])
         totals = totals.groupBy("contract_id").agg(
             F.sum("invoice_count").alias("invoice_count"),
             F.sum("duplicate_rows").alias("duplicate_rows"),

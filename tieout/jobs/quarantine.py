@@ -27,7 +27,7 @@ class ScreenedInvoices:
 def quarantine_invoices(
     invoices: DataFrame, contracts: DataFrame, store: TableStore
 ) -> ScreenedInvoices:
-    """Store sound and unfit rows as two tables that change together, and check that none is lost."""
+    """Store sound and unfit rows as two tables in one commit, and check that none is lost."""
     screened = screen_invoices(invoices, contracts)
     sound = F.col("reason").isNull()
     stored = store.replace_all(

@@ -80,7 +80,7 @@ def _examples(invoices: DataFrame, cutoffs: list[int], horizon: int) -> DataFram
 
     recent = F.array_compact(F.array(*(billed_in(cutoff - back) for back in range(_LEVEL_MONTHS))))
     level = F.get(F.sort_array("recent"), F.shiftright(F.size("recent") - 1, 1))
-    active = F.exists(F.map_keys("billed"), lambda m: m.between(cutoff - _ACTIVE_MONTHS + 1, cutoff))
+    active = F.arrays_overlap(F.map_keys("billed"), F.sequence(cutoff - _ACTIVE_MONTHS + 1, cutoff))
     age_at_cutoff, age = cutoff - F.col("began"), target - F.col("began")
     phase = first_match(
         {
@@ -95,7 +95,7 @@ def _examples(invoices: DataFrame, cutoffs: list[int], horizon: int) -> DataFram
         .withColumn("recent", recent)
         .withColumns({"level": F.greatest(level, F.lit(0)), "active": active})
         .withColumn("target", F.explode(F.sequence(cutoff + 1, cutoff + horizon)))
-        .select("account_id", cutoff, target, "level", "active", phase.alias("phase"), billed_in(target).alias("actual"))
+        .withColumns({"phase": phase, "actual": billed_in(target)})
         .groupBy("account_id", cutoff, target)
         .agg(
             F.bool_or("active").alias("active"),

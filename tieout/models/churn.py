@@ -41,6 +41,7 @@ def churn_risk(contracts: DataFrame, accounts: DataFrame, split: date) -> DataFr
         ),
         "churn-examples",
     )
-    training, upcoming = examples.where("is_past AND churned IS NOT NULL"), examples.where("NOT is_past")
+    training = examples.where("is_past AND churned IS NOT NULL")
+    upcoming = examples.where("NOT is_past")
     scored = fit_and_score(training, upcoming, features, "churned", "churn_probability")
     return scored.select("contract_id", "acv", "churned", "churn_probability")

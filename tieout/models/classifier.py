@@ -20,6 +20,8 @@ _HASH_SLOTS = 4096
 # ones. The floor keeps the problem well conditioned.
 _PRIOR_ROWS = 10.0
 _MIN_PENALTY = 1e-3
+# Each iteration is a pass over the data, and a tighter fit does not change the ranking.
+_TOLERANCE = 1e-4
 
 
 def log_size(amount: Column | str, typical: float) -> Column:
@@ -66,7 +68,10 @@ def fit_and_score(
 
     hasher = FeatureHasher(inputCols=features.names, outputCol="features", numFeatures=_HASH_SLOTS)
     learner = LogisticRegression(
-        regParam=max(_PRIOR_ROWS / rows, _MIN_PENALTY), standardization=False, labelCol="outcome"
+        labelCol="outcome",
+        regParam=max(_PRIOR_ROWS / rows, _MIN_PENALTY),
+        standardization=False,
+        tol=_TOLERANCE,
     )
     model = learner.fit(hasher.transform(training.withColumn("outcome", F.col(label).cast("int"))))
     return hasher.transform(scored).select(*scored.columns, _probability(model).alias(output))

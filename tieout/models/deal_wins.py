@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tieout.distributed.joins import join_aggregate
 from tieout.distributed.scratch import materialize
+from tieout.functions.money import money, total_or_zero
 from tieout.functions.text import name_key
 from tieout.models.classifier import Features, fit_and_score, log_size
 from tieout.operators.attribution import lead_channels
 
-# A rep's record starts from this many imaginary deals, half of them won.
-_RECORD_PRIOR = 20
+# A rep's record starts from this many imaginary wins and as many losses.
+_RECORD_PRIOR = 10
 
 
 def deal_win_chances(
@@ -40,7 +41,7 @@ def deal_win_chances(
     # A training deal is taken out of its rep's record, or the feature would contain its label.
     other_wins = F.col("wins") - F.zeroifnull(F.col("past_outcome").cast("int"))
     other_deals = F.col("decided") - F.col("past_outcome").isNotNull().cast("int")
-    log_odds = F.log((other_wins + _RECORD_PRIOR / 2) / (other_deals - other_wins + _RECORD_PRIOR / 2))
+    log_odds = F.log((other_wins + _RECORD_PRIOR) / (other_deals - other_wins + _RECORD_PRIOR))
 
     features = Features(
         numbers={
@@ -54,7 +55,8 @@ def deal_win_chances(
             "region": name_key("region"),
         },
     )
-    described = join_aggregate(join_aggregate(deals, records, "rep_id"), lead_channels(leads), "lead_id")
+    described = join_aggregate(deals, records, "rep_id")
+    described = join_aggregate(described, lead_channels(leads), "lead_id")
     examples = materialize(
         described.join(accounts, "account_id", "left")
         .join(reps, "rep_id", "left")
@@ -62,7 +64,31 @@ def deal_win_chances(
         "deal-examples",
     )
     is_past = F.col("past_outcome").isNotNull()
-    scored = fit_and_score(
-        examples.where(is_past), examples.where(~is_past), features, "past_outcome", "win_probability"
-    )
+    training, others = examples.where(is_past), examples.where(~is_past)
+    scored = fit_and_score(training, others, features, "past_outcome", "win_probability")
     return scored.select("opportunity_id", "amount", "won", "win_probability")
+
+
+def weighted_open_revenue(
+    opportunities: DataFrame, chances: DataFrame, stalled: DataFrame
+) -> DataFrame:
+    """Per stage, the open deals at face value and weighted by their ``deal_win_chances``.
+
+    The stalled part is shown both ways too, since the scorecard prices a stall at face value.
+    """
+    is_stalled = stalled.select("opportunity_id", F.lit(True).alias("is_stalled")).distinct()
+    amount = F.col("amount")
+    expected = money(amount * F.col("win_probability").cast("decimal(5,4)"))
+    return (
+        opportunities.where(~F.col("is_closed"))
+        .join(chances.select("opportunity_id", "win_probability"), "opportunity_id")
+        .join(is_stalled, "opportunity_id", "left")
+        .groupBy("stage")
+        .agg(
+            F.count("*").alias("open_deals"),
+            total_or_zero(amount).alias("open_amount"),
+            total_or_zero(expected).alias("expected_amount"),
+            total_or_zero(F.when(F.col("is_stalled"), amount)).alias("stalled_amount"),
+            total_or_zero(F.when(F.col("is_stalled"), expected)).alias("expected_stalled_amount"),
+        )
+    )

@@ -23,15 +23,18 @@ _STEPS_PER_LOG_UNIT = 100
 _MIN_SPREAD = 5
 
 
-def invoice_anomaly_scores(invoices: DataFrame, contracts: DataFrame, accounts: DataFrame) -> DataFrame:
+def invoice_anomaly_scores(
+    invoices: DataFrame, contracts: DataFrame, accounts: DataFrame
+) -> DataFrame:
     """Every distinct invoice with a score, a rank from the strangest down, and the main reason.
 
     The model is fitted on the table of grade combinations. The grades' caps bound that table at
-    a few thousand rows, so it can be ranked in one task and broadcast back.
+    about 10,000 rows, so it can be ranked in one task and broadcast back.
     """
     traits = _traits()
+    norms = _contract_norms(invoices, contracts, accounts)
     graded = materialize(
-        salted_join(invoices, _contract_norms(invoices, contracts, accounts), "contract_id", "invoice_id", "left")
+        salted_join(invoices, norms, "contract_id", "invoice_id", "left")
         .select(
             *invoices.columns,
             F.coalesce("segment", F.lit("other")).alias("peers"),
@@ -79,7 +82,10 @@ def _contract_norms(invoices: DataFrame, contracts: DataFrame, accounts: DataFra
         .select("invoice_id", "contract_id", _log_steps(F.col("amount")).alias("steps"))
         .distinct()
         .groupBy("contract_id")
-        .agg(F.count("*").alias("billed"), F.percentile("steps", [0.25, 0.5, 0.75]).alias("quartiles"))
+        .agg(
+            F.count("*").alias("billed"),
+            F.percentile("steps", [0.25, 0.5, 0.75]).alias("quartiles"),
+        )
         .where(F.col("billed") >= _MIN_HISTORY)
     )
     segments = accounts.where(F.col("segment").isin(*SEGMENTS)).select("account_id", "segment")
@@ -106,14 +112,17 @@ def _traits() -> dict[str, Column]:
         calendar_diff("month", "period_month", "start_date"),
         calendar_diff("month", "end_date", "period_month"),
     )
+    months_off_cycle = F.abs(calendar_diff("month", "period_month", "invoice_date"))
+    unknown_contract = F.col("spread").isNull()
+    other_account = F.col("account_id") != F.col("contract_account")
     required = ("account_id", "invoice_date", "period_month", "amount")
     return {
         "unusual_amount": _doublings(spreads_away, cap=7),
         "not_a_charge": _flag(amount <= 0),
-        "issued_off_cycle": _doublings(F.abs(calendar_diff("month", "period_month", "invoice_date")), cap=4),
+        "issued_off_cycle": _doublings(months_off_cycle, cap=4),
         "mid_month_period": _flag(F.dayofmonth("period_month") != 1),
         "outside_term": _doublings(months_outside, cap=3),
-        "wrong_reference": _flag(F.col("spread").isNull() | (F.col("account_id") != F.col("contract_account"))),
+        "wrong_reference": _flag(unknown_contract | other_account),
         "missing_value": _flag(F.greatest(*(F.isnull(column) for column in required))),
     }
 

@@ -100,5 +100,5 @@ def finding_triage(findings: DataFrame, accounts: DataFrame, labels: DataFrame)
         training, scored = examples.where(~held_out), examples.where(held_out)
         return fit_and_score(training, scored, features, "confirmed", "confirm_probability")
 
-    folds = concurrently(examples.sparkSession, score, range(_FOLDS))
-    return stack(folds.values()).select(*CASE_KEY, "euro_impact", "confirmed", "confirm_probability")
+    scored = stack(concurrently(examples.sparkSession, score, range(_FOLDS)).values())
+    return scored.select(*CASE_KEY, "euro_impact", "confirmed", "confirm_probability")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.catalog import ACTIVE
-from tieout.distributed.frames import stack
 from tieout.distributed.graphs import connected_components
 from tieout.distributed.joins import join_aggregate, null_safe_join
 from tieout.distributed.scratch import materialize

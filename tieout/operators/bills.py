@@ -69,8 +69,9 @@ def _series(invoices: DataFrame, *also_by: str) -> DataFrame:
     """One row per series. Periods on different days of the month, or null, form their own."""
     month = month_number("period_month")
     day, block = F.dayofmonth("period_month"), F.shiftright(month, _BLOCK_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), _bit_of(month))
     return invoices.groupBy(*also_by, "contract_id", "amount", day, block).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _bit_of(month))).alias("months"),
+        F.bit_or(bit).alias("months"),
         F.count("*").alias("rows"),
         F.min("period_month").alias("first_period"),
         F.max("period_month").alias("last_period"),

@@ -14,6 +14,15 @@ from tieout.distributed.joins import join_aggregate
 from tieout.functions.dates import shift_date
 from tieout.functions.money import money, or_zero
 
+_PAYOUT_EVIDENCE = (
+    "commission_id",
+    "opportunity_id",
+    "rep_id",
+    "commission_paid",
+    "commission_expected",
+    "approved_adjustment",
+)
+
 
 def rep_rates(reps: DataFrame, plans: DataFrame) -> DataFrame:
     """The commission rate of each rep whose plan exists."""
@@ -76,17 +85,24 @@ def is_overpaid(tolerance: Column | Decimal) -> Column:
 def commission_overpayments(variance: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Overpaid payouts, priced at the part that no approval explains."""
     return variance.where(is_overpaid(config.tolerance)).select(
-        "commission_id",
-        "opportunity_id",
-        "rep_id",
-        "commission_paid",
-        "commission_expected",
-        "approved_adjustment",
+        *_PAYOUT_EVIDENCE,
         F.col("unexplained_variance").alias("euro_impact"),
         F.lit(PAID_ABOVE_PLAN).alias("reason_code"),
     )
 
 
+def commission_underpayments(
+    variance: DataFrame, config: AuditConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Distinct payouts that fall short of plan and approvals. They are a debt and not a leak."""
+    still_owed = -F.col("unexplained_variance")
+    return (
+        variance.where(still_owed > config.tolerance)
+        .select(*_PAYOUT_EVIDENCE, still_owed.alias("still_owed"))
+        .distinct()
+    )
+
+
 def commission_schedule(
     opportunities: DataFrame,
     reps: DataFrame,
@@ -152,5 +168,28 @@ def payout_reconciliation(
     )
 
 
+def deals_below_floor(
+    opportunities: DataFrame, reps: DataFrame, plans: DataFrame, commissions: DataFrame
+) -> DataFrame:
+    """Won deals priced below the floor of their rep's plan, and the commission paid on them."""
+    floors = reps.join(plans, "commission_plan_id").select(
+        "rep_id", "commission_plan_id", "floor_price"
+    )
+    shortfall = money(F.col("floor_price") - F.col("amount"))
+    return (
+        opportunities.where("is_won")
+        .join(floors, "rep_id")
+        .where(shortfall > 0)
+        .join(payouts_per_deal(commissions), "opportunity_id", "left")
+        .select(
+            "opportunity_id",
+            *floors.columns,
+            "amount",
+            shortfall.alias("below_floor_by"),
+            or_zero("commission_paid").alias("commission_paid"),
+        )
+    )
+
+
 def _due_date(config: AuditConfig) -> Column:
     return shift_date("close_date", config.payout_delay_days, "day")

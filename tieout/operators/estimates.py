@@ -96,19 +96,20 @@ def billed_account_sketches(invoices: DataFrame) -> DataFrame:
 
 
 def accounts_in_sketches() -> Column:
-    """An aggregate that estimates the accounts billed in any rows of ``billed_account_sketches``."""
+    """An aggregate that estimates the accounts in any rows of ``billed_account_sketches``."""
     return F.theta_sketch_estimate(F.theta_union_agg("accounts", _SKETCH_BITS))
 
 
 def approx_billed_accounts(sketches: DataFrame) -> DataFrame:
     """Accounts billed in each month and in the twelve months up to it, from the sketches alone."""
     own_month = F.col("months_on") == 0
+    estimate = F.theta_sketch_estimate("accounts")
     return (
         sketches.withColumn("months_on", F.explode(F.sequence(F.lit(0), F.lit(11))))
         .groupBy(F.add_months("billing_month", "months_on").alias("billing_month"))
         .agg(
             F.max(F.when(own_month, F.col("invoice_rows"))).alias("invoice_rows"),
-            F.max(F.when(own_month, F.theta_sketch_estimate("accounts"))).alias("accounts_in_month"),
+            F.max(F.when(own_month, estimate)).alias("accounts_in_month"),
             accounts_in_sketches().alias("accounts_in_year"),
         )
         .where(F.col("invoice_rows").isNotNull())

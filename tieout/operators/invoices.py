@@ -57,6 +57,7 @@ def near_duplicate_invoices(invoices: DataFrame, config: AuditConfig = DEFAULT_C
     reach = int(config.tolerance * 100)
     width = max(1, reach) * _BAND_WIDTH
     cents = F.col("cents")
+    bands = F.expr(f"sequence((cents - {reach}) div {width}, (cents + {reach}) div {width})")
     banded = (
         invoices.dropna(subset=BILL_KEY)
         .groupBy(*hash_first(*BILL_KEY))
@@ -64,9 +65,7 @@ def near_duplicate_invoices(invoices: DataFrame, config: AuditConfig = DEFAULT_C
         .withColumns(
             {"month": month_number("period_month"), "cents": (F.col("amount") * 100).cast("long")}
         )
-        .withColumn(
-            "band", F.explode(F.expr(f"sequence((cents - {reach}) div {width}, (cents + {reach}) div {width})"))
-        )
+        .withColumn("band", F.explode(bands))
     )
 
     by_amount = Window.partitionBy(*hash_first("contract_id", "month", "band")).orderBy("cents")

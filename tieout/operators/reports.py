@@ -56,7 +56,8 @@ def impact_rollup(**origins: DataFrame) -> DataFrame:
         for origin, rows in origins.items()
     )
     # One placeholder per origin gives it a total even when its list is empty.
-    placeholders = literal_rows(leaks.sparkSession, ({"origin": o} for o in origins), "origin string")
+    names = ({"origin": origin} for origin in origins)
+    placeholders = literal_rows(leaks.sparkSession, names, "origin string")
     breakdown = (
         F.when(F.grouping("leak_type") == 0, "leak_type")
         .when(F.grouping("impact_class") == 0, "impact_class")
@@ -112,6 +113,24 @@ def account_leak_exposure(findings: DataFrame, accounts: DataFrame) -> DataFrame
     )
 
 
+def customer_leak_exposure(findings: DataFrame, groups: DataFrame) -> DataFrame:
+    """Exposure per group of ``account_groups``. An unknown account is a customer of its own."""
+    per_account = (
+        findings.where(F.col("account_id").isNotNull())
+        .groupBy("account_id")
+        .agg(F.count("*").alias("findings"), *exposure_by_class())
+    )
+    return (
+        per_account.join(groups, "account_id", "left")
+        .groupBy(F.coalesce("group_id", "account_id").alias("group_id"))
+        .agg(
+            F.count("*").alias("leaking_accounts"),
+            F.sum("findings").alias("finding_count"),
+            *(total(column).alias(column) for column in EXPOSURE_COLUMNS.values()),
+        )
+    )
+
+
 def leak_cube(findings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Leak totals per impact class for every combination of segment, industry and country.
 

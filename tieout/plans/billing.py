@@ -75,5 +75,5 @@ def billing_leak_trend(
 def sampled_billing_estimate(
     spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """The size of the billing leaks, estimated from a tenth of the contracts before a full audit."""
+    """The billing leaks sized from a tenth of the contracts, ahead of a full audit."""
     return estimates.sampled_billing_estimate(*staged(spark, data_dir, *BILLING_TABLES), config)

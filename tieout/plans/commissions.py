@@ -29,6 +29,13 @@ def commission_overpayments(
     return commissions.commission_overpayments(commission_variance(spark, data_dir), config)
 
 
+def commission_underpayments(
+    spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Payouts below what plan and approvals owe, to be settled before anything is reclaimed."""
+    return commissions.commission_underpayments(commission_variance(spark, data_dir), config)
+
+
 def commission_schedule(
     spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULT_CONFIG
 ) -> DataFrame:
@@ -43,3 +50,9 @@ def payout_reconciliation(
     """Deals whose commission was never paid, or paid twice, to another rep or without a win."""
     tables = staged(spark, data_dir, "opportunities", "commissions")
     return commissions.payout_reconciliation(*tables, config)
+
+
+def deals_below_floor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Won deals sold below the floor price of the rep's plan, with the commission paid on them."""
+    tables = staged(spark, data_dir, "opportunities", "reps", "commission_plans", "commissions")
+    return commissions.deals_below_floor(*tables)

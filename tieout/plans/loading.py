@@ -15,7 +15,7 @@ from tieout.sources.store import TableStore
 
 
 def load_source_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Take all tables through CSV into the raw store, and profile what arrived, column by column."""
+    """Take all tables through CSV into the raw store, and profile each column that arrived."""
     store = TableStore(spark, output_folder(spark, out_dir, "raw"))
     with temporary_folder(spark, "csv") as csv_dir:
         write_tables(spark, read_tables(spark, data_dir), csv_dir, "csv")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.catalog import STALLED_DEAL
 from tieout.config import DEFAULT_CONFIG, AuditConfig
 from tieout.functions.dates import start_of_trailing_months
 from tieout.models import billing_forecast, churn, deal_wins, invoice_anomalies, review_queue
 from tieout.operators.findings import Detectors, all_findings
 from tieout.plans.billing import BILLING_TABLES
 from tieout.sources.folders import read_staged, staged, staged_table
-from tieout.sources.schemas import ALL_TABLES, LABELS
+from tieout.sources.schemas import ALL_TABLES, HISTORY, LABELS
 
 
 def churn_risk_model(
@@ -29,6 +30,16 @@ def deal_win_model(
     return deal_wins.deal_win_chances(*tables, start_of_trailing_months(config.as_of, 12))
 
 
+def weighted_open_revenue(
+    spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Open and stalled revenue per stage, weighted by each deal's chance of being won."""
+    tables = read_staged(spark, data_dir, ["opportunities", HISTORY])
+    stalled = Detectors(tables, config).detect(STALLED_DEAL)
+    chances = deal_win_model(spark, data_dir, config)
+    return deal_wins.weighted_open_revenue(tables["opportunities"], chances, stalled)
+
+
 def contract_leak_model(
     spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULT_CONFIG
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.catalog import ATTRIBUTION_GAP, OVERPAYMENT, STALLED_DEAL
 from tieout.config import DEFAULT_CONFIG, AuditConfig
-from tieout.operators import narratives, reports, thresholds
+from tieout.operators import accounts, narratives, reports, thresholds
 from tieout.operators.findings import Detectors, all_findings
 from tieout.plans.commissions import COMMISSION_TABLES
 from tieout.sources.folders import read_staged, staged
@@ -37,6 +37,15 @@ def account_leak_exposure(
     return reports.account_leak_exposure(all_findings(tables, config), tables["accounts"])
 
 
+def customer_leak_exposure(
+    spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Exposure per real customer, adding up the account records that belong together."""
+    tables = read_staged(spark, data_dir, SOURCE_TABLES)
+    groups = accounts.account_groups(tables["accounts"], tables["contracts"])
+    return reports.customer_leak_exposure(all_findings(tables, config), groups)
+
+
 def leak_cube(
     spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULT_CONFIG
 ) -> DataFrame:

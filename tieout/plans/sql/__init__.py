@@ -25,7 +25,8 @@ def statement(name: str) -> str:
     pending = [name]
     while pending:
         current = pending.pop()
-        uses[current] = [used for line in _USES.findall(_text(current)) for used in line.split(", ")]
+        lines = _USES.findall(_text(current))
+        uses[current] = [used for line in lines for used in line.split(", ")]
         pending += [used for used in uses[current] if used not in uses]
 
     *parts, _ = TopologicalSorter(uses).static_order()

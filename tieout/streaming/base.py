@@ -64,7 +64,11 @@ class FeedJob(ABC):
         """Start the job with a trigger such as ``processingTime="1 minute"``."""
         writer = self._writer({table: self._feed(table) for table in self.feeds})
         writer = writer.option("checkpointLocation", child(self.folder, f"{self.name}_progress"))
-        with _default_settings(self.spark, _STATE_SETTINGS):
+        settings, context = dict(_STATE_SETTINGS), self.spark.sparkContext
+        if context.master.startswith("local"):
+            # Each partition is a database of its own, and one machine has no use for 200 of them.
+            settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        with _default_settings(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
