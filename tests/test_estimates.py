@@ -19,7 +19,7 @@ from tieout.operators.bills import BILL_KEY, distinct_bills
 from tieout.plans import billing, customers, deals, invoices
 from tieout.plans.sql import statement
 from tieout.sources.folders import staged, staged_table
-from tieout.sources.schemas import HISTORY
+from tieout.sources.schemas import BILLING_TABLES, HISTORY
 from tieout.sources.store import TableStore
 
 
@@ -102,7 +102,7 @@ def test_the_sampled_estimate_scales_up_the_full_audit_of_its_sample(spark, fold
 
 
 def test_sampling_everything_is_the_full_audit(spark, messy_dir):
-    tables = staged(spark, messy_dir, *billing.BILLING_TABLES)
+    tables = staged(spark, messy_dir, *BILLING_TABLES)
     churn, _ = listed(estimates.sampled_billing_estimate(*tables, fraction=Decimal(1)))
     assert (churn[2], churn[4]) == (billing.silent_churn(spark, messy_dir).count(), 0)
 

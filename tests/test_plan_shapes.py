@@ -45,12 +45,15 @@ def test_shuffles_are_no_more_than_needed(plan_of, name, shuffles):
     assert len(re.findall(r"^\(\d+\) Exchange", plan_of(name), re.MULTILINE)) == shuffles
 
 
-def test_the_scorecard_neither_reads_invoice_ids_nor_ranks_invoices(plan_of):
-    assert not re.search("invoice_id|Window", plan_of("leak_summary"))
+def test_the_scorecard_reads_the_invoices_once_and_never_ranks_them(plan_of):
+    plan = plan_of("leak_summary")
+    assert plan.count("invoices.parquet") == 1 and not re.search("invoice_id|Window", plan)
 
 
 def test_filters_and_column_choices_reach_the_files(plan_of):
     churn = plan_of("silent_churn")
     assert "ReadSchema: struct<contract_id:string,period_month:date>" in churn
     assert "EqualTo(status,Active)" in churn and "GreaterThan(end_date,2026-05-31)" in churn
-    assert "IsNull(exited_at)" in plan_of("stalled_deals")
+    stalls = plan_of("stalled_deals")
+    for pushed in ("IsNull(exited_at)", "LessThan(entered_at,2026-02-20)", "EqualTo(is_closed,0)"):
+        assert pushed in stalls

@@ -51,16 +51,24 @@ def billing_schedule(contracts: DataFrame, config: AuditConfig = DEFAULT_CONFIG)
 
 
 def with_position(
-    contracts: DataFrame, invoices: DataFrame, adjustments: DataFrame, config: AuditConfig
+    contracts: DataFrame,
+    invoices: DataFrame,
+    adjustments: DataFrame,
+    config: AuditConfig,
+    *,
+    keep_unknown: bool = False,
 ) -> DataFrame:
-    """``billing_position`` with all of the contracts' own columns."""
+    """``billing_position`` with all columns of the contracts and of their ``billed_totals``.
+
+    ``keep_unknown`` adds a row for each id that is invoiced but names no contract.
+    """
     credits = adjustments.groupBy("contract_id").agg(
         F.sum("adjustment_amount").alias("approved_reduction")
     )
     first, last = due_months(config.as_of)
     months = last - first + 1
     return (
-        contracts.join(billed_totals(invoices), "contract_id", "left")
+        contracts.join(billed_totals(invoices), "contract_id", "full" if keep_unknown else "left")
         .join(credits, "contract_id", "left")
         .withColumns(
             {

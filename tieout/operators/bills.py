@@ -22,13 +22,17 @@ _BLOCK_BITS = 6
 
 
 def billed_totals(invoices: DataFrame) -> DataFrame:
-    """Per contract, the sum of its distinct bills and its last billed month."""
+    """Per contract id: its distinct bills' sum, its last billed month, and its surplus copies."""
+    bills = F.bit_count("months")
+    copies = F.nullifzero(F.col("rows") - bills)
     return (
         _series(invoices)
         .groupBy("contract_id")
         .agg(
-            F.sum(F.col("amount") * F.bit_count("months")).alias("amount_billed"),
+            F.sum(F.col("amount") * bills).alias("amount_billed"),
             F.max("last_period").alias("last_invoice_month"),
+            F.sum(copies).alias("copies"),
+            total(F.col("amount") * copies).alias("copied_amount"),
         )
     )
 
@@ -38,19 +42,6 @@ def last_billed(invoices: DataFrame) -> DataFrame:
     return invoices.groupBy("contract_id").agg(F.max("period_month").alias("last_invoice_month"))
 
 
-def copy_totals(invoices: DataFrame) -> DataFrame:
-    """The ``leak_count`` and ``euro_impact`` of all duplicate invoices, without listing them."""
-    copies = F.col("rows") - F.bit_count("months")
-    return (
-        _series(invoices)
-        .where(copies > 0)
-        .agg(
-            F.zeroifnull(F.sum(copies)).alias("leak_count"),
-            total(F.col("amount") * copies).alias("euro_impact"),
-        )
-    )
-
-
 def distinct_bills(invoices: DataFrame, *also_by: str) -> DataFrame:
     """The distinct combinations of ``BILL_KEY`` and the ``also_by`` columns."""
     last_month = month_number("last_period")

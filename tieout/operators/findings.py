@@ -14,6 +14,7 @@ from tieout.config import DEFAULT_CONFIG, AuditConfig
 from tieout.distributed.frames import stack
 from tieout.functions.money import total
 from tieout.operators import attribution, billing, bills, commissions, invoices, stages
+from tieout.sources.schemas import BILLING_TABLES, HISTORY
 from tieout.sources.staging import Tables
 
 # A case is all findings of one type about one entity.
@@ -48,15 +49,12 @@ class Detectors:
     @cached_property
     def billing_position(self) -> DataFrame:
         """Every contract with its expected, billed and credited amounts."""
-        tables = self.tables
-        return billing.billing_position(
-            tables["contracts"], tables["invoices"], tables["billing_adjustments"], self.config
-        )
+        return billing.billing_position(*self._billing_tables(), self.config)
 
     @cached_property
     def current_stage(self) -> DataFrame:
         """Every open stay with its age."""
-        return stages.current_stage(self.tables["opportunity_stage_history"], self.config)
+        return stages.current_stage(self.tables[HISTORY], self.config)
 
     def detect(self, leak: LeakType) -> DataFrame:
         """The findings of one leak type, with the evidence for each."""
@@ -79,41 +77,49 @@ class Detectors:
 
     def findings(self) -> DataFrame:
         """The findings of all six detectors in one list."""
+        contracts = self.billing_position.select(self._contract_finding()).dropna()
         duplicates = stack_findings({catalog.DUPLICATE.mart: self.detect(catalog.DUPLICATE)})
-        return stack([self._findings_except_duplicates(), duplicates])
+        return stack([self._sales_findings(), contracts.select("finding.*"), duplicates])
 
     def tallies(self) -> DataFrame:
         """Rows whose ``leak_count`` and ``euro_impact`` add up per type as the findings do.
 
-        Duplicates are counted and not listed, which spares the one shuffle of all invoices.
+        Duplicates are counted along with the billing positions instead of being listed, so the
+        invoices are read once and never shuffled row by row.
         """
-        duplicates = bills.copy_totals(self.tables["invoices"]).withColumns(
-            {
-                "leak_type": F.lit(catalog.DUPLICATE.name),
-                "impact_class": F.lit(catalog.DUPLICATE.impact_class),
-            }
+        positions = billing.with_position(*self._billing_tables(), self.config, keep_unknown=True)
+        duplicate = catalog.DUPLICATE
+        billing_tallies = positions.select("*", self._contract_finding()).selectExpr(
+            f"""stack(2,
+                finding.leak_type, finding.impact_class, 1L, finding.euro_impact,
+                '{duplicate.name}', '{duplicate.impact_class}', copies, copied_amount
+            ) AS (leak_type, impact_class, leak_count, euro_impact)"""
+        )
+        sales_tallies = self._sales_findings().withColumn("leak_count", F.lit(1))
+        return stack([sales_tallies, billing_tallies.dropna(subset="leak_type")])
+
+    def _billing_tables(self) -> list[DataFrame]:
+        return [self.tables[table] for table in BILLING_TABLES]
+
+    def _contract_finding(self) -> Column:
+        """A position's ``finding``, or null. The two contract leaks exclude each other."""
+        silent = _finding(catalog.SILENT_CHURN, F.col("acv"), catalog.BILLING_STOPPED)
+        gap = billing.billing_gap()
+        short = _finding(catalog.UNDER_BILLING, gap, catalog.BILLED_BELOW_CONTRACT)
+        return (
+            F.when(billing.is_silent(self.config), F.struct(silent))
+            .when(billing.is_underbilled(self.config, gap), F.struct(short))
+            .alias("finding")
         )
-        others = self._findings_except_duplicates().withColumn("leak_count", F.lit(1))
-        return stack([others, duplicates])
 
-    def _findings_except_duplicates(self) -> DataFrame:
-        config = self.config
+    def _sales_findings(self) -> DataFrame:
         # Overpayments come straight from the priced payouts, which still know their account.
-        overpaid = self.priced_payouts.where(commissions.is_overpaid(config.tolerance)).select(
+        overpaid = self.priced_payouts.where(commissions.is_overpaid(self.config.tolerance)).select(
             _finding(catalog.OVERPAYMENT, F.col("unexplained_variance"), catalog.PAID_ABOVE_PLAN)
         )
-        # The two contract leaks exclude each other, so one pass over the positions finds both.
-        is_silent, gap = billing.is_silent(config), billing.billing_gap()
-        silent = F.struct(_finding(catalog.SILENT_CHURN, F.col("acv"), catalog.BILLING_STOPPED))
-        short = F.struct(_finding(catalog.UNDER_BILLING, gap, catalog.BILLED_BELOW_CONTRACT))
-        leaking_contracts = (
-            self.billing_position.where(is_silent | billing.is_underbilled(config))
-            .select(F.when(is_silent, silent).otherwise(short).alias("finding"))
-            .select("finding.*")
-        )
         deal_leaks = (catalog.ATTRIBUTION_GAP, catalog.STALLED_DEAL)
-        leaking_deals = stack_findings({leak.mart: self.detect(leak) for leak in deal_leaks})
-        return stack([overpaid, leaking_contracts, leaking_deals])
+        deals = stack_findings({leak.mart: self.detect(leak) for leak in deal_leaks})
+        return stack([overpaid, deals])
 
 
 def all_findings(tables: Tables, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,7 +61,7 @@ def stalled_deals(
     """Open deals that have waited in one stage for too long, priced at their amount."""
     return (
         waiting_deals(stage, opportunities)
-        .where(F.col("days_in_stage") > config.stall_days)
+        .where(F.col("entered_at") < config.as_of - timedelta(days=config.stall_days))
         .select(
             "opportunity_id",
             "account_id",

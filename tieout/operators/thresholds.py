@@ -99,6 +99,9 @@ def threshold_sensitivity(
         return per_scenario(totals, F.lit(leak.name), F.col("euro_impact"), F.col("leak_count"))
 
     detectors = Detectors(tables, config)
+    copy_totals = bills.billed_totals(tables["invoices"]).agg(
+        F.sum("copies").alias("leak_count"), total("copied_amount").alias("euro_impact")
+    )
     gap_totals = detectors.detect(catalog.ATTRIBUTION_GAP).agg(
         F.count("*").alias("leak_count"), total("euro_impact").alias("euro_impact")
     )
@@ -123,7 +126,7 @@ def threshold_sensitivity(
             F.col("amount"),
             F.lit(1),
         ),
-        unaffected(catalog.DUPLICATE, bills.copy_totals(tables["invoices"])),
+        unaffected(catalog.DUPLICATE, copy_totals),
         unaffected(catalog.ATTRIBUTION_GAP, gap_totals),
     ]
     every_type = leak_types(flagged[0].sparkSession)

@@ -9,8 +9,7 @@ from tieout.config import DEFAULT_CONFIG, AuditConfig
 from tieout.operators import billing, billing_months, estimates
 from tieout.operators.findings import Detectors
 from tieout.sources.folders import read_staged, staged, staged_table
-
-BILLING_TABLES = ("contracts", "invoices", "billing_adjustments")
+from tieout.sources.schemas import BILLING_TABLES
 
 
 def billing_schedule(

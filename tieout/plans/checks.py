@@ -9,10 +9,14 @@ from tieout.distributed.scratch import output_folder
 from tieout.jobs.audit import build_and_check
 from tieout.operators import approvals, quality
 from tieout.operators.findings import Detectors
-from tieout.plans.billing import BILLING_TABLES
-from tieout.plans.commissions import COMMISSION_TABLES
 from tieout.sources.folders import read_staged, read_tables, staged
-from tieout.sources.schemas import ALL_TABLES, REGISTERS, SOURCE_TABLES
+from tieout.sources.schemas import (
+    ALL_TABLES,
+    BILLING_TABLES,
+    COMMISSION_TABLES,
+    REGISTERS,
+    SOURCE_TABLES,
+)
 from tieout.sources.store import TableStore
 
 

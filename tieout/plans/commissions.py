@@ -7,14 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.config import DEFAULT_CONFIG, AuditConfig
 from tieout.operators import commissions
 from tieout.sources.folders import staged
-
-COMMISSION_TABLES = (
-    "commissions",
-    "opportunities",
-    "reps",
-    "commission_plans",
-    "commission_adjustments",
-)
+from tieout.sources.schemas import COMMISSION_TABLES
 
 
 def commission_variance(spark: SparkSession, data_dir: str) -> DataFrame:

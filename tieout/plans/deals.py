@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.config import DEFAULT_CONFIG, AuditConfig
 from tieout.operators import attribution, deals, stages, win_probability
-from tieout.plans.billing import BILLING_TABLES
 from tieout.sources.folders import staged, staged_table
-from tieout.sources.schemas import HISTORY
+from tieout.sources.schemas import BILLING_TABLES, HISTORY
 
 
 def attribution_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

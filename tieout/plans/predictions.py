@@ -9,9 +9,8 @@ from tieout.config import DEFAULT_CONFIG, AuditConfig
 from tieout.functions.dates import start_of_trailing_months
 from tieout.models import billing_forecast, churn, deal_wins, invoice_anomalies, review_queue
 from tieout.operators.findings import Detectors, all_findings
-from tieout.plans.billing import BILLING_TABLES
 from tieout.sources.folders import read_staged, staged, staged_table
-from tieout.sources.schemas import ALL_TABLES, HISTORY, LABELS
+from tieout.sources.schemas import ALL_TABLES, BILLING_TABLES, HISTORY, LABELS
 
 
 def churn_risk_model(

@@ -8,9 +8,14 @@ from tieout.catalog import ATTRIBUTION_GAP, OVERPAYMENT, STALLED_DEAL
 from tieout.config import DEFAULT_CONFIG, AuditConfig
 from tieout.operators import accounts, narratives, reports, thresholds
 from tieout.operators.findings import Detectors, all_findings
-from tieout.plans.commissions import COMMISSION_TABLES
 from tieout.sources.folders import read_staged, staged
-from tieout.sources.schemas import DETECTION_TABLES, HISTORY, LABELS, SOURCE_TABLES
+from tieout.sources.schemas import (
+    COMMISSION_TABLES,
+    DETECTION_TABLES,
+    HISTORY,
+    LABELS,
+    SOURCE_TABLES,
+)
 
 
 def leak_summary(

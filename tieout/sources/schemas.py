@@ -116,6 +116,14 @@ FLAGS = ("is_closed", "is_won")
 HISTORY = "opportunity_stage_history"
 LABELS = "leak_labels"
 REGISTERS = ("commission_adjustments", "billing_adjustments")
+BILLING_TABLES = ("contracts", "invoices", "billing_adjustments")
+COMMISSION_TABLES = (
+    "commissions",
+    "opportunities",
+    "reps",
+    "commission_plans",
+    "commission_adjustments",
+)
 ALL_TABLES = tuple(SCHEMAS)
 SOURCE_TABLES = tuple(table for table in ALL_TABLES if table != LABELS)
 DETECTION_TABLES = tuple(table for table in SOURCE_TABLES if table != "accounts")

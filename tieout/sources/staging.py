@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField
+from pyspark.sql.types import BooleanType, StructField
 
 from tieout.sources.schemas import FLAGS, SCHEMAS, check_schema
 
@@ -28,7 +28,7 @@ _OPTIONAL_LINKS = {
 def conform(raw: DataFrame, table: str) -> DataFrame:
     """Stage one table. A missing or mistyped column raises, and unknown columns are dropped."""
     check_schema(raw, table)
-    return raw.selectExpr(*(_staged_column(table, field) for field in SCHEMAS[table]))
+    return raw.selectExpr(*(_staged_column(raw, table, field) for field in SCHEMAS[table]))
 
 
 def stage_tables(raw: Tables) -> dict[str, DataFrame]:
@@ -42,9 +42,15 @@ def register_views(frames: Tables, prefix: str = "") -> None:
         frame.createOrReplaceTempView(prefix + name)
 
 
-def _staged_column(table: str, field: StructField) -> str:
-    kind = "boolean" if field.name in FLAGS else field.dataType.simpleString()
-    value = f"CAST(`{field.name}` AS {kind})"
+def _staged_column(raw: DataFrame, table: str, field: StructField) -> str:
+    name = f"`{field.name}`"
+    if field.name not in FLAGS:
+        value = f"CAST({name} AS {field.dataType.simpleString()})"
+    elif isinstance(raw.schema[field.name].dataType, BooleanType):
+        value = name
+    else:
+        # Unlike a cast, a comparison lets a filter on the flag reach the file scan.
+        value = f"{name} != 0"
     if _OPTIONAL_LINKS.get(table) == field.name:
         value = f"nullif({value}, '')"
-    return f"{value} AS `{field.name}`"
+    return f"{value} AS {name}"
