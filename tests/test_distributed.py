@@ -12,7 +12,7 @@ from tests.support.brute_force import edit_distance
 from tests.support.compare import assert_same_rows, bag, listed
 from tests.support.settings import session_settings
 from tieout.distributed.graphs import connected_components, trace_roots
-from tieout.distributed.joins import join_aggregate, salted_join
+from tieout.distributed.joins import lookup_join, salted_join
 from tieout.distributed.ordered import running_totals, with_next, with_row_number
 from tieout.distributed.sampling import sample_exactly
 from tieout.distributed.similarity import near_texts
@@ -78,7 +78,7 @@ def test_spark_can_split_a_hot_key_that_is_joined_to_an_aggregate(skewed):
     }
     sizes = skewed.groupBy("key").count()
     with session_settings(skewed.sparkSession, tiny_thresholds):
-        result, plain = join_aggregate(skewed, sizes, "key"), skewed.join(sizes, "key", "left")
+        result, plain = lookup_join(skewed, sizes, "key"), skewed.join(sizes, "key", "left")
         assert_same_rows(bag(result), bag(plain))
         assert busiest_task_share(result) < 0.3 < busiest_task_share(plain)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.distributed.frames import stack
-from tieout.distributed.joins import join_aggregate
+from tieout.distributed.joins import lookup_join
 from tieout.distributed.scratch import materialize
 
 # More jumps per pass mean fewer writes, but carry walkers that have arrived through more joins.
@@ -101,4 +101,4 @@ def _first_within_two_hops(edges: DataFrame, seed: int) -> DataFrame:
         return candidates.groupBy("node").agg(F.min_by(column, priority).alias("component"))
 
     one_hop = first_of(neighbours, "neighbour").withColumnRenamed("node", "neighbour")
-    return first_of(join_aggregate(neighbours, one_hop, "neighbour"), "component")
+    return first_of(lookup_join(neighbours, one_hop, "neighbour"), "component")

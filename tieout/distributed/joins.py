@@ -27,12 +27,13 @@ def null_safe_join(
     return rows.join(per_group.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def join_aggregate(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join ``rows`` to the result of a ``groupBy(key)`` or ``distinct``. Null matches nothing.
+def lookup_join(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join ``rows`` to a table with one row per ``key`` so that Spark can split a hot key.
 
-    Adaptive execution splits a hot key only if both inputs of the join come straight from a
-    shuffle. A plain equi-join would reuse the aggregate's partitioning and leave the hot key in
-    one task; a null-safe condition makes Spark shuffle the small, aggregated side afresh.
+    Adaptive execution splits a key only if both inputs come straight from a shuffle and no later
+    step relies on the join's partitioning. An aggregate on ``key`` just before or after a plain
+    equi-join breaks that. A null-safe condition has a partitioning of its own, and so does not.
+    Null still matches nothing.
     """
     return null_safe_join(rows, per_key.where(F.col(key).isNotNull()), [key], how)
 

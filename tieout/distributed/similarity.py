@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.distributed.frames import literal_array, stack
-from tieout.distributed.joins import join_aggregate
+from tieout.distributed.joins import lookup_join
 from tieout.distributed.scratch import materialize
 
 MAX_EDITS = 2
@@ -56,7 +56,7 @@ def near_texts(texts: DataFrame, bucket_limit: int = _DEFAULT_BUCKET_LIMIT) -> D
             .where(F.col("smaller_side") > 0)
         )
         refined = materialize(
-            join_aggregate(refined, sizes, "bucket", "inner").withColumn(
+            lookup_join(refined, sizes, "bucket", "inner").withColumn(
                 "crowded", (F.col("smaller_side") > bucket_limit) & divisible
             ),
             "segments",

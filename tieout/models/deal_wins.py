@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.distributed.joins import join_aggregate
+from tieout.distributed.joins import lookup_join
 from tieout.distributed.scratch import materialize
 from tieout.functions.money import money, total_or_zero
 from tieout.functions.text import name_key
@@ -55,8 +55,8 @@ def deal_win_chances(
             "region": name_key("region"),
         },
     )
-    described = join_aggregate(deals, records, "rep_id")
-    described = join_aggregate(described, lead_channels(leads), "lead_id")
+    described = lookup_join(deals, records, "rep_id")
+    described = lookup_join(described, lead_channels(leads), "lead_id")
     examples = materialize(
         described.join(accounts, "account_id", "left")
         .join(reps, "rep_id", "left")

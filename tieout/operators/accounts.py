@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tieout.catalog import ACTIVE
 from tieout.distributed.graphs import connected_components
-from tieout.distributed.joins import join_aggregate, null_safe_join
+from tieout.distributed.joins import lookup_join, null_safe_join
 from tieout.distributed.scratch import materialize
 from tieout.distributed.similarity import near_texts
 from tieout.functions.money import total_or_zero
@@ -52,7 +52,7 @@ def account_groups(accounts: DataFrame, contracts: DataFrame) -> DataFrame:
             total_or_zero("active_acv").alias("group_active_acv"),
         )
     )
-    return join_aggregate(members, groups, "component").drop("component")
+    return lookup_join(members, groups, "component").drop("component")
 
 
 def similar_account_names(accounts: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tieout.catalog import LEAD_DANGLING, LEAD_MISSING
 from tieout.distributed.frames import stack
-from tieout.distributed.joins import join_aggregate
+from tieout.distributed.joins import lookup_join
 from tieout.functions.money import total_or_zero
 from tieout.functions.text import empty_to_null, lower_ascii
 
@@ -15,7 +15,7 @@ from tieout.functions.text import empty_to_null, lower_ascii
 def attribution_gaps(opportunities: DataFrame, leads: DataFrame) -> DataFrame:
     """Won deals that name no lead, or one that does not exist, priced at their amount."""
     known = leads.select("lead_id").distinct()
-    return join_aggregate(opportunities.where("is_won"), known, "lead_id", "left_anti").select(
+    return lookup_join(opportunities.where("is_won"), known, "lead_id", "left_anti").select(
         "opportunity_id",
         "account_id",
         "rep_id",
@@ -32,8 +32,8 @@ def attribution_repair(opportunities: DataFrame, leads: DataFrame) -> DataFrame:
     day, so even the busiest account's window is no longer than the calendar.
     """
     known = leads.select("lead_id").distinct()
-    gaps = join_aggregate(opportunities.where("is_won"), known, "lead_id", "left_anti")
-    unclaimed = join_aggregate(
+    gaps = lookup_join(opportunities.where("is_won"), known, "lead_id", "left_anti")
+    unclaimed = lookup_join(
         leads.where(F.col("lead_id") != ""),
         opportunities.select("lead_id").distinct(),
         "lead_id",

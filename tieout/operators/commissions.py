@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tieout.catalog import PAID_ABOVE_PLAN
 from tieout.config import DEFAULT_CONFIG, AuditConfig
 from tieout.distributed.frames import each_match
-from tieout.distributed.joins import join_aggregate
+from tieout.distributed.joins import lookup_join
 from tieout.functions.dates import shift_date
 from tieout.functions.money import money, or_zero
 
@@ -34,7 +34,7 @@ def with_approvals(commissions: DataFrame, adjustments: DataFrame) -> DataFrame:
     approved = adjustments.groupBy("commission_id").agg(
         F.sum("adjustment_amount").alias("approved_adjustment")
     )
-    return join_aggregate(commissions, approved, "commission_id")
+    return lookup_join(commissions, approved, "commission_id")
 
 
 def price_payouts(payouts: DataFrame, opportunities: DataFrame, rates: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tieout.catalog import CHURNED, RENEWED
 from tieout.distributed.frames import each_match, first_match
 from tieout.distributed.graphs import trace_roots
-from tieout.distributed.joins import join_aggregate
+from tieout.distributed.joins import lookup_join
 
 
 def contract_roots(contracts: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def renewal_chains(contracts: DataFrame) -> DataFrame:
     roots = contract_roots(contracts)
     families = roots.groupBy("root_contract_id").agg(F.count("*").alias("family_size"))
     state = first_match({"broken": F.col("broken"), "complete": ~F.col("broken")}).otherwise("loop")
-    return join_aggregate(roots, families, "root_contract_id").select(
+    return lookup_join(roots, families, "root_contract_id").select(
         "contract_id",
         state.alias("chain_state"),
         "root_contract_id",
