@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.support.books import TEN_PERCENT_REP, billed, contract, payout, stay, won_deal
+from tests.support.books import TEN_PERCENT_REP, billed, contract, invoice, payout, stay, won_deal
 from tests.support.compare import assert_matches_sql, bag, listed
 from tests.support.faults import failing
 from tieout import (
@@ -28,7 +28,7 @@ from tieout.jobs.audit import calibration_gate
 from tieout.jobs.marts import MARTS, measure_marts, read_marts, write_marts
 from tieout.jobs.quarantine import quarantine_invoices
 from tieout.operators import quality
-from tieout.plans import audits
+from tieout.plans import audits, reports
 from tieout.plans.sql import statement
 from tieout.sources.schemas import DETECTION_TABLES, LABELS, SOURCE_TABLES
 
@@ -71,6 +71,13 @@ def test_a_build_passes_on_sound_exports_and_is_replaced_by_the_next(spark, soun
         in_april.checks.verdict.require()
 
 
+def test_in_csv_an_empty_contract_id_is_the_same_as_none(spark, book):
+    folder = book(invoices=[invoice("I1", contract_id=""), invoice("I2", contract_id=None)])
+    assert sum(listed(reports.leak_summary(spark, folder), "leak_count")) == 0
+    assert sum(listed(audits.audit_build(spark, folder), "leak_count")) == 1
+    assert sum(listed(audits.count_reconciliation(spark, folder), "detected")) == 1
+
+
 def test_a_build_without_labels_skips_the_calibration(spark, sound_tables, tmp_path):
     write_tables(spark, {t: sound_tables[t] for t in SOURCE_TABLES}, str(tmp_path), "csv")
     build = build_audit(spark, str(tmp_path), str(tmp_path / "out"))

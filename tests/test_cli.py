@@ -22,9 +22,12 @@ def test_a_build_with_failed_checks_shows_the_scorecard_and_exits_with_one(
     spark, small_dir, tmp_path, capsys
 ):
     write_tables(spark, read_tables(spark, small_dir), str(tmp_path / "csv"), "csv")
-    assert run("build", "--data-dir", tmp_path / "csv", "--out-dir", tmp_path / "out") == 1
+    (tmp_path / "csv" / "leak_labels.csv").rename(tmp_path / "csv" / "known.csv")
+    folders = "--data-dir", tmp_path / "csv", "--out-dir", tmp_path / "out"
+    assert run("build", *folders, "--labels", "known") == 1
     output = capsys.readouterr().out
     assert "under_billing" in output and "unique(invoices.invoice_id)" in output
+    assert "calibration(audit_calibration.leak_type)" in output
 
 
 def test_parameters_reach_the_audit_and_are_recorded(spark, empty_dir, tmp_path):

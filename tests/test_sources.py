@@ -57,6 +57,15 @@ def test_any_text_survives_csv_and_other_tools_read_it_alike(spark, tmp_path):
     assert_same_rows(parsed, Counter(rows))
 
 
+@pytest.mark.parametrize("infer_types", [False, True])
+def test_dates_from_the_whole_calendar_survive_csv(spark, book, tmp_path, infer_types):
+    days = ["0001-01-01", "1582-10-10", "1899-12-31", "1969-12-31", "2024-02-29", "9999-12-31"]
+    original = read_tables(spark, book(invoices=[invoice(day, day) for day in days]), ["invoices"])
+    write_tables(spark, original, str(tmp_path), "csv")
+    loaded = read_tables(spark, str(tmp_path), ["invoices"], "csv", infer_types=infer_types)
+    assert bag(loaded["invoices"]) == bag(original["invoices"])
+
+
 def test_exports_with_windows_line_ends_and_a_byte_order_mark_load(spark, tmp_path):
     path = tmp_path / "commission_plans.csv"
     path.write_bytes(f'﻿{PLAN_HEADER}\r\nPL1,"A, B",0.1,\r\nPL2,C,0.2,5\r\n'.encode())

@@ -27,6 +27,7 @@ from tieout.plans.registry import QUERIES
 from tieout.session import build_session
 from tieout.sources.folders import read_staged, read_tables, write_tables
 from tieout.sources.mapping import ExportMapping
+from tieout.sources.schemas import LABELS
 from tieout.sources.staging import stage_tables
 from tieout.sources.store import TableStore
 from tieout.streaming.ingest import InvoiceIngest
@@ -54,23 +55,24 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _build(spark: SparkSession, args: argparse.Namespace, config: AuditConfig) -> list[Verdict]:
     """Load CSV exports, store the marts and run all data checks."""
-    build = build_audit(spark, args.data_dir, args.out_dir, config)
+    build = build_audit(spark, args.data_dir, args.out_dir, config, args.labels)
     _show(build.marts[SUMMARY_MART])
     return [build.checks.verdict]
 
 
 def _marts(spark: SparkSession, args: argparse.Namespace, config: AuditConfig) -> list[Verdict]:
     """Store the marts alone, optionally finishing a build that stopped."""
-    tables = stage_tables(read_tables(spark, args.data_dir, fmt=args.format))
+    tables = read_tables(spark, args.data_dir, fmt=args.format, labels_name=args.labels)
     store = TableStore(spark, args.out_dir)
-    write_marts(Detectors(tables, config), store, resume=args.resume)
+    write_marts(Detectors(stage_tables(tables), config), store, resume=args.resume)
     _show(measure_marts(read_marts(store)))
     return []
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace, config: AuditConfig) -> list[Verdict]:
     """Store a client's findings and scorecard, and score them if there are labels."""
-    audit = run_audit(read_tables(spark, args.data_dir, fmt=args.format), args.out_dir, config)
+    tables = read_tables(spark, args.data_dir, fmt=args.format, labels_name=args.labels)
+    audit = run_audit(tables, args.out_dir, config)
     _show(audit.scorecard)
     return [audit.calibration.verdict] if audit.calibration else []
 
@@ -138,9 +140,11 @@ def _parser() -> argparse.ArgumentParser:
         _add_audit_parameters(sub)
         return sub
 
-    command("build", _build, formats=False)
-    command("marts", _marts).add_argument("--resume", action="store_true")
-    command("audit", _audit)
+    build = command("build", _build, formats=False)
+    marts = command("marts", _marts)
+    marts.add_argument("--resume", action="store_true", help="keep the marts that are finished")
+    for scored in (build, marts, command("audit", _audit)):
+        scored.add_argument("--labels", default=LABELS, help="name of the optional labels table")
     backtest = command("backtest", _backtest, stores=False)
     backtest.add_argument("--seed", type=int, default=DEFAULT_PLAN.seed)
     command("map", _map).add_argument("mappings", nargs="+", type=Path, help="TOML files")

@@ -25,7 +25,8 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def literal_array(rows: Iterable[Mapping[str, Any]], fields: str) -> Column:
     """A constant array of structs with the given ``fields``, such as ``"name string, n int"``."""
-    return F.from_json(F.lit(json.dumps(list(rows), default=str)), f"array<struct<{fields}>>")
+    text = json.dumps(list(rows), default=str)
+    return F.from_json(F.lit(text), f"array<struct<{fields}>>", {"mode": "FAILFAST"})
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], fields: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """Billing month by month: where the differences lie, and how they built up over time.
 
 Invoices are reduced to one row per contract and month before anything is gathered per contract,
-so a contract's lists grow with the calendar and not with its invoices.
+so a contract's lists and windows grow with the calendar and not with its invoices.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.config import DEFAULT_CONFIG, AuditConfig
@@ -126,32 +126,41 @@ def billing_leak_trend(
     credits = adjustments.where(F.col("approved_date").isNotNull()).select(
         "contract_id", F.col("adjustment_amount").alias("amount"), known_from("approved_date")
     )
-    news = (
-        stack([bills, credits])
-        .where(F.col("known") <= period[-1])
+    dated = contracts.dropna(subset=["start_date", "end_date"])
+    starts = dated.select("contract_id", known_from("start_date"))
+
+    # Each row says how a contract stood from one month with news until the next.
+    timeline = Window.partitionBy("contract_id").orderBy("known")
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, 0)
+    standings = (
+        stack([bills, credits, starts])
+        .where(F.col("known") < period.stop)
         .groupBy("contract_id", "known")
         .agg(total_or_zero("amount").alias("settled"), F.max("period_month").alias("last_period"))
-        .groupBy("contract_id")
-        .agg(F.collect_list(F.struct("known", "settled", "last_period")).alias("news"))
+        .withColumns(
+            {
+                "settled": F.sum("settled").over(so_far),
+                "last_period": F.max("last_period").over(so_far),
+                "next_known": F.lead("known").over(timeline),
+            }
+        )
     )
 
+    first_month = month_number("start_date")
     live_months = month_range(
-        F.greatest(month_number("start_date"), F.lit(period[0])),
-        F.least(month_number("end_date") - 1, F.lit(period[-1])),
+        F.greatest("known", first_month),
+        F.least("next_known", month_number("end_date"), F.lit(period.stop)) - 1,
     )
-    settled = F.aggregate("so_far.settled", money(F.lit(0)), lambda sum_, add: money(sum_ + add))
-    silence = F.datediff(month_end("month"), F.array_max("so_far.last_period"))
-    expected = prorate(F.col("acv"), F.col("month") - month_number("start_date") + 1)
+    silence = F.datediff(month_end("month"), "last_period")
+    expected = prorate(F.col("acv"), F.col("month") - first_month + 1)
     replays = (
-        contracts.dropna(subset=["start_date", "end_date"])
-        .join(news, "contract_id", "left")
+        standings.join(dated, "contract_id")
         .withColumn("month", F.explode(live_months))
-        .withColumn("so_far", F.filter("news", lambda item: item.known <= F.col("month")))
         .select(
             "month",
             "acv",
             F.coalesce(silence > config.churn_days, F.lit(False)).alias("stale"),
-            (expected - or_zero(settled)).alias("gap"),
+            (expected - F.col("settled")).alias("gap"),
         )
     )
 

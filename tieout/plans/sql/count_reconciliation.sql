@@ -1,4 +1,4 @@
--- uses: leak_summary
+-- uses: audit_build
 SELECT
     leak_type,
     planted,
@@ -9,5 +9,5 @@ SELECT
         SELECT count(*) FROM (FROM commission_adjustments UNION ALL FROM billing_adjustments)
     ) AS approved_exceptions,
     bool_and(planted = leak_count) OVER () AS all_match
-FROM leak_summary,
-LATERAL (SELECT count(*) AS planted FROM leak_labels WHERE leak_type = leak_summary.leak_type)
+FROM audit_build,
+LATERAL (SELECT count(*) AS planted FROM leak_labels WHERE leak_type = audit_build.leak_type)

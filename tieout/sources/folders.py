@@ -25,19 +25,20 @@ def read_tables(
     fmt: str = "parquet",
     *,
     infer_types: bool = False,
+    labels_name: str = LABELS,
 ) -> dict[str, DataFrame]:
     """Open raw tables by name: by default all sources, and the labels if they are there.
 
     Unless ``infer_types`` is set, CSV is read under the canonical schemas, and a foreign export as
     text. Parquet and ORC bring their own schemas, so that staging notices a missing column instead
-    of reading nulls.
+    of reading nulls. Labels are kept by hand, and ``labels_name`` says what their file is called.
     """
     if tables is None:
-        has_labels = FileSystem(spark, folder).exists(table_path(folder, LABELS, fmt))
+        has_labels = FileSystem(spark, folder).exists(table_path(folder, labels_name, fmt))
         tables = (*SOURCE_TABLES, LABELS) if has_labels else SOURCE_TABLES
 
     def read(table: str) -> DataFrame:
-        path = table_path(folder, table, fmt)
+        path = table_path(folder, labels_name if table == LABELS else table, fmt)
         if fmt != "csv":
             return spark.read.load(path, format=fmt)
         if infer_types:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, StringType, StructField
+from pyspark.sql.types import DateType, DecimalType, StringType, StructField
 
 from tieout.distributed.frames import literal_rows, stack
 from tieout.sources.staging import Tables
 
 
 def profile_tables(tables: Tables) -> DataFrame:
-    """Exact counts and a control total for every column, in one scan of each table.
+    """Exact counts and a control total for every column of canonical tables, in one scan each.
 
     The control total adds up the lengths of texts, the days since 1970 of dates and the values of
     numbers.
@@ -22,56 +24,60 @@ def profile_tables(tables: Tables) -> DataFrame:
     """
     columns, cells = [], []
     for table, frame in tables.items():
-        pairs = []
+        triples = []
         for position, field in enumerate(frame.schema, start=1):
-            pairs.append(f"{len(columns)}, {_as_text(field)}")
+            triples.append(f"{len(columns)}, {_text_and_number(field)}")
             columns.append(
                 {
                     "column_id": len(columns),
                     "table_name": table,
                     "column_name": field.name,
                     "column_position": position,
-                    "is_text": isinstance(field.dataType, StringType),
+                    "unit": Decimal(1).scaleb(-_scale(field)),
                 }
             )
-        cells.append(
-            frame.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_id, value)")
-        )
+        unpivoted = f"stack({len(triples)}, {', '.join(triples)}) AS (column_id, text, number)"
+        cells.append(frame.selectExpr(unpivoted))
 
-    is_text = F.col("column_id").isin([c["column_id"] for c in columns if c["is_text"]])
-    measure = F.when(is_text, F.length("value")).otherwise(F.col("value").cast("decimal(24,6)"))
-    rows = F.col("count")
+    measure, rows = F.coalesce(F.length("text"), "number"), F.col("count")
     measured = (
         stack(cells)
-        .groupBy("column_id", "value")
+        .groupBy("column_id", "text", "number")
         .count()
         .groupBy("column_id")
         .agg(
             F.sum(rows).alias("row_count"),
-            F.sum(F.when(F.col("value").isNull(), rows)).alias("null_count"),
-            F.count("value").alias("distinct_count"),
-            F.sum(measure * rows).alias("control_total"),
+            F.sum(F.when(measure.isNull(), rows)).alias("null_count"),
+            F.count(measure).alias("distinct_count"),
+            F.sum(measure.cast("decimal(19,0)") * rows).alias("units"),
         )
     )
     listed = literal_rows(
         measured.sparkSession,
         columns,
-        "column_id int, table_name string, column_name string, column_position int",
+        "column_id int, table_name string, column_name string, column_position int,"
+        " unit decimal(7,6)",
     )
     return listed.join(measured, "column_id", "left").select(
         "table_name",
         "column_name",
         "column_position",
         *(F.zeroifnull(name).alias(name) for name in ("row_count", "null_count", "distinct_count")),
-        F.zeroifnull("control_total").cast("decimal(38,6)").alias("control_total"),
+        (F.zeroifnull("units") * F.col("unit")).cast("decimal(38,6)").alias("control_total"),
     )
 
 
-def _as_text(field: StructField) -> str:
-    """SQL for a column as text, with dates and booleans spelled as numbers."""
+def _text_and_number(field: StructField) -> str:
+    """SQL for a column as either a text or a whole number of units, with null for the other."""
     value = f"`{field.name}`"
+    if isinstance(field.dataType, StringType):
+        return f"{value}, CAST(NULL AS BIGINT)"
     if isinstance(field.dataType, DateType):
         value = f"unix_date({value})"
-    elif isinstance(field.dataType, BooleanType):
-        value = f"CAST({value} AS INT)"
-    return f"CAST({value} AS STRING)"
+    elif _scale(field):
+        value = f"{value} * {10 ** _scale(field)}"
+    return f"CAST(NULL AS STRING), CAST({value} AS BIGINT)"
+
+
+def _scale(field: StructField) -> int:
+    return field.dataType.scale if isinstance(field.dataType, DecimalType) else 0
