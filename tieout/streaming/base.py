@@ -9,6 +9,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _MAX_BYTES_PER_BATCH = 256 * 2**30
+# Jobs borrow the session's settings while they start, and so take turns.
+_STARTING = Lock()
 
 
 class FeedJob(ABC):
@@ -68,7 +71,7 @@ class FeedJob(ABC):
         if context.master.startswith("local"):
             # Each partition is a database of its own, and one machine has no use for 200 of them.
             settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-        with _default_settings(self.spark, settings):
+        with _STARTING, _default_settings(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
