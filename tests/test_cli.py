@@ -1,9 +1,11 @@
 """The command line, run within the tests' session."""
 
+import pytest
+
 from tests.support.books import invoice, write_rows
 from tests.support.compare import assert_matches_sql, listed
 from tieout import TableStore, read_tables, write_tables
-from tieout.cli import main
+from tieout.cli import BAD_INPUT, FAILED_VERDICT, main
 from tieout.plans.registry import QUERIES
 from tieout.plans.sql import statement
 
@@ -18,18 +20,30 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert len(lines) == len(QUERIES) and all(line.endswith(".") for line in lines)
 
 
-def test_a_build_with_failed_checks_shows_the_scorecard_and_exits_with_one(
+def test_a_build_with_failed_checks_shows_the_scorecard_and_reports_its_verdict(
     spark, small_dir, tmp_path, capsys
 ):
     write_tables(spark, read_tables(spark, small_dir), str(tmp_path / "csv"), "csv")
     (tmp_path / "csv" / "leak_labels.csv").rename(tmp_path / "csv" / "known.csv")
     folders = "--data-dir", tmp_path / "csv", "--out-dir", tmp_path / "out"
-    assert run("build", *folders, "--labels", "known") == 1
+    assert run("build", *folders, "--labels", "known") == FAILED_VERDICT
     output = capsys.readouterr().out
     assert "under_billing" in output and "unique(invoices.invoice_id)" in output
     assert "calibration(audit_calibration.leak_type)" in output
 
 
+def test_missing_tables_are_named_in_one_line(spark, tmp_path, capsys):
+    assert run("query", "silent_churn", "--data-dir", tmp_path) == BAD_INPUT
+    assert capsys.readouterr().err.endswith("holds no parquet files for contracts, invoices\n")
+
+
+@pytest.mark.parametrize("option", ["--tolerance=abc", "--tolerance=nan", "--stall-days=-5"])
+def test_impossible_parameters_are_usage_errors(option):
+    with pytest.raises(SystemExit) as stopped:
+        run("query", "leak_summary", "--data-dir", "unused", option)
+    assert stopped.value.code == BAD_INPUT
+
+
 def test_parameters_reach_the_audit_and_are_recorded(spark, empty_dir, tmp_path):
     options = "--data-dir", empty_dir, "--as-of", "2025-12-31", "--tolerance", "2.5"
     for command, table in (("audit", "findings"), ("marts", "silent_churn")):

@@ -85,5 +85,6 @@ def test_draws_are_even_and_independent(spark):
 
 def test_thresholds_stay_exact_and_must_not_be_negative():
     assert AuditConfig(tolerance=0.1).tolerance == Decimal("0.1")
+    assert AuditConfig(tolerance=1).as_text() == AuditConfig(tolerance=Decimal("1.000")).as_text()
     with pytest.raises(ValueError, match="stall_days"):
         AuditConfig(stall_days=-1)

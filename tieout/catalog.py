@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-# Impact classes say how real the money is. Reports never add one class to another.
+# Impact classes say how real the money is. The scorecard never adds one class to another.
 RECOVERABLE_CASH = "potentially_recoverable_cash"
 OVERSTATED_REVENUE = "overstated_revenue"
 REVENUE_AT_RISK = "revenue_at_risk"

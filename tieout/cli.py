@@ -1,6 +1,7 @@
 """The command line: ``python -m tieout <command>``, or the same through ``spark-submit``.
 
-A command exits with status 1 if its verdict is a failure, so that a scheduler can act on it.
+The exit status tells a scheduler what happened: 3 is a finished run whose verdict is a failure,
+2 a bad argument, a missing table or a wrong schema, and 1 any other error.
 """
 
 from __future__ import annotations
@@ -8,6 +9,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
@@ -27,30 +29,41 @@ from tieout.plans.registry import QUERIES
 from tieout.session import build_session
 from tieout.sources.folders import read_staged, read_tables, write_tables
 from tieout.sources.mapping import ExportMapping
-from tieout.sources.schemas import LABELS
+from tieout.sources.schemas import LABELS, SchemaError
 from tieout.sources.staging import stage_tables
 from tieout.sources.store import TableStore
 from tieout.streaming.ingest import InvoiceIngest
 from tieout.streaming.monitors import MONITORS
 
+BAD_INPUT = 2
+FAILED_VERDICT = 3
+
 _FORMATS = ("parquet", "orc", "csv")
 _FEED_JOBS = {job.name: job for job in (InvoiceIngest, *MONITORS)}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     if args.command == "list":
         for name, query in sorted(QUERIES.items()):
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return 0
 
     logging.basicConfig(level=logging.ERROR)
-    config = AuditConfig(**{name: getattr(args, name) for name in asdict(DEFAULT_CONFIG)})
-    verdicts = args.run(SparkSession.getActiveSession() or build_session(), args, config)
+    try:
+        config = AuditConfig(**{name: getattr(args, name) for name in asdict(DEFAULT_CONFIG)})
+    except ValueError as error:
+        parser.error(str(error))
+    try:
+        verdicts = args.run(SparkSession.getActiveSession() or build_session(), args, config)
+    except (FileNotFoundError, SchemaError) as error:
+        print(f"{parser.prog}: error: {error}", file=sys.stderr)
+        return BAD_INPUT
     for verdict in verdicts:
         print(verdict)
-    return 0 if all(verdict.passed for verdict in verdicts) else 1
+    return 0 if all(verdict.passed for verdict in verdicts) else FAILED_VERDICT
 
 
 def _build(spark: SparkSession, args: argparse.Namespace, config: AuditConfig) -> list[Verdict]:
@@ -168,5 +181,5 @@ def _add_audit_parameters(parser: argparse.ArgumentParser) -> None:
         if isinstance(default, bool):
             group.add_argument(flag, action="store_true")
         else:
-            parse = date.fromisoformat if isinstance(default, date) else type(default)
+            parse = {date: date.fromisoformat, int: int}.get(type(default), float)
             group.add_argument(flag, type=parse, default=default, help="default: %(default)s")

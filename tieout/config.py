@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import asdict, dataclass
 from datetime import date
 from decimal import Decimal
@@ -37,12 +38,15 @@ class AuditConfig:
         for name in ("tolerance", "nrr_floor"):
             object.__setattr__(self, name, Decimal(str(getattr(self, name))))
         for name, value in asdict(self).items():
-            if name != "as_of" and value < 0:
-                raise ValueError(f"{name} must not be negative, got {value}")
+            if name != "as_of" and not (math.isfinite(value) and value >= 0):
+                raise ValueError(f"{name} must be finite and not negative, got {value}")
 
     def as_text(self) -> dict[str, str]:
         """The parameters in the form in which they are recorded beside stored results."""
-        return {name: str(value) for name, value in asdict(self).items()}
+        return {
+            name: f"{value.normalize():f}" if isinstance(value, Decimal) else str(value)
+            for name, value in asdict(self).items()
+        }
 
 
 DEFAULT_CONFIG = AuditConfig()

@@ -1,4 +1,4 @@
-"""Totals of findings for the people who act on them. Impact classes are always kept apart."""
+"""Totals of findings for the people who act on them."""
 
 from __future__ import annotations
 

@@ -9,16 +9,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Applied unless the cluster or the caller has chosen otherwise.
+_QUERY_DEFAULTS = {
     # Splitting a hot join key is worth an extra shuffle further down the plan.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting where every partition is measured to be small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Recording Python call sites triples the time it takes to build a plan.
+}
+# These can only be set before the session starts.
+_STARTUP_SETTINGS = {
+    # Recording Python call sites slows down the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A whole audit generates far more classes than the default cache of 100 holds.
+    # A whole audit generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
@@ -31,4 +33,7 @@ def build_session(
     builder = SparkSession.builder.appName("tieout")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in _QUERY_DEFAULTS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.distributed.files import FileSystem, child
 from tieout.distributed.frames import concurrently
 from tieout.sources.csv_files import read_csv, read_csv_inferred, write_csv
-from tieout.sources.schemas import LABELS, SCHEMAS, SOURCE_TABLES, check_schema
+from tieout.sources.schemas import ALL_TABLES, LABELS, SCHEMAS, SOURCE_TABLES, check_schema
 from tieout.sources.staging import Tables, stage_tables
 
 
@@ -33,19 +33,24 @@ def read_tables(
     text. Parquet and ORC bring their own schemas, so that staging notices a missing column instead
     of reading nulls. Labels are kept by hand, and ``labels_name`` says what their file is called.
     """
+    files = FileSystem(spark, folder)
+    labels_path = table_path(folder, labels_name, fmt)
     if tables is None:
-        has_labels = FileSystem(spark, folder).exists(table_path(folder, labels_name, fmt))
-        tables = (*SOURCE_TABLES, LABELS) if has_labels else SOURCE_TABLES
+        tables = ALL_TABLES if files.exists(labels_path) else SOURCE_TABLES
+    paths = {t: labels_path if t == LABELS else table_path(folder, t, fmt) for t in tables}
+    missing = [table for table, path in paths.items() if not files.exists(path)]
+    if missing:
+        raise FileNotFoundError(f"{folder} holds no {fmt} files for {', '.join(missing)}")
 
     def read(table: str) -> DataFrame:
-        path = table_path(folder, labels_name if table == LABELS else table, fmt)
+        path = paths[table]
         if fmt != "csv":
             return spark.read.load(path, format=fmt)
         if infer_types:
             return read_csv_inferred(spark, path, like=SCHEMAS.get(table))
         return read_csv(spark, path, SCHEMAS.get(table))
 
-    return concurrently(spark, read, tables)
+    return concurrently(spark, read, paths)
 
 
 def read_staged(spark: SparkSession, folder: str, tables: Iterable[str]) -> dict[str, DataFrame]:
