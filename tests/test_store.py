@@ -35,11 +35,15 @@ def test_a_commit_that_fails_midway_changes_no_table(spark, tmp_path):
     assert listed(reopened.read("one"), "id") == listed(reopened.read("two"), "id") == [0]
 
 
-def test_a_change_with_other_columns_is_refused(spark, tmp_path):
+def test_a_change_with_other_columns_or_another_key_is_refused(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     store.replace("numbers", spark.range(1))
     with pytest.raises(ValueError, match="does not fit"):
         store.commit({"numbers": Append(spark.range(1).toDF("other"))})
+    store.commit({"numbers": Upsert(spark.range(2), ["id"])})
+    with pytest.raises(ValueError, match="does not fit"):
+        store.commit({"numbers": Append(spark.range(1))})
+    assert listed(store.read("numbers"), "id") == [0, 1]
 
 
 def test_upserts_behave_like_a_dictionary_across_compactions(spark, tmp_path):

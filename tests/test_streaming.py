@@ -1,6 +1,8 @@
 """Alerts are raised, revised and withdrawn. Each delivery is taken by a newly started job."""
 
 import itertools
+from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,7 +20,7 @@ from tests.support.books import (
     write_rows,
 )
 from tests.support.compare import assert_matches_sql, listed
-from tieout import TableStore
+from tieout import AuditConfig, TableStore
 from tieout.plans.sql import statement
 from tieout.sources.folders import read_staged
 from tieout.streaming import monitors
@@ -31,7 +33,7 @@ class Feed:
     def __init__(self, spark, folder, kind, lookup_dir=None):
         tables = read_staged(spark, lookup_dir, kind.lookups)
         self.inbox = folder / "inbox"
-        self.job = lambda: kind(spark, self.inbox, folder / "job", tables)
+        self.job = partial(kind, spark, self.inbox, folder / "job", tables)
         self.numbers = itertools.count()
 
     def drop(self, **tables):
@@ -75,6 +77,17 @@ def test_a_churn_flag_clears_and_an_old_invoice_does_not_bring_it_back(spark, bo
         assert listed(flags, "days_silent", "is_silent", "euro_impact") == [expected]
 
 
+def test_a_later_audit_date_flags_a_contract_that_sent_nothing_new(spark, book, tmp_path):
+    feed = Feed(spark, tmp_path, monitors.SilentChurnMonitor, book(contracts=[contract()]))
+    assert listed(feed.deliver(invoices=[invoice("I1")]), "is_silent") == [False]
+    in_august = feed.job(AuditConfig(as_of=date(2026, 8, 31)))
+    in_august.catch_up()
+    assert listed(in_august.result(), "days_silent", "is_silent") == [(122, True)]
+    feed.drop(invoices=[invoice("I2", "2026-08-01")])
+    in_august.catch_up()
+    assert listed(in_august.result(), "days_silent", "is_silent") == [(30, False)]
+
+
 def test_approvals_count_whether_they_come_before_or_after_the_payout(spark, book, tmp_path):
     lookups = book(**TEN_PERCENT_REP, opportunities=[won_deal()])
     feed = Feed(spark, tmp_path, monitors.OverpaymentMonitor, lookups)

@@ -122,7 +122,7 @@ def _traits() -> dict[str, Column]:
         "issued_off_cycle": _doublings(months_off_cycle, cap=4),
         "mid_month_period": _flag(F.dayofmonth("period_month") != 1),
         "outside_term": _doublings(months_outside, cap=3),
-        "wrong_reference": _flag(unknown_contract | other_account),
+        "wrong_link": _flag(unknown_contract | other_account),
         "missing_value": _flag(F.greatest(*(F.isnull(column) for column in required))),
     }
 

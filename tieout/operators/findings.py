@@ -95,7 +95,7 @@ class Detectors:
                 '{duplicate.name}', '{duplicate.impact_class}', copies, copied_amount
             ) AS (leak_type, impact_class, leak_count, euro_impact)"""
         )
-        sales_tallies = self._sales_findings().withColumn("leak_count", F.lit(1))
+        sales_tallies = as_tallies(self._sales_findings())
         return stack([sales_tallies, billing_tallies.dropna(subset="leak_type")])
 
     def _billing_tables(self) -> list[DataFrame]:
@@ -144,6 +144,11 @@ def stack_findings(marts: Mapping[str, DataFrame]) -> DataFrame:
     return stack(lists)
 
 
+def as_tallies(leaks: DataFrame) -> DataFrame:
+    """Findings or labels with a ``leak_count`` of 1 each. Tallies already have theirs."""
+    return leaks if "leak_count" in leaks.columns else leaks.withColumn("leak_count", F.lit(1))
+
+
 def cases(findings: DataFrame) -> DataFrame:
     """One row per case, with its impact class and the sum of its findings."""
     return findings.groupBy("impact_class", *CASE_KEY).agg(

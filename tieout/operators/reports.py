@@ -13,7 +13,7 @@ from tieout.distributed.frames import literal_rows, stack
 from tieout.distributed.joins import null_safe_join
 from tieout.distributed.ordered import running_totals
 from tieout.functions.money import money, or_zero, total, total_or_zero
-from tieout.operators.findings import CASE_KEY, cases
+from tieout.operators.findings import CASE_KEY, as_tallies, cases
 
 EXPOSURE_COLUMNS = {
     RECOVERABLE_CASH: "recoverable_cash",
@@ -30,14 +30,9 @@ def leak_types(spark: SparkSession) -> DataFrame:
 
 
 def leak_summary(findings: DataFrame) -> DataFrame:
-    """The scorecard: findings and euros per leak type. A type without findings has null euros."""
-    return summarize_tallies(findings.withColumn("leak_count", F.lit(1)))
-
-
-def summarize_tallies(tallies: DataFrame) -> DataFrame:
-    """The scorecard from rows that each stand for ``leak_count`` findings."""
+    """The scorecard of findings or tallies. A leak type without findings has null euros."""
     return (
-        stack([tallies, leak_types(tallies.sparkSession)])
+        stack([as_tallies(findings), leak_types(findings.sparkSession)])
         .groupBy("leak_type", "impact_class")
         .agg(
             F.zeroifnull(F.sum("leak_count")).alias("leak_count"),
@@ -50,9 +45,9 @@ def summarize_tallies(tallies: DataFrame) -> DataFrame:
 
 def impact_rollup(**origins: DataFrame) -> DataFrame:
     """Count and euros of each named list of leaks by type, by impact class and in total."""
-    columns = ["leak_type", "impact_class", "euro_impact"]
+    columns = ["leak_type", "impact_class", "leak_count", "euro_impact"]
     leaks = stack(
-        rows.select(F.lit(origin).alias("origin"), *columns, F.lit(True).alias("listed"))
+        as_tallies(rows).select(F.lit(origin).alias("origin"), *columns)
         for origin, rows in origins.items()
     )
     # One placeholder per origin gives it a total even when its list is empty.
@@ -73,7 +68,7 @@ def impact_rollup(**origins: DataFrame) -> DataFrame:
         )
         .agg(
             breakdown.alias("breakdown"),
-            F.count("listed").alias("leak_count"),
+            F.zeroifnull(F.sum("leak_count")).alias("leak_count"),
             total_or_zero("euro_impact").alias("euro_impact"),
         )
         .where("leak_count > 0 OR breakdown = 'total'")

@@ -93,8 +93,8 @@ def count_reconciliation(
     write_tables(spark, read_tables(spark, data_dir), csv_dir, "csv")
     tables = stage_tables(read_tables(spark, csv_dir, _LABELLED_TABLES, "csv", infer_types=True))
     registers = (tables[register] for register in REGISTERS)
-    findings = all_findings(tables, config)
-    return calibration.count_reconciliation(findings, tables[LABELS], *registers)
+    tallies = Detectors(tables, config).tallies()
+    return calibration.count_reconciliation(tallies, tables[LABELS], *registers)
 
 
 def export_bi_reports(

@@ -23,7 +23,7 @@ def leak_summary(
 ) -> DataFrame:
     """The scorecard: the number and euro total of the findings of each leak type."""
     tables = read_staged(spark, data_dir, DETECTION_TABLES)
-    return reports.summarize_tallies(Detectors(tables, config).tallies())
+    return reports.leak_summary(Detectors(tables, config).tallies())
 
 
 def impact_rollup(
@@ -31,7 +31,8 @@ def impact_rollup(
 ) -> DataFrame:
     """Findings and labelled leaks, each totalled by type, by impact class and overall."""
     tables = read_staged(spark, data_dir, [*DETECTION_TABLES, LABELS])
-    return reports.impact_rollup(findings=all_findings(tables, config), labels=tables[LABELS])
+    tallies = Detectors(tables, config).tallies()
+    return reports.impact_rollup(findings=tallies, labels=tables[LABELS])
 
 
 def account_leak_exposure(

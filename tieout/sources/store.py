@@ -31,7 +31,7 @@ MAX_PARTS = 16
 
 @dataclass(frozen=True)
 class Replace:
-    """Make ``rows`` the whole table."""
+    """Make ``rows`` the whole table. Appends or upserts may follow."""
 
     rows: DataFrame
 
@@ -55,6 +55,13 @@ class Upsert:
     key: Sequence[str]
     keep: str | None = None
 
+    def marked(self, version: int) -> DataFrame:
+        """The rows as they are stored, each saying how new it is and whether its key stays."""
+        rows = self.rows.withColumn(_VERSION, F.lit(version))
+        if self.keep is None:
+            return rows.withColumn(_KEEP, F.lit(True))
+        return rows.withColumnRenamed(self.keep, _KEEP)
+
 
 Change = Replace | Append | Upsert
 
@@ -117,14 +124,14 @@ class TableStore:
         entry: dict[str, Any] = {}
         if isinstance(change, Upsert):
             entry["key"] = list(change.key)
-            if change.keep:
-                rows = rows.withColumnRenamed(change.keep, _KEEP)
-            else:
-                rows = rows.withColumn(_KEEP, F.lit(True))
-            rows = rows.withColumn(_VERSION, F.lit(len(parts))) if parts else rows.where(_KEEP)
+            rows = change.marked(version=len(parts))
+            if not parts:
+                rows = rows.where(_KEEP).drop(_KEEP, _VERSION)
         entry["schema"] = rows.drop(_KEEP, _VERSION).schema.toNullable().jsonValue()
-        if parts and (entry["schema"], entry.get("key")) != (stored["schema"], stored.get("key")):
-            raise ValueError(f"The change does not fit the columns and key of table {name!r}")
+        if parts and entry["schema"] != stored["schema"]:
+            raise ValueError(f"The change does not fit the columns of table {name!r}")
+        if len(parts) > 1 and entry.get("key") != stored.get("key"):
+            raise ValueError(f"The change does not fit the key of earlier changes to {name!r}")
 
         entry["parts"] = [*parts, child(name, unique_name("part"))]
         rows.write.parquet(child(self.folder, entry["parts"][-1]))

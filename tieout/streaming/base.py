@@ -9,6 +9,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 from threading import Lock
 from typing import Any, ClassVar
 
@@ -100,6 +101,9 @@ class Monitor(FeedJob):
 
     Each batch judges only the entities whose state it changed. Alerts are written as absolute
     values under their key, so a batch that runs again after a crash does no harm.
+
+    A monitor with ``lookups`` also depends on those tables and on the audit parameters. It keeps a
+    table of its state, so that all entities can be judged again when the audit date moves on.
     """
 
     fields: ClassVar[str]
@@ -113,12 +117,30 @@ class Monitor(FeedJob):
     def judge(self, changed: DataFrame) -> DataFrame:
         """The alert ``fields`` for the changed rows of ``track``, with a ``STANDS`` column."""
 
+    def start(self, **trigger: Any) -> StreamingQuery:
+        if self._store.notes(self.name).get("parameters") != self.config.as_text():
+            self.refresh()
+        return super().start(**trigger)
+
+    def refresh(self) -> None:
+        """Judge all entities again. Call it while the job is stopped, after a lookup changed."""
+        if self._state_table in self._store:
+            alerts = self.judge(self._store.read(self._state_table)).where(STANDS).drop(STANDS)
+            self._store.replace(self.name, alerts, parameters=self.config.as_text())
+
     def result(self) -> DataFrame:
-        store = TableStore(self.spark, self.folder)
-        if self.name in store:
-            return store.read(self.name)
+        if self.name in self._store:
+            return self._store.read(self.name)
         return literal_rows(self.spark, [], self.fields)
 
+    @cached_property
+    def _store(self) -> TableStore:
+        return TableStore(self.spark, self.folder)
+
+    @property
+    def _state_table(self) -> str:
+        return f"{self.name}_state"
+
     def _writer(self, feeds: Tables) -> DataStreamWriter:
         return self.track(feeds).writeStream.outputMode("update").foreachBatch(self._apply)
 
@@ -126,8 +148,10 @@ class Monitor(FeedJob):
         # Writing the batch runs the stateful plan exactly once. Reading it back in the caller's
         # session gives the joins that follow its true size, and adaptive execution.
         with temporary_table(batch, self.name, self.spark) as changed:
-            alerts = Upsert(self.judge(changed), self.key, keep=STANDS)
-            TableStore(self.spark, self.folder).commit({self.name: alerts}, batch=batch_id)
+            changes = {self.name: Upsert(self.judge(changed), self.key, keep=STANDS)}
+            if self.lookups:
+                changes[self._state_table] = Upsert(changed, self.key)
+            self._store.commit(changes, batch=batch_id, parameters=self.config.as_text())
 
 
 @contextmanager
