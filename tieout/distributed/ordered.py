@@ -67,11 +67,14 @@ def running_totals(
 def with_row_number(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
-    """Number each group's rows from 1, even if one group or one repeated row fills the table."""
+    """Number each group's rows from 1, even if one group or one repeated row fills the table.
+
+    The number is a long, since such a group can outgrow an int.
+    """
     hot_groups = find_hot_groups(frame, keys)
     number = F.row_number().over(Window.partitionBy(*hash_first(*keys)).orderBy(*order))
     if hot_groups is None:
-        return frame.withColumn(name, number)
+        return frame.withColumn(name, number.cast("long"))
 
     # Equal rows cannot be cut apart by range, so they are counted first and dealt out afterwards.
     ordinary, hot = _split(frame, hot_groups, keys)
@@ -88,7 +91,7 @@ def with_row_number(
         spans.withColumn("_first", F.explode(chunk_starts))
         .repartition(shuffle_partitions(spark), *keys, "_first")
         .withColumn(name, F.explode(chunk))
-        .select(*frame.columns, F.col(name).cast("int"))
+        .select(*frame.columns, name)
     )
     return ordinary.withColumn(name, number).unionByName(numbered)
 

@@ -23,7 +23,10 @@ def billing_totals_incremental(
     out_dir: str | None = None,
     config: AuditConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Billed totals per contract, loaded as past years, this year's closed months and the rest."""
+    """Billed totals per contract, loaded as past years, this year's closed months and the rest.
+
+    This is the first load of a store. Later invoices go to ``apply_invoice_batch`` under new ids.
+    """
     invoices = staged_table(spark, data_dir, "invoices")
     store = TableStore(spark, output_folder(spark, out_dir, "billing-totals"))
     issued = F.col("invoice_date")

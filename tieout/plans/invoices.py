@@ -14,7 +14,8 @@ from tieout.sources.store import TableStore
 
 def rank_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the invoices that share contract, period and amount, to tell originals from copies."""
-    return invoices.rank_invoices(staged_table(spark, data_dir, "invoices"))
+    ranked = invoices.rank_invoices(staged_table(spark, data_dir, "invoices"))
+    return ranked.withColumn("rn", ranked.rn.cast("int"))
 
 
 def dedup_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -26,7 +27,8 @@ def dedup_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices that count the same contract, period and amount again, and so overstate revenue."""
-    return invoices.duplicate_invoices(rank_invoices(spark, data_dir))
+    ranked = invoices.rank_invoices(staged_table(spark, data_dir, "invoices"))
+    return invoices.duplicate_invoices(ranked)
 
 
 def near_duplicate_invoices(

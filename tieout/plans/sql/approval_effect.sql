@@ -1,10 +1,18 @@
 -- uses: commission_variance, billing_position
 SELECT
     *,
-    CASE WHEN net_variance <= 1 THEN 'cleared' WHEN naive_variance <= 1 THEN 'raised' ELSE 'confirmed' END
-        AS outcome
+    CASE
+        WHEN net_variance <= 1 THEN 'cleared'
+        WHEN naive_variance <= 1 THEN 'raised'
+        ELSE 'confirmed'
+    END AS outcome
 FROM (
-    SELECT 'commission_overpayment', commission_id, raw_variance, approved_adjustment, unexplained_variance
+    SELECT
+        'commission_overpayment',
+        commission_id,
+        raw_variance,
+        approved_adjustment,
+        unexplained_variance
     FROM commission_variance
     UNION
     SELECT

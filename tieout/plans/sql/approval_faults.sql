@@ -13,7 +13,9 @@ WITH entries AS (
     GROUP BY ALL
 )
 SELECT register, adjustment_id, entity_id, fault, row_count, adjustment_amount
-FROM (SELECT *, count(adjustment_id) OVER (PARTITION BY register, adjustment_id) AS uses FROM entries),
+FROM (
+    SELECT *, count(adjustment_id) OVER (PARTITION BY register, adjustment_id) AS uses FROM entries
+),
 LATERAL (
     VALUES
         ('repeated', row_count > 1),

@@ -23,7 +23,9 @@ SELECT
     min(period_month) AS first_month,
     max(period_month) AS last_month,
     count(*)::INTEGER AS gap_months,
-    (((sum(acv) * 100)::HUGEINT + 6 * sign(sum(acv))) // 12 * 0.01)::DECIMAL(18, 2) AS amount_missed,
+    (
+        ((sum(acv) * 100)::HUGEINT + 6 * sign(sum(acv))) // 12 * 0.01
+    )::DECIMAL(18, 2) AS amount_missed,
     CASE
         WHEN bool_or(is_first) AND bool_or(is_last) THEN 'never_billed'
         WHEN bool_or(is_last) THEN 'stopped'

@@ -1,4 +1,4 @@
--- In whole cents, adding half the divisor before a truncating division rounds halves away from zero.
+-- Half the divisor is added before a truncating division, so half cents go away from zero.
 SELECT
     contract_id,
     account_id,

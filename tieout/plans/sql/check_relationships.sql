@@ -8,7 +8,8 @@ FROM (
     SELECT 'opportunities', 'rep_id', 'reps', opportunity_id, rep_id
     FROM opportunities ANTI JOIN reps USING (rep_id)
     UNION ALL
-    SELECT 'opportunity_stage_history', 'opportunity_id', 'opportunities', history_id, opportunity_id
+    SELECT
+        'opportunity_stage_history', 'opportunity_id', 'opportunities', history_id, opportunity_id
     FROM opportunity_stage_history ANTI JOIN opportunities USING (opportunity_id)
     UNION ALL
     SELECT 'contracts', 'opportunity_id', 'opportunities', contract_id, opportunity_id

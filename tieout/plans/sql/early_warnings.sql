@@ -14,7 +14,12 @@ FROM (
     GROUP BY ALL
     HAVING breach < max(end_date)
     UNION ALL
-    SELECT 'stalled_deal', opportunity_id, account_id, DATE '2026-05-31' + 101 - max(days_in_stage), euro_impact
+    SELECT
+        'stalled_deal',
+        opportunity_id,
+        account_id,
+        DATE '2026-05-31' + 101 - max(days_in_stage),
+        euro_impact
     FROM waiting_deals
     GROUP BY ALL
 ) AS breaches (leak_type, entity_id, account_id, breach_date, euro_impact)

@@ -5,7 +5,8 @@ WITH leaks AS (
     SELECT 'labels', leak_type, coalesce(impact_class, 'unknown'), euro_impact FROM leak_labels
 ),
 grouped AS (
-    SELECT origin, 'leak_type' AS breakdown, leak_type AS group_name, leak_type, euro_impact FROM leaks
+    SELECT origin, 'leak_type' AS breakdown, leak_type AS group_name, leak_type, euro_impact
+    FROM leaks
     UNION ALL
     SELECT origin, 'impact_class', impact_class, leak_type, euro_impact FROM leaks
     UNION ALL

@@ -1,12 +1,16 @@
 WITH sources AS (
     SELECT
         lead_id,
-        translate(trim(source, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS name
+        translate(
+            trim(source, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+        ) AS name
     FROM leads
     WHERE lead_id <> ''
 ),
 channels AS (
-    SELECT lead_id, coalesce(min(name) FILTER (name <> ''), 'unknown') AS name FROM sources GROUP BY 1
+    SELECT lead_id, coalesce(min(name) FILTER (name <> ''), 'unknown') AS name
+    FROM sources
+    GROUP BY 1
 )
 SELECT
     coalesce(name, 'unattributed') AS channel,

@@ -9,4 +9,5 @@ SELECT
     END AS outcome,
     coalesce(findings.euro_impact, scored.euro_impact) AS euro_impact
 FROM client_audit_findings AS findings
-FULL JOIN (FROM leak_labels SEMI JOIN leak_types USING (leak_type)) AS scored USING (leak_type, entity_id)
+FULL JOIN (FROM leak_labels SEMI JOIN leak_types USING (leak_type)) AS scored
+    USING (leak_type, entity_id)

@@ -4,7 +4,8 @@ WITH laid_out AS (
     FROM (SELECT DISTINCT invoice_id, contract_id, amount FROM invoices WHERE amount > 0)
 ),
 points AS (
-    SELECT (2 * i - 1) * (SELECT max(whole) FROM laid_out) AS point FROM range(1, 1001) AS numbers (i)
+    SELECT (2 * i - 1) * (SELECT max(whole) FROM laid_out) AS point
+    FROM range(1, 1001) AS numbers (i)
 )
 SELECT
     invoice_id,

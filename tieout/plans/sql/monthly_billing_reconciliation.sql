@@ -1,7 +1,10 @@
 -- uses: billing_schedule
 WITH priced AS (SELECT contract_id FROM contracts WHERE start_date IS NOT NULL AND acv IS NOT NULL),
 billed AS (
-    SELECT contract_id, date_trunc('month', period_month)::DATE AS period_month, sum(amount) AS amount
+    SELECT
+        contract_id,
+        date_trunc('month', period_month)::DATE AS period_month,
+        sum(amount) AS amount
     FROM (SELECT DISTINCT contract_id, period_month, amount FROM invoices)
     WHERE period_month IS NOT NULL AND amount IS NOT NULL
     GROUP BY 1, 2

@@ -11,4 +11,5 @@ JOIN dedup_invoices AS partner
     ON partner.contract_id = own.contract_id
     AND last_day(partner.period_month) = last_day(own.period_month)
 WHERE partner.invoice_id < own.invoice_id AND abs(difference) <= 1
-QUALIFY row_number() OVER (PARTITION BY own.invoice_id ORDER BY abs(difference), partner.invoice_id) = 1
+QUALIFY
+    row_number() OVER (PARTITION BY own.invoice_id ORDER BY abs(difference), partner.invoice_id) = 1

@@ -2,7 +2,9 @@
 WITH linked AS (
     SELECT
         own.*,
-        (SELECT count(*) FROM stage_contracts WHERE renewal_of = own.contract_id) AS successor_count,
+        (
+            SELECT count(*) FROM stage_contracts WHERE renewal_of = own.contract_id
+        ) AS successor_count,
         own.renewal_of IS NOT NULL AND earlier.contract_id IS NULL AS dangles,
         (own.start_date - earlier.end_date)::INTEGER AS days,
         own.account_id <> earlier.account_id AS moved

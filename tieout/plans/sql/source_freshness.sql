@@ -26,5 +26,6 @@ SELECT
     count(*) FILTER (dated > '2026-05-31') AS future_rows,
     count(is_row) FILTER (dated IS NULL) AS undated_rows
 FROM (SELECT table_name FROM sources)
-LEFT JOIN (SELECT table_name, unnest(dates) AS dated, true AS is_row FROM sources) USING (table_name)
+LEFT JOIN (SELECT table_name, unnest(dates) AS dated, true AS is_row FROM sources)
+    USING (table_name)
 GROUP BY table_name

@@ -2,7 +2,9 @@
 WITH stays AS (
     SELECT *, lead(entered_at) OVER timeline AS next_entered_at
     FROM stage_history_upsert
-    WINDOW timeline AS (PARTITION BY opportunity_id, entered_at IS NULL ORDER BY entered_at, history_id)
+    WINDOW timeline AS (
+        PARTITION BY opportunity_id, entered_at IS NULL ORDER BY entered_at, history_id
+    )
 )
 SELECT
     history_id,

@@ -1,3 +1,7 @@
 SELECT DISTINCT ON (history_id) *
 FROM opportunity_stage_history
-ORDER BY exited_at DESC NULLS LAST, entered_at DESC NULLS LAST, stage DESC NULLS LAST, opportunity_id DESC
+ORDER BY
+    exited_at DESC NULLS LAST,
+    entered_at DESC NULLS LAST,
+    stage DESC NULLS LAST,
+    opportunity_id DESC

@@ -1,5 +1,7 @@
 WITH latest AS (
-    SELECT DISTINCT ON (opportunity_id) *, (DATE '2026-05-31' - entered_at)::INTEGER AS days_in_stage
+    SELECT DISTINCT ON (opportunity_id)
+        *,
+        (DATE '2026-05-31' - entered_at)::INTEGER AS days_in_stage
     FROM opportunity_stage_history
     WHERE entered_at IS NOT NULL
     ORDER BY entered_at DESC, history_id DESC, exited_at DESC NULLS LAST, stage DESC NULLS LAST
