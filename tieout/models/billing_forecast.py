@@ -2,8 +2,9 @@
 
 A contract's level is the median of its last three billed months. How much of that level recurs
 depends on where the forecast month falls in the contract's year: mid-term nearly all of it, and in
-an anniversary month more, because the old term and its renewal both bill. One weight per such
-phase is fitted on earlier cut-off dates whose outcome is already known.
+an anniversary month more, because the old term and its renewal both bill. Contracts whose
+amount changes every month follow no such cycle. One weight per phase is fitted on earlier cut-off
+dates whose outcome is already known.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from tieout.operators.bills import distinct_bills
 # The phases, each with the weight that it keeps for as long as the history says nothing about it.
 _PRIOR_WEIGHTS = {
     "lapsed": 0.0,
+    "billed_by_usage": 1.0,
     "anniversary_at_cutoff": 0.0,
     "anniversary_in_month": 2.0,
     "anniversary_in_between": 1.0,
@@ -33,7 +35,9 @@ _PRIOR_WEIGHTS = {
 _LEVEL_MONTHS = 3
 _ACTIVE_MONTHS = 12
 _TRAINING_CUTOFFS = 2
-_REWEIGHTINGS = 2
+_FITTING_PASSES = 4
+# Billing beyond this multiple of an account's level is a one-off, and counts as just this much.
+_LARGEST_MULTIPLE = 4.0
 # Errors below this share of an account's level all weigh the same.
 _SMALL_ERROR = 0.02
 
@@ -85,6 +89,7 @@ def _examples(invoices: DataFrame, cutoffs: list[int], horizon: int) -> DataFram
     phase = first_match(
         {
             "lapsed": billed_in(cutoff).isNull(),
+            "billed_by_usage": F.size(F.array_distinct("recent")) == _LEVEL_MONTHS,
             "anniversary_at_cutoff": (age_at_cutoff > 0) & (age_at_cutoff % 12 == 0),
             "anniversary_in_month": age % 12 == 0,
             "anniversary_in_between": age % 12 < age_at_cutoff % 12,
@@ -116,9 +121,10 @@ def _fit(history: DataFrame) -> dict[str, float]:
     """
     phases = list(_PRIOR_WEIGHTS)
     level = sum(F.col(phase) for phase in phases).cast("double")
+    multiple = F.greatest(F.col("actual_amount") / level, F.lit(0.0))
     observed = history.where(level > 0).select(
         F.array(*(F.col(phase) / level for phase in phases)).alias("shares"),
-        (F.col("actual_amount") / level).alias("label"),
+        F.least(multiple, F.lit(_LARGEST_MULTIPLE)).alias("label"),
     )
     priors = literal_rows(
         history.sparkSession,
@@ -131,9 +137,9 @@ def _fit(history: DataFrame) -> dict[str, float]:
     rows = stack([observed, priors]).withColumn("features", array_to_vector(F.col("shares")))
 
     learner = LinearRegression(fitIntercept=False, solver="normal", weightCol="weight")
-    weights = list(_PRIOR_WEIGHTS.values())
-    for _ in range(_REWEIGHTINGS):
+    row_weight = F.lit(1.0)
+    for _ in range(_FITTING_PASSES):
+        weights = learner.fit(rows.withColumn("weight", row_weight)).coefficients.toArray().tolist()
         error = F.col("label") - sum(F.col("shares")[i] * w for i, w in enumerate(weights))
-        weighted = rows.withColumn("weight", 1 / F.greatest(F.abs(error), F.lit(_SMALL_ERROR)))
-        weights = learner.fit(weighted).coefficients.toArray().tolist()
+        row_weight = 1 / F.greatest(F.abs(error), F.lit(_SMALL_ERROR))
     return dict(zip(phases, weights))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tieout.catalog import ACTIVE, CHURNED, CONTRACT_STATUSES
 from tieout.distributed.scratch import materialize
 from tieout.functions.text import name_key
-from tieout.models.classifier import Features, fit_and_score, log_size, years_between
+from tieout.models.classifier import Features, clamped, fit_and_score, log_size
 
 
 def churn_risk(contracts: DataFrame, accounts: DataFrame, split: date) -> DataFrame:
@@ -25,7 +25,7 @@ def churn_risk(contracts: DataFrame, accounts: DataFrame, split: date) -> DataFr
             "is_renewal": F.col("renewal_of").isNotNull(),
             "segment": name_key("segment"),
             "industry": name_key("industry"),
-            "customer_years": years_between("created_date", "start_date", cap=3),
+            "customer_years": clamped(F.floor(F.datediff("start_date", "created_date") / 365), 3),
         },
     )
     status = F.col("status")

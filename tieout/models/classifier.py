@@ -29,10 +29,9 @@ def log_size(amount: Column | str, typical: float) -> Column:
     return F.coalesce(F.log10((F.abs(amount).cast("double") + 1) / typical), F.lit(0.0))
 
 
-def years_between(start: Column | str, end: Column | str, cap: int) -> Column:
-    """Whole years from one date to another as a category, from 0 to ``cap``; null if unknown."""
-    years = F.floor(F.datediff(end, start) / 365)
-    return F.when(years > cap, cap).when(years < 0, 0).otherwise(years)
+def clamped(value: Column, cap: int) -> Column:
+    """``value`` held between 0 and ``cap``. Null stays null."""
+    return F.when(value > cap, cap).when(value < 0, 0).otherwise(value)
 
 
 @dataclass(frozen=True)

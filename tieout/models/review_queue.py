@@ -11,11 +11,12 @@ from tieout.catalog import SILENT_CHURN, UNDER_BILLING
 from tieout.config import DEFAULT_CONFIG, AuditConfig
 from tieout.distributed.frames import concurrently, stack
 from tieout.distributed.scratch import materialize
+from tieout.functions.dates import month_number
 from tieout.functions.draws import DEFAULT_SEED, Draw
 from tieout.functions.money import total
 from tieout.functions.text import name_key
-from tieout.models.classifier import Features, fit_and_score, log_size
-from tieout.operators.billing import billing_gap, is_silent, is_underbilled
+from tieout.models.classifier import Features, clamped, fit_and_score, log_size
+from tieout.operators.billing import billing_gap, due_months, is_silent, is_underbilled
 from tieout.operators.findings import CASE_KEY
 
 _FOLDS = 3
@@ -31,9 +32,14 @@ def contract_leak_chances(
         .distinct()
     )
     gap, silent = billing_gap(), is_silent(config)
+    shortfall = F.when(gap > config.tolerance, gap)
+    missed_share = F.zeroifnull(F.try_divide(shortfall, "amount_expected"))
+    missed_months = F.try_divide(shortfall, "monthly_amount").cast("double")
+    months_quiet = due_months(config.as_of)[1] - month_number("last_invoice_month")
     features = Features(
         numbers={
-            "shortfall": log_size(F.when(gap > config.tolerance, gap), typical=1_000),
+            "shortfall": log_size(shortfall, typical=1_000),
+            "missed_share": clamped(missed_share, 1),
             "silent_acv": log_size(F.when(silent, F.col("acv")), typical=20_000),
             "acv": log_size("acv", typical=20_000),
         },
@@ -42,7 +48,8 @@ def contract_leak_chances(
             "is_underbilled": is_underbilled(config),
             "is_silent": silent,
             "is_credited": F.col("approved_reduction") != 0,
-            "never_billed": F.col("last_invoice_month").isNull(),
+            "months_quiet": clamped(months_quiet, 3),
+            "part_month_missing": F.abs(missed_months - F.rint(missed_months)) > 0.01,
         },
     )
     examples = materialize(
