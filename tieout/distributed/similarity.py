@@ -50,17 +50,15 @@ def near_texts(texts: DataFrame, bucket_limit: int = _DEFAULT_BUCKET_LIMIT) -> D
     entries = entries.where(divisible)
     while True:
         refined = _without_each_segment(entries)
+        # Every text probes its own bucket, so it takes a second probe to make a pair.
         sizes = (
             refined.groupBy("bucket")
-            .agg(F.least(F.count_if("probe"), F.count_if(~F.col("probe"))).alias("smaller_side"))
-            .where(F.col("smaller_side") > 0)
-        )
-        refined = materialize(
-            lookup_join(refined, sizes, "bucket", "inner").withColumn(
-                "crowded", (F.col("smaller_side") > bucket_limit) & divisible
-            ),
-            "segments",
+            .agg(F.count_if("probe").alias("probes"), F.count_if(~F.col("probe")).alias("standing"))
+            .where("standing > 0 AND probes > 1")
         )
+        crowded = (F.least("probes", "standing") > bucket_limit) & divisible
+        refined = lookup_join(refined, sizes, "bucket", "inner").withColumn("crowded", crowded)
+        refined = materialize(refined, "segments")
         settled.append(refined.where("NOT crowded"))
         entries = refined.where("crowded")
         if entries.isEmpty():

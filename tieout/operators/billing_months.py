@@ -113,39 +113,7 @@ def billing_leak_trend(
     replays together cost one pass over the invoices. Status is known for today only, and ignored.
     """
     period = trailing_months(config.as_of, months)
-
-    def known_from(day: str) -> Column:
-        return F.greatest(month_number(day), F.lit(period[0])).alias("known")
-
-    bills = (
-        invoices.where(F.col("invoice_date").isNotNull())
-        .groupBy(*BILL_KEY)
-        .agg(F.min("invoice_date").alias("issued"))
-        .select(*BILL_KEY, known_from("issued"))
-    )
-    credits = adjustments.where(F.col("approved_date").isNotNull()).select(
-        "contract_id", F.col("adjustment_amount").alias("amount"), known_from("approved_date")
-    )
     dated = contracts.dropna(subset=["start_date", "end_date"])
-    starts = dated.select("contract_id", known_from("start_date"))
-
-    # Each row says how a contract stood from one month with news until the next.
-    timeline = Window.partitionBy("contract_id").orderBy("known")
-    so_far = timeline.rowsBetween(Window.unboundedPreceding, 0)
-    standings = (
-        stack([bills, credits, starts])
-        .where(F.col("known") < period.stop)
-        .groupBy("contract_id", "known")
-        .agg(total_or_zero("amount").alias("settled"), F.max("period_month").alias("last_period"))
-        .withColumns(
-            {
-                "settled": F.sum("settled").over(so_far),
-                "last_period": F.max("last_period").over(so_far),
-                "next_known": F.lead("known").over(timeline),
-            }
-        )
-    )
-
     first_month = month_number("start_date")
     live_months = month_range(
         F.greatest("known", first_month),
@@ -154,7 +122,8 @@ def billing_leak_trend(
     silence = F.datediff(month_end("month"), "last_period")
     expected = prorate(F.col("acv"), F.col("month") - first_month + 1)
     replays = (
-        standings.join(dated, "contract_id")
+        _standings(dated, invoices, adjustments, period)
+        .join(dated, "contract_id")
         .withColumn("month", F.explode(live_months))
         .select(
             "month",
@@ -179,3 +148,39 @@ def billing_leak_trend(
             total_or_zero(F.when(short, F.col("gap"))).alias("underbilled_amount"),
         )
     )
+
+
+def _standings(
+    contracts: DataFrame, invoices: DataFrame, adjustments: DataFrame, period: range
+) -> DataFrame:
+    """How each contract stood from a month ``known`` that brought news until ``next_known``."""
+
+    def known_from(day: str) -> Column:
+        return F.greatest(month_number(day), F.lit(period[0])).alias("known")
+
+    bills = (
+        invoices.where(F.col("invoice_date").isNotNull())
+        .groupBy(*BILL_KEY)
+        .agg(F.min("invoice_date").alias("issued"))
+        .select(*BILL_KEY, known_from("issued"))
+    )
+    credits = adjustments.where(F.col("approved_date").isNotNull()).select(
+        "contract_id", F.col("adjustment_amount").alias("amount"), known_from("approved_date")
+    )
+    starts = contracts.select("contract_id", known_from("start_date"))
+
+    timeline = Window.partitionBy("contract_id").orderBy("known")
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        stack([bills, credits, starts])
+        .where(F.col("known") < period.stop)
+        .groupBy("contract_id", "known")
+        .agg(total_or_zero("amount").alias("settled"), F.max("period_month").alias("last_period"))
+        .withColumns(
+            {
+                "settled": F.sum("settled").over(so_far),
+                "last_period": F.max("last_period").over(so_far),
+                "next_known": F.lead("known").over(timeline),
+            }
+        )
+    )

@@ -51,6 +51,11 @@ class Detectors:
         """Every contract with its expected, billed and credited amounts."""
         return billing.billing_position(*self._billing_tables(), self.config)
 
+    @cached_property
+    def all_positions(self) -> DataFrame:
+        """The positions with their counts of copied invoices, for unknown contracts too."""
+        return billing.with_position(*self._billing_tables(), self.config, keep_unknown=True)
+
     @cached_property
     def current_stage(self) -> DataFrame:
         """Every open stay with its age."""
@@ -87,9 +92,8 @@ class Detectors:
         Duplicates are counted along with the billing positions instead of being listed, so the
         invoices are read once and never shuffled row by row.
         """
-        positions = billing.with_position(*self._billing_tables(), self.config, keep_unknown=True)
         duplicate = catalog.DUPLICATE
-        billing_tallies = positions.select("*", self._contract_finding()).selectExpr(
+        billing_tallies = self.all_positions.select("*", self._contract_finding()).selectExpr(
             f"""stack(2,
                 finding.leak_type, finding.impact_class, 1L, finding.euro_impact,
                 '{duplicate.name}', '{duplicate.impact_class}', copies, copied_amount

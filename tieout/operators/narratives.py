@@ -67,6 +67,36 @@ def finding_narratives(findings: DataFrame, accounts: DataFrame) -> DataFrame:
     The text is filled into fixed wording, so every figure in it is the audit's own. Findings are
     totalled per reason first, which leaves at most seven sentences to gather for any account.
     """
+    name = F.trim(F.regexp_replace("account_name", r"\s+", " "))
+    subject = F.when(name != "", F.format_string("%s (%s)", name, "account_id")).otherwise(
+        F.concat(F.lit("Account "), "account_id")
+    )
+    stakes = [
+        F.when(F.col(column) != 0, F.concat(_euros(F.col(column)), F.lit(f" {_CLASS_WORDING[c]}.")))
+        for c, column in EXPOSURE_COLUMNS.items()
+    ]
+    largest = F.col("points")[0]
+    narrative = F.concat_ws(
+        " ",
+        F.format_string("%s has %s.", subject, _counted(F.col("finding_count"), F.lit("finding"))),
+        *stakes,
+        "points.text",
+        F.format_string("First, %s.", largest.action),
+    )
+    per_account = _talking_points(findings).join(accounts, "account_id", "left")
+    return per_account.select(
+        "account_id",
+        "account_name",
+        "finding_count",
+        *EXPOSURE_COLUMNS.values(),
+        largest.leak_type.alias("main_leak_type"),
+        largest.cause.alias("likely_cause"),
+        narrative.alias("narrative"),
+    )
+
+
+def _talking_points(findings: DataFrame) -> DataFrame:
+    """Per account, its totals and one worded point per reason code, the largest first."""
     wording = literal_rows(
         findings.sparkSession,
         (
@@ -84,7 +114,7 @@ def finding_narratives(findings: DataFrame, accounts: DataFrame) -> DataFrame:
         "cause",
     )
     point = F.struct(impact, "reason_code", "leak_type", "cause", "action", sentence.alias("text"))
-    per_account = (
+    return (
         findings.where(F.col("account_id").isNotNull())
         .groupBy("account_id", "impact_class", "leak_type", "reason_code")
         .agg(
@@ -101,32 +131,6 @@ def finding_narratives(findings: DataFrame, accounts: DataFrame) -> DataFrame:
         )
     )
 
-    name = F.trim(F.regexp_replace("account_name", r"\s+", " "))
-    subject = F.when(name != "", F.format_string("%s (%s)", name, "account_id")).otherwise(
-        F.concat(F.lit("Account "), "account_id")
-    )
-    stakes = [
-        F.when(F.col(column) != 0, F.concat(_euros(F.col(column)), F.lit(f" {_CLASS_WORDING[c]}.")))
-        for c, column in EXPOSURE_COLUMNS.items()
-    ]
-    largest = F.col("points")[0]
-    narrative = F.concat_ws(
-        " ",
-        F.format_string("%s has %s.", subject, _counted(F.col("finding_count"), F.lit("finding"))),
-        *stakes,
-        "points.text",
-        F.format_string("First, %s.", largest.action),
-    )
-    return per_account.join(accounts, "account_id", "left").select(
-        "account_id",
-        "account_name",
-        "finding_count",
-        *EXPOSURE_COLUMNS.values(),
-        largest.leak_type.alias("main_leak_type"),
-        largest.cause.alias("likely_cause"),
-        narrative.alias("narrative"),
-    )
-
 
 def _euros(amount: Column) -> Column:
     return F.concat(F.lit("EUR "), F.format_number(amount, 2))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tieout import catalog
 from tieout.catalog import LeakType
 from tieout.config import DEFAULT_CONFIG, AuditConfig
-from tieout.distributed.frames import first_match, literal_array, stack
+from tieout.distributed.frames import literal_array, stack
 from tieout.functions.money import total
 from tieout.operators import billing, bills, commissions, stages
 from tieout.operators.findings import Detectors
@@ -22,6 +22,7 @@ DEFAULT_SETTINGS = {
     "churn_days": (30, 60, 90, 120, 180),
     "tolerance": (0, 1, 10, 100, 1000),
 }
+_SCENARIO = ("parameter", "setting")
 
 
 def early_warnings(
@@ -72,67 +73,66 @@ def threshold_sensitivity(
     The reconciliations do not depend on the thresholds and run once. Their rows meet the settings
     after the last join and are totalled in the same task, so more settings add no shuffle.
     """
+    scenarios, detectors = _scenarios(config, settings), Detectors(tables, config)
+
+    def per_scenario(rows: DataFrame, *tallies: Column) -> DataFrame:
+        return rows.select("*", F.inline(scenarios)).select(*_SCENARIO, F.inline(F.array(*tallies)))
+
+    tolerance, churn_days = F.col("tolerance"), F.col("churn_days")
+    short = billing.is_underbilled(config, F.col("gap"), tolerance, churn_days)
+    tallies = [
+        per_scenario(
+            detectors.all_positions.withColumn("gap", billing.billing_gap()),
+            _tally(catalog.UNDER_BILLING, short, "gap"),
+            _tally(catalog.SILENT_CHURN, billing.is_silent(config, churn_days), "acv"),
+            _tally(catalog.DUPLICATE, F.col("copies") > 0, "copied_amount", F.col("copies")),
+        ),
+        per_scenario(
+            detectors.priced_payouts,
+            _tally(catalog.OVERPAYMENT, commissions.is_overpaid(tolerance), "unexplained_variance"),
+        ),
+        per_scenario(
+            stages.waiting_deals(detectors.current_stage, tables["opportunities"]),
+            _tally(catalog.STALLED_DEAL, F.col("days_in_stage") > F.col("stall_days"), "amount"),
+        ),
+        per_scenario(
+            detectors.detect(catalog.ATTRIBUTION_GAP),
+            _tally(catalog.ATTRIBUTION_GAP, F.lit(True), "euro_impact"),
+        ),
+    ]
+    every_cell = leak_types(tallies[0].sparkSession).select("leak_type", F.inline(scenarios))
+    return (
+        stack([*tallies, every_cell])
+        .dropna(subset="leak_type")
+        .groupBy(*_SCENARIO, "leak_type")
+        .agg(
+            F.zeroifnull(F.sum("leak_count")).alias("leak_count"),
+            total("euro_impact").alias("euro_impact"),
+        )
+    )
+
+
+def _scenarios(config: AuditConfig, settings: Mapping[str, Sequence[int]]) -> Column:
+    """For each setting, the parameter that it changes and the values of all thresholds."""
     unknown = sorted(set(settings) - set(DEFAULT_SETTINGS))
     if unknown:
         raise ValueError(f"Not a threshold: {', '.join(unknown)}")
     configured = {name: getattr(config, name) for name in DEFAULT_SETTINGS}
-    scenarios = literal_array(
+    return literal_array(
         (
             {"parameter": name, "setting": value, **configured, name: value}
             for name, values in settings.items()
             for value in values
         ),
-        "parameter string, setting int, stall_days int, churn_days int, tolerance decimal(18,2)",
+        "parameter string, setting int, stall_days int, churn_days int, tolerance decimal(24,8)",
     )
-    tolerance, churn_days = F.col("tolerance"), F.col("churn_days")
-
-    def per_scenario(rows: DataFrame, leak: Column, impact: Column, count: Column) -> DataFrame:
-        return rows.select("*", F.inline(scenarios)).select(
-            "parameter",
-            "setting",
-            leak.alias("leak_type"),
-            count.cast("long").alias("leak_count"),
-            impact.alias("euro_impact"),
-        )
 
-    def unaffected(leak: LeakType, totals: DataFrame) -> DataFrame:
-        return per_scenario(totals, F.lit(leak.name), F.col("euro_impact"), F.col("leak_count"))
 
-    detectors = Detectors(tables, config)
-    copy_totals = bills.billed_totals(tables["invoices"]).agg(
-        F.sum("copies").alias("leak_count"), total("copied_amount").alias("euro_impact")
-    )
-    gap_totals = detectors.detect(catalog.ATTRIBUTION_GAP).agg(
-        F.count("*").alias("leak_count"), total("euro_impact").alias("euro_impact")
-    )
-    silent = billing.is_silent(config, churn_days)
-    short = billing.is_underbilled(config, tolerance=tolerance, churn_days=churn_days)
-    flagged = [
-        per_scenario(
-            detectors.priced_payouts,
-            F.when(commissions.is_overpaid(tolerance), catalog.OVERPAYMENT.name),
-            F.col("unexplained_variance"),
-            F.lit(1),
-        ),
-        per_scenario(
-            detectors.billing_position,
-            first_match({catalog.SILENT_CHURN.name: silent, catalog.UNDER_BILLING.name: short}),
-            F.when(silent, F.col("acv")).otherwise(billing.billing_gap()),
-            F.lit(1),
-        ),
-        per_scenario(
-            stages.waiting_deals(detectors.current_stage, tables["opportunities"]),
-            F.when(F.col("days_in_stage") > F.col("stall_days"), catalog.STALLED_DEAL.name),
-            F.col("amount"),
-            F.lit(1),
-        ),
-        unaffected(catalog.DUPLICATE, copy_totals),
-        unaffected(catalog.ATTRIBUTION_GAP, gap_totals),
-    ]
-    every_type = leak_types(flagged[0].sparkSession)
-    return (
-        stack([*flagged, per_scenario(every_type, F.col("leak_type"), F.lit(None), F.lit(0))])
-        .where(F.col("leak_type").isNotNull())
-        .groupBy("parameter", "setting", "leak_type")
-        .agg(F.sum("leak_count").alias("leak_count"), total("euro_impact").alias("euro_impact"))
+def _tally(leak: LeakType, flagged: Column, impact: str, count: Column | int = 1) -> Column:
+    """What a row adds to the scorecard, or null if it is not flagged."""
+    fields = F.struct(
+        F.lit(leak.name).alias("leak_type"),
+        F.lit(count).cast("long").alias("leak_count"),
+        F.col(impact).alias("euro_impact"),
     )
+    return F.when(flagged, fields)
