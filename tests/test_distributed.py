@@ -13,8 +13,9 @@ from tests.support.compare import assert_same_rows, bag, listed
 from tests.support.settings import session_settings
 from tieout.distributed.graphs import connected_components, trace_roots
 from tieout.distributed.joins import lookup_join, salted_join
-from tieout.distributed.ordered import running_totals, with_next, with_row_number
+from tieout.distributed.ordered import all_but_first, running_totals, with_next, with_row_number
 from tieout.distributed.sampling import sample_exactly
+from tieout.distributed.settings import HOT_GROUP_ROWS_SETTING
 from tieout.distributed.similarity import near_texts
 from tieout.functions.draws import Draw
 
@@ -61,6 +62,14 @@ def test_row_numbers_equal_a_window_even_if_one_row_is_half_the_table(skewed):
     assert busiest_task_share(result) < 0.3
 
 
+@pytest.mark.parametrize("order", ["position", "position div 2500"], ids=["distinct", "repeated"])
+def test_only_the_first_row_is_dropped_even_if_the_sample_misses_it(skewed, order):
+    rows = skewed.selectExpr("key", f"{order} AS position")
+    with session_settings(rows.sparkSession, {HOT_GROUP_ROWS_SETTING: "500"}):
+        result = all_but_first(rows, ["key"], "position")
+        assert_same_rows(bag(result), bag(rows) - bag(rows.groupBy("key").min("position")))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(skewed, how):
     lookup = skewed.where("key = 'hot' OR key < '3'").groupBy("key").count()

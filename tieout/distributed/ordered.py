@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tieout.distributed.frames import hash_first, stack
@@ -72,7 +72,7 @@ def with_row_number(
     The number is a long, since such a group can outgrow an int.
     """
     hot_groups = find_hot_groups(frame, keys)
-    number = F.row_number().over(Window.partitionBy(*hash_first(*keys)).orderBy(*order))
+    number = F.row_number().over(_whole_group(keys, order))
     if hot_groups is None:
         return frame.withColumn(name, number.cast("long"))
 
@@ -96,6 +96,24 @@ def with_row_number(
     return ordinary.withColumn(name, number).unionByName(numbered)
 
 
+def all_but_first(frame: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Each group without one of its rows that are lowest in the non-null column ``order``.
+
+    A row that follows any sampled row of its group cannot be the first. That settles nearly all of
+    a hot group where it lies, and only the remainder is shuffled and numbered.
+    """
+    hot_groups = find_hot_groups(frame, keys, F.min(order).alias("_lowest_sampled"))
+    if hot_groups is None:
+        number = F.row_number().over(_whole_group(keys, [order]))
+        return frame.withColumn("_number", number).where("_number > 1").drop("_number")
+
+    marked = null_safe_join(frame, hot_groups, keys, "left")
+    follows = F.coalesce(F.col(order) > F.col("_lowest_sampled"), F.lit(False))
+    undecided = marked.where(~follows).select(*frame.columns)
+    numbered = with_row_number(undecided, keys, [order], "_number")
+    return stack([marked.where(follows), numbered.where("_number > 1")]).select(*frame.columns)
+
+
 def with_next(
     frame: DataFrame,
     keys: Sequence[str],
@@ -105,15 +123,17 @@ def with_next(
 ) -> DataFrame:
     """Add ``next_<column>``, the value in the group's following row; null in its last.
 
-    ``order`` must have no ties. ``sized_like`` may name a table with about the same group sizes
-    that is cheaper to sample, such as the one from which ``frame`` was derived.
+    ``order`` must have no ties. If ``frame`` is costly to compute, ``sized_like`` should name a
+    table with about the same group sizes, such as its source; ``frame`` is then computed only once.
     """
     name = f"next_{column}"
     hot_groups = find_hot_groups(frame if sized_like is None else sized_like, keys)
-    following = F.lead(column).over(Window.partitionBy(*hash_first(*keys)).orderBy(*order))
+    following = F.lead(column).over(_whole_group(keys, order))
     if hot_groups is None:
         return frame.withColumn(name, following)
 
+    if sized_like is not None:
+        frame = materialize(frame, "ordered-rows")
     ordinary, hot = _split(frame, hot_groups, keys)
     sliced = _slice_by_range(hot, keys, order)
     next_heads = (
@@ -126,20 +146,20 @@ def with_next(
     return ordinary.withColumn(name, following).unionByName(stitched)
 
 
-def find_hot_groups(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def find_hot_groups(frame: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame | None:
     """The groups that a sample shows to be too large for one task, or None if there is none.
 
-    The sample only chooses the route that a group takes; both routes give the same rows.
+    The sample only chooses the route that a group takes; both routes give the same rows. Any
+    ``aggregates`` are computed over a group's sampled rows.
     """
     limit = hot_group_rows(frame.sparkSession)
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / limit)
     groups = (
-        frame.select(*keys)
-        .sample(fraction=fraction, seed=0)
+        frame.sample(fraction=fraction, seed=0)
         .groupBy(*keys)
-        .agg(F.count("*").alias("_sampled"))
+        .agg(F.count("*").alias("_sampled"), *aggregates)
         .where(F.col("_sampled") > limit * fraction)
-        .select(*keys)
+        .drop("_sampled")
     )
     found = groups.count()
     if not found:
@@ -148,6 +168,10 @@ def find_hot_groups(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return F.broadcast(groups) if found <= _MAX_BROADCAST_GROUPS else groups
 
 
+def _whole_group(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*hash_first(*keys)).orderBy(*order)
+
+
 def _split(frame: DataFrame, groups: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows outside and inside ``groups``."""
     return (

@@ -73,7 +73,7 @@ class Detectors:
                 billed = bills.last_billed(tables["invoices"])
                 return billing.silent_churn(tables["contracts"].join(billed, "contract_id"), config)
             case catalog.DUPLICATE:
-                return invoices.duplicate_invoices(self.ranked_invoices)
+                return invoices.duplicate_invoices(tables["invoices"])
             case catalog.ATTRIBUTION_GAP:
                 return attribution.attribution_gaps(tables["opportunities"], tables["leads"])
             case catalog.STALLED_DEAL:

@@ -9,7 +9,7 @@ from tieout.catalog import BILLED_AGAIN
 from tieout.config import DEFAULT_CONFIG, AuditConfig
 from tieout.distributed.frames import each_match, first_match, hash_first
 from tieout.distributed.joins import salted_join
-from tieout.distributed.ordered import with_row_number
+from tieout.distributed.ordered import all_but_first, with_row_number
 from tieout.functions.dates import month_number
 from tieout.functions.money import money
 from tieout.functions.text import empty_to_null
@@ -35,9 +35,9 @@ def dedup_invoices(invoices: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_invoices(ranked: DataFrame) -> DataFrame:
-    """Every row of ``rank_invoices`` after the original, priced at its amount."""
-    return ranked.where(F.col("rn") > 1).select(
+def duplicate_invoices(invoices: DataFrame) -> DataFrame:
+    """Every row of a bill other than its original, priced at its amount."""
+    return all_but_first(invoices, BILL_KEY, "invoice_id").select(
         "invoice_id",
         "contract_id",
         "account_id",

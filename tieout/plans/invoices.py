@@ -27,8 +27,7 @@ def dedup_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices that count the same contract, period and amount again, and so overstate revenue."""
-    ranked = invoices.rank_invoices(staged_table(spark, data_dir, "invoices"))
-    return invoices.duplicate_invoices(ranked)
+    return invoices.duplicate_invoices(staged_table(spark, data_dir, "invoices"))
 
 
 def near_duplicate_invoices(

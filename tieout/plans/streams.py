@@ -1,6 +1,7 @@
 """Queries that replay the stored tables through a streaming job and return where it ends up.
 
-The rows arrive as files in several deliveries, and the job stops and resumes between them.
+The rows arrive as files in several deliveries, and the job stops and resumes between them. Each
+query uses a temporary folder. To follow a live feed, start the job from ``tieout.streaming``.
 """
 
 from __future__ import annotations
