@@ -31,6 +31,10 @@ class FileSystem:
         """Whether a file or folder exists."""
         return self._fs.exists(self._path(path))
 
+    def absolute(self, path: str) -> str:
+        """The absolute form of a path, with its scheme."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it is missing."""
         if not self.exists(folder):
@@ -58,10 +62,14 @@ class FileSystem:
 
     def publish_text(self, path: str, text: str) -> None:
         """Create a small text file that appears whole or not at all. Fails if it exists."""
+        self.publish_bytes(path, text.encode())
+
+    def publish_bytes(self, path: str, content: bytes) -> None:
+        """Like ``publish_text``, for any content."""
         draft = child(posixpath.dirname(path), unique_name("_draft"))
         stream = self._fs.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)
