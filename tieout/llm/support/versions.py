@@ -1,0 +1,36 @@
+"""A small JSON document of which every version is kept."""
+
+from __future__ import annotations
+
+import json
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+from tieout.distributed.files import FileSystem, child
+
+
+class Versions:
+    """The versions in ``folder``, numbered from 1. Each appears whole and never changes."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._folder = str(folder)
+        self._files = FileSystem(spark, folder)
+
+    def newest(self) -> int:
+        """The number of the newest version, or 0 if there is none."""
+        stems = (name.removesuffix(".json") for name in self._files.names(self._folder))
+        return max((int(stem) for stem in stems if stem.isdigit()), default=0)
+
+    def read(self, version: int) -> dict[str, Any]:
+        """The content of one version."""
+        if not self._files.exists(self._path(version)):
+            raise FileNotFoundError(f"{self._folder} holds no version {version}")
+        return json.loads(self._files.read_text(self._path(version)))
+
+    def publish(self, version: int, content: dict[str, Any]) -> None:
+        """Add a version. This fails if its number is taken."""
+        self._files.publish_text(self._path(version), json.dumps(content))
+
+    def _path(self, version: int) -> str:
+        return child(self._folder, f"{version:010d}.json")
