@@ -45,6 +45,11 @@ def medium_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def messy_dir(tmp_path_factory) -> str:
     return write_book(tmp_path_factory.mktemp("messy"), **messy_book(seed=1))
