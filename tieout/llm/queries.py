@@ -12,16 +12,23 @@ from tieout.distributed.ordered import running_totals
 from tieout.distributed.scratch import output_folder
 from tieout.llm.bpe import encode_and_decode
 from tieout.llm.exact_dedup import exact_duplicates
+from tieout.llm.jaccard_join import similarity_components
 from tieout.llm.line_dedup import dedup_lines
 from tieout.llm.mixing import plan_mix
+from tieout.llm.neighbours import VectorIndex
 from tieout.llm.sharding import balance_shards, shard_manifest
+from tieout.llm.suffix_dedup import remove_repeats
 from tieout.llm.token_files import write_tokens
 from tieout.llm.tokenizing import default_tokenizer
+from tieout.llm.toxicity import ClassifierChain, train_chain
 from tieout.sources.folders import table_path
 
 END_OF_DOCUMENT_ID = 2
 SHARDS = 8
 WEIGHT_CYCLE = 3
+NEIGHBOURS = 20
+QUERY_ID_STEP = 20
+TOXICITY_THRESHOLD = 0.5
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -36,6 +43,12 @@ def cycling_weights(docs: DataFrame) -> DataFrame:
     return numbered.select("source", ((F.col("number") - 1) % WEIGHT_CYCLE + 1).alias("weight"))
 
 
+def moderation_chain(spark: SparkSession, data_dir: str) -> ClassifierChain:
+    """A chain over the two kinds of unwanted text that ``labels`` marks: junk, then toxic."""
+    labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality = 0 AS junk", "toxic")
+    return train_chain(read_table(spark, data_dir), labels, ["junk", "toxic"])
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report its token count and the digests of both."""
     return encode_and_decode(read_table(spark, data_dir), default_tokenizer()).select(
@@ -51,6 +64,11 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_table(spark, data_dir))
 
 
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connect the documents that share three quarters of their five-word shingles."""
+    return similarity_components(read_table(spark, data_dir))
+
+
 def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the lines that three documents share, and report what each document keeps."""
     return dedup_lines(read_table(spark, data_dir)).select(
@@ -66,12 +84,30 @@ def token_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return tokens.documents().select("doc_id", "start", "n_tokens", checksum)
 
 
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut out every 200-byte string that occurs twice, and report what each document keeps."""
+    return remove_repeats(read_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources to cycling weights, and report the words taken from each document."""
     docs = read_table(spark, data_dir)
     return plan_mix(docs, cycling_weights(docs)).report()
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search all embeddings for the twenty nearest to every twentieth one."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_ID_STEP == 0)
+    return VectorIndex.build(embeddings).search(queries, NEIGHBOURS).orderBy("query_id", "rank")
+
+
 def balanced_shards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Place every document in one of eight shards of near-equal bytes.
 
@@ -91,3 +127,10 @@ def balanced_shards(spark: SparkSession, data_dir: str, out_dir: str | None = No
         "virtual_slot",
         F.lit(slot_map.version).alias("map_version"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the labels, then score every document and say whether it is toxic."""
+    scores = moderation_chain(spark, data_dir).score(read_table(spark, data_dir))
+    is_toxic = (F.col("toxic_probability") > TOXICITY_THRESHOLD).alias("is_toxic")
+    return scores.select("doc_id", is_toxic, "toxic_probability", "junk_probability")
