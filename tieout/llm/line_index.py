@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from tieout.distributed.files import FileSystem, child, unique_name
 from tieout.distributed.frames import literal_rows, stack
 from tieout.distributed.settings import shuffle_partitions
+from tieout.distributed.versions import Versions
 from tieout.llm.support.steps import releasing_shuffles
-from tieout.llm.support.versions import Versions
 
 _RUN_FIELDS = "line_hash binary, owner long, holders long"
 _TALLY_FIELDS = "line_hash binary, holders long"

@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.distributed.ordered import running_totals
+from tieout.distributed.versions import Versions
 from tieout.llm.support.columns import doc_id, text_bytes, whole_text
 from tieout.llm.support.steps import stored
-from tieout.llm.support.versions import Versions
 
 DEFAULT_SLOTS = 4096
 
