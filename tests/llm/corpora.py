@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +25,9 @@ ODD_TEXTS = [
     "one",
     "One",
     "nul\x00inside \x00",
-    "no break em\u0085next line\x1cfile",
-    "ÉCOLE école école İstanbul ΟΔΟΣ ǅ ẞ",
-    "日本語のテキスト 한국어 한 👩‍👩‍👧 \U0001fae8 \U00011f04",
+    "no\u00a0break\u2003em\u0085next\u2028line\x1cfile",
+    "ÉCOLE école e\u0301cole İstanbul ΟΔΟΣ ǅ ẞ",
+    "日本語のテキスト 한국어 \u1112\u1161\u11ab 👩‍👩‍👧 \U0001fae8 \U00011f04",
     "it's IT'S they'll 'd ''s 1234 ½ ٣",
     "a<|endoftext|>b <|startoftext|><|endoftext|> <|ENDOFTEXT|> </w>",
 ]
@@ -60,3 +61,10 @@ def with_clashing_columns(docs: DataFrame) -> DataFrame:
 def bag(rows) -> Counter:
     """Rows as a multiset of tuples."""
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
+
+
+def sql_rows(statement: str, folder: str) -> Counter:
+    """What DuckDB returns for a statement over the folder's documents."""
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        return bag(connection.sql(statement).fetchall())

@@ -63,13 +63,14 @@ def test_hard_cases_over_many_tasks(cramped_spark):
         *("a" * 200, "b" * 201, "xyz" * 500, "\x00" * 700, prose(50, 7) * 3),
         *(f"{letter}{prose(45, 8)}{letter}" for letter in "éèũ"),
         # Excerpts of one passage with all kinds of ends, and some from deep in a long text.
-        *(f"{n} {passage[(at := draw.randrange(700)) : at + draw.randint(190, 260)]}" for n in range(40)),
+        *(f"{n} {passage[draw.randrange(700) :][: draw.randint(190, 260)]}" for n in range(40)),
         *(f"{n}:{long_text[n * 4999 : n * 4999 + 195 + n]};" for n in range(34)),
         long_text,
         *[prose(80, 9)] * 30,
     ]
     twice, unnamed = (900, prose(50, 10)), prose(50, 11)
-    rows = [*enumerate(texts), twice, twice, (900, prose(50, 12)), (None, unnamed), (None, f"{unnamed}!")]
+    rows = [*enumerate(texts), twice, twice, (900, prose(50, 12))]
+    rows += [(None, unnamed), (None, f"{unnamed}!")]
     docs = with_clashing_columns(documents(cramped_spark, rows))
     assert removed(docs, 200) == bag(brute_force(rows, 200))
 
