@@ -57,8 +57,9 @@ class MultiIndex:
 
         # One more than each share adds up to one more than the radius.
         share, spare = divmod(radius, tables)
+        flipped_bits = np.bitwise_count(np.arange(1 << self._width))
         flips = [
-            np.flatnonzero(np.bitwise_count(np.arange(1 << len(columns))) <= share - (table > spare))
+            np.flatnonzero(flipped_bits[: 1 << len(columns)] <= share - (table > spare))
             for table, columns in enumerate(self._substrings)
         ]
         self._flips, self._flips_per_table = np.concatenate(flips), list(map(len, flips))

@@ -127,7 +127,7 @@ class _Ranges:
         )
 
     def sort(self, placed: DataFrame) -> DataFrame:
-        """Add the normalised ``content``, and ``run`` and ``is_head`` for its runs in each range."""
+        """Add the normalised ``content``, and ``run`` and ``is_head`` for its runs in a range."""
         in_order = Window.partitionBy("range").orderBy("key", "content", F.asc_nulls_last("doc_id"))
         so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
         return (

@@ -112,7 +112,8 @@ def _links(sets: DataFrame, threshold: Fraction, tile_seats: int, scope: ExitSta
     if not strays.isEmpty():
         lanes = strays.groupBy("group").agg(_portions("n_shingles", tile_seats).alias("lanes"))
         crowded = lookup_join(seated.where("tiles > 1"), lanes, "group", "inner")
-        marked = crowded.join(roots.select("group", "doc_id", "is_stray").where("is_stray"), ["group", "doc_id"], "left")
+        flags = strays.select("group", "doc_id", F.lit(True).alias("is_stray")).distinct()
+        marked = crowded.join(flags, ["group", "doc_id"], "left")
         in_own_tile = F.transform(_every("lanes"), lambda lane: _cell(_one_of("tiles"), lane))
         in_own_lane = F.transform(_every("tiles"), lambda tile: _cell(tile, _one_of("lanes")))
         cells = F.when(F.col("is_stray"), F.array_union(in_own_tile, in_own_lane))

@@ -12,7 +12,7 @@ SHORT_WORD_SYMBOLS = 64
 
 
 class MergeTable:
-    """Merges as ``(left, right, merged)`` token ids. The earliest applicable one always goes first."""
+    """Merges as ``(left, right, merged)`` token ids. The earliest that applies goes first."""
 
     def __init__(self, merges: Sequence[tuple[int, int, int]]) -> None:
         self._rank_of = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}

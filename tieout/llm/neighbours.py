@@ -46,7 +46,9 @@ class VectorIndex:
     blocks: int
 
     @classmethod
-    def build(cls, embeddings: DataFrame, *, bits: int = 128, sample_rows: int = 4096) -> VectorIndex:
+    def build(
+        cls, embeddings: DataFrame, *, bits: int = 128, sample_rows: int = 4096
+    ) -> VectorIndex:
         """Index every vector, under a rotation fitted on at most ``sample_rows`` of them.
 
         Codes measure angles. One more component brings all vectors to the length of the longest,
@@ -106,8 +108,8 @@ class VectorIndex:
         if k < 1:
             raise ValueError("k must be at least 1")
         lanes, dimensions = _blocks_for(queries.count(), self.rotation), len(self.rotation) - 1
-        entries = self.entries.withColumn("lane", _every(lanes)).withColumn("block", _one(self.blocks))
-        asked = queries.withColumn("block", _every(self.blocks)).withColumn("lane", _one(lanes))
+        entries = self.entries.withColumns({"lane": _every(lanes), "block": _one(self.blocks)})
+        asked = queries.withColumns({"lane": _one(lanes), "block": _every(self.blocks)})
 
         def search_cell(rows: pa.Table) -> pa.Table:
             return _search_block(rows, dimensions, k, radius)
@@ -127,15 +129,16 @@ class VectorIndex:
 
 def measure_recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of the ``exact`` neighbours that were ``found``; 1 if there are none."""
-    wanted = exact.count()
-    return exact.join(found, ["query_id", "vec_id"], "left_semi").count() / wanted if wanted else 1.0
+    wanted, hits = exact.count(), exact.join(found, ["query_id", "vec_id"], "left_semi").count()
+    return hits / wanted if wanted else 1.0
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     is_finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
     return (
-        embeddings.where(F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda x: x != 0))
+        embeddings.where(F.col("vec_id").isNotNull())
+        .where(is_finite & F.exists(vector, lambda x: x != 0))
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
         .agg(F.min(vector).alias("vector"))
     )
@@ -202,7 +205,8 @@ def _search_block(rows: pa.Table, dimensions: int, k: int, radius: int | None) -
             # Unlike a matrix product, this sums every row in the same order, so equal rows tie.
             scores = np.einsum("ij,j->i", vectors.take(found, axis=0), vector)
             best = np.argsort(-scores, kind="stable")[:k]
-            distances = hamming_distances(codes[found[best]], code)
-            matches.append([np.full(len(best), query_id), ids[found[best]], scores[best], distances])
+            found, scores = found[best], scores[best]
+            distances = hamming_distances(codes[found], code)
+            matches.append([np.full(len(found), query_id), ids[found], scores, distances])
     columns = list(map(np.concatenate, zip(*matches)))
     return pa.table(columns, names=["query_id", "vec_id", "score", "distance"])

@@ -45,7 +45,8 @@ def cycling_weights(docs: DataFrame) -> DataFrame:
 
 def moderation_chain(spark: SparkSession, data_dir: str) -> ClassifierChain:
     """A chain over the two kinds of unwanted text that ``labels`` marks: junk, then toxic."""
-    labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality = 0 AS junk", "toxic")
+    labels = read_table(spark, data_dir, "labels")
+    labels = labels.selectExpr("doc_id", "quality = 0 AS junk", "toxic")
     return train_chain(read_table(spark, data_dir), labels, ["junk", "toxic"])
 
 

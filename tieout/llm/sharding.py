@@ -61,7 +61,12 @@ class SlotMap:
 
 
 def balance_shards(
-    docs: DataFrame, folder: str, shards: int, *, slots: int = DEFAULT_SLOTS, tolerance: float = 0.01
+    docs: DataFrame,
+    folder: str,
+    shards: int,
+    *,
+    slots: int = DEFAULT_SLOTS,
+    tolerance: float = 0.01,
 ) -> SlotMap:
     """Publish the next version of the map in ``folder``, balanced for ``docs``.
 

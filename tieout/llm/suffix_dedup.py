@@ -64,7 +64,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     return map_chunks(marked, partial(_cut_out, min_bytes), schema)
 
 
-def _sort_out(rows: DataFrame, contested: DataFrame, windows: Windows, scope: ExitStack) -> DataFrame:
+def _sort_out(
+    rows: DataFrame, contested: DataFrame, windows: Windows, scope: ExitStack
+) -> DataFrame:
     """The runs of repeated windows within the contested pieces."""
     (size,) = contested.agg(F.sum(F.col("windows") + (windows.abridged_length - 1))).first()
     count = parts_for(rows.sparkSession, size or 0)
@@ -82,7 +84,8 @@ def _sort_out(rows: DataFrame, contested: DataFrame, windows: Windows, scope: Ex
     )
     blocks = scope.enter_context(stored_briefly(blocks, "blocks"))
     repeated = repeated_prefixes(blocks, count, windows.abridged_length, scope)
-    return map_batches(repeated.join(blocks.select("part", "origins"), "part"), _trace, _REPEAT_FIELDS)
+    traceable = repeated.join(blocks.select("part", "origins"), "part")
+    return map_batches(traceable, _trace, _REPEAT_FIELDS)
 
 
 def _abridge(windows: Windows, chunk: pa.RecordBatch) -> dict:

@@ -39,7 +39,8 @@ class Words:
     def holdings(self) -> pa.Table:
         """``row, term`` for each text and each distinct term in it."""
         pairs = _distinct_rows(pa.table({"row": self._rows, "code": self._codes}))
-        held = (pa.table({"row": pairs["row"], "term": f.take(pairs["code"])}) for f in self._forms())
+        rows, codes = pairs["row"], pairs["code"]
+        held = (pa.table({"row": rows, "term": forms.take(codes)}) for forms in self._forms())
         return _distinct_rows(pa.concat_tables(held).drop_null())
 
     def counts(self, terms: pa.Array) -> np.ndarray:

@@ -73,7 +73,8 @@ class ClassifierChain:
         """An array with the probability of each category for the ``text`` column."""
 
         def score(texts: pa.Array) -> pa.Array:
-            parts = [self._predict(chunk["text"]) for chunk in chunks([pa.record_batch({"text": texts})])]
+            batch = pa.record_batch({"text": texts})
+            parts = [self._predict(chunk["text"]) for chunk in chunks([batch])]
             return list_array(np.concatenate(parts).ravel(), np.full(len(texts), len(self.links)))
 
         return F.arrow_udf(score, "array<double>")(text_bytes())
@@ -82,8 +83,8 @@ class ClassifierChain:
         """``doc_id`` and a ``<category>_probability`` per category, for every row."""
         supply_library(docs.sparkSession)
         scored = docs.select(doc_id(), self.probabilities().alias("all"))
-        each = (F.col("all")[at].alias(f"{name}_probability") for at, name in enumerate(self.categories))
-        return scored.select("doc_id", *each)
+        each = scored.select("doc_id", *(F.col("all")[at] for at in range(len(self.links))))
+        return each.toDF("doc_id", *(f"{category}_probability" for category in self.categories))
 
     def drop_flagged(self, docs: DataFrame, category: str, threshold: float = 0.5) -> DataFrame:
         """The rows whose probability of ``category`` is not above ``threshold``."""
@@ -124,8 +125,8 @@ class _Evidence:
     def features(self, columns: list[int]) -> np.ndarray:
         """The first use of a term counts 1, and all further uses together less than 2 more."""
         counts = self.counts[:, columns].astype(np.float64)
-        length = np.log1p(self.words) / 5 - 1
-        return np.column_stack([3 * counts / (2 + counts), *self.earlier, length, np.ones_like(length)])
+        length, intercept = np.log1p(self.words) / 5 - 1, np.ones(len(self.words))
+        return np.column_stack([3 * counts / (2 + counts), *self.earlier, length, intercept])
 
 
 def train_chain(
@@ -162,7 +163,8 @@ def train_chain(
         chosen = _choose_terms(examples, models, terms_per_model)
         terms = sorted({term for model_terms in chosen.values() for term in model_terms})
         schema = "digest long, fold int, labels array<int>, words long, counts binary"
-        table = map_chunks(examples, partial(_count_terms, terms), schema).toArrow().sort_by("digest")
+        counted = map_chunks(examples, partial(_count_terms, terms), schema)
+        table = counted.toArrow().sort_by("digest")
     if not len(table):
         return ClassifierChain(list(categories), [], [Link([], None)] * len(categories))
 
@@ -186,7 +188,8 @@ def _examples(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_rows: int, folds: int
 ) -> DataFrame:
     """``text, labels, digest, fold`` for each distinct text of the sample."""
-    flags = [F.coalesce((labels[name].cast("int") != 0).cast("int"), F.lit(_UNKNOWN)) for name in categories]
+    marks = (labels[name].cast("boolean").cast("int") for name in categories)
+    flags = [F.coalesce(mark, F.lit(_UNKNOWN)) for mark in marks]
     sample = (
         labels.select(doc_id(), F.array(*flags).alias("labels"))
         .where(F.array_max("labels") != _UNKNOWN)
