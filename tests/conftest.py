@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.support.books import write_book
+from tests.support.events import event_log_settings
 from tests.support.messy import messy_book
 from tests.support.settings import SPLIT_EVERYTHING, session_settings
 from tieout.session import build_session
@@ -19,8 +20,10 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "8g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.stage.maxConsecutiveAttempts": "20",
+        **event_log_settings(tmp_path_factory.mktemp("events")),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from tests.support.books import ARROW_SCHEMAS
-
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int"}
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view for each table of a folder."""
     connection = duckdb.connect()
-    for table in ARROW_SCHEMAS:
-        connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+    for table in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 
