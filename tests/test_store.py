@@ -11,7 +11,7 @@ from tests.support.compare import listed
 from tests.support.faults import failing
 from tieout.distributed.frames import literal_rows
 from tieout.distributed.scratch import materialize, shared_folder, temporary_table
-from tieout.sources.store import MAX_PARTS, Append, Replace, TableStore, Upsert
+from tieout.sources.store import MAX_PARTS, Append, Drop, Replace, TableStore, Upsert
 
 
 def test_a_replaced_table_stays_readable_for_those_who_opened_it(spark, tmp_path):
@@ -64,6 +64,30 @@ def test_upserts_behave_like_a_dictionary_across_compactions(spark, tmp_path):
         assert len(store.paths("pairs")) < MAX_PARTS
 
 
+def test_expiry_deletes_only_this_writers_superseded_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tieout.sources.store.MAX_PARTS", 3)
+    TableStore(spark, tmp_path).replace("numbers", spark.range(1))
+    (tmp_path / "numbers" / "part-of-someone-else").mkdir()
+    foreign = set((tmp_path / "numbers").iterdir())
+
+    store = TableStore(spark, tmp_path, expire_after=1)
+    for step in range(1, 6):
+        earlier = store.read("numbers")
+        store.commit({"numbers": Upsert(spark.range(step, step + 1), ["id"])})
+        assert earlier.count() == step and store.read("numbers").count() == step + 1
+    assert set((tmp_path / "numbers").iterdir()) == foreign | set(map(Path, store.paths("numbers")))
+
+
+def test_an_earlier_version_can_be_read_but_not_changed(spark, tmp_path):
+    store = TableStore(spark, tmp_path)
+    store.replace("numbers", spark.range(2))
+    earlier = TableStore(spark, tmp_path, at_version=store.version)
+    store.commit({"numbers": Drop()})
+    assert "numbers" not in store and earlier.read("numbers").count() == 2
+    with pytest.raises(ValueError, match="cannot be changed"):
+        earlier.replace("numbers", spark.range(1))
+
+
 def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     assert all(str(shared) in path for path in materialize(spark.range(3), "test").inputFiles())

@@ -46,6 +46,11 @@ class FileSystem:
         """Create a folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path(folder))
 
+    def claim_folder(self, parent: str, prefix: str) -> OwnFolder:
+        """Take a new name below ``parent``, for a folder that the caller is about to write."""
+        path = child(parent, unique_name(prefix))
+        return OwnFolder(path, self._fs, self._path(path))
+
     def make_temporary_folder(self, parent: str, prefix: str) -> TemporaryFolder:
         """Create a new folder below ``parent``, to be removed when the application ends."""
         path = child(parent, unique_name(prefix))
@@ -89,18 +94,29 @@ class FileSystem:
             raise FileExistsError(target)
 
 
-class TemporaryFolder:
+class OwnFolder:
     """A folder that this run created, and so the only kind of thing that the library removes."""
 
     def __init__(self, path: str, hadoop_fs, hadoop_path) -> None:
         self.path = path
         self._fs = hadoop_fs
         self._hadoop_path = hadoop_path
+
+    def remove(self) -> None:
+        """Delete the folder with all that is in it."""
+        self._fs.delete(self._hadoop_path, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A folder that is removed after a ``with`` block, or else when the application ends."""
+
+    def __init__(self, path: str, hadoop_fs, hadoop_path) -> None:
+        super().__init__(path, hadoop_fs, hadoop_path)
         hadoop_fs.deleteOnExit(hadoop_path)
 
     def __enter__(self) -> str:
         return self.path
 
     def __exit__(self, *exception) -> None:
-        self._fs.delete(self._hadoop_path, True)
+        self.remove()
         self._fs.cancelDeleteOnExit(self._hadoop_path)

@@ -3,28 +3,30 @@
 Overwriting a Parquet folder in place loses the old table before the new one exists. Here every
 write goes to a new folder, and then one small numbered manifest says which folders make up each
 table. A job that stops midway leaves the last manifest, and so every table, as it was. Nothing is
-ever deleted. A store has one writer at a time and any number of readers.
+deleted unless the writer asks for it. A store has one writer at a time and any number of readers.
 """
 
 from __future__ import annotations
 
 import json
+import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from threading import Lock
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tieout.distributed.files import FileSystem, child, unique_name
+from tieout.distributed.files import FileSystem, OwnFolder, child
 from tieout.distributed.frames import concurrently
 from tieout.distributed.joins import null_safe_join
 
 _MANIFESTS = "_manifests"
 _VERSION = "_version"
 _KEEP = "_keep"
+_TABLE = "table_name"
 # An upserted table is rewritten as one part once it has this many, which keeps reads quick.
 MAX_PARTS = 16
 
@@ -63,19 +65,58 @@ class Upsert:
         return rows.withColumnRenamed(self.keep, _KEEP)
 
 
-Change = Replace | Append | Upsert
+@dataclass(frozen=True)
+class Draft:
+    """A whole table that is written and can be read, but that only a commit makes visible."""
+
+    rows: DataFrame
+    entry: dict[str, Any]
+
+
+@dataclass(frozen=True)
+class Drop:
+    """Retire the table, if there is one."""
+
+
+Change = Replace | Append | Upsert | Draft | Drop
 
 
 class TableStore:
-    """The tables stored under ``folder``."""
+    """The tables stored under ``folder``.
+
+    Args:
+        spark: The session.
+        folder: Where the tables and their manifests lie.
+        at_version: Show the store as it was at this ``version``, for reading only.
+        expire_after: Delete a superseded folder this many commits after it left its table. Only
+            folders that this very object wrote are deleted. Choose more commits than can happen
+            while a reader is at work.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        *,
+        at_version: int | None = None,
+        expire_after: int | None = None,
+    ) -> None:
         self.spark = spark
         self.folder = str(folder)
         self._files = FileSystem(spark, folder)
         self._publishing = Lock()
         self._version = 0
         self._tables: dict[str, dict[str, Any]] = {}
+        self._at_version = at_version
+        self._expire_after = expire_after
+        self._own_parts: dict[str, OwnFolder] = {}
+        self._superseded_at: dict[str, int] = {}
+
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        self._current()
+        return self._version
 
     def __contains__(self, name: str) -> bool:
         return name in self._current()
@@ -105,20 +146,62 @@ class TableStore:
         self.commit({name: Replace(rows) for name, rows in frames.items()}, **notes)
         return {name: self.read(name) for name in frames}
 
+    def draft(self, name: str, rows: DataFrame) -> Draft:
+        """Write a table ahead of its commit, so that others of that commit can build on it."""
+        entry = self._write(name, Replace(rows), None)
+        return Draft(self._resolve(entry), entry)
+
+    def draft_split(
+        self, rows: DataFrame, table: Column, columns: Mapping[str, Sequence[str]]
+    ) -> dict[str, Draft]:
+        """Draft several tables in one pass. ``table`` names each row's, a key of ``columns``."""
+        part = self._new_part(next(iter(columns)))
+        rows.withColumn(_TABLE, table).write.partitionBy(_TABLE).parquet(child(self.folder, part))
+        drafts = {}
+        for name, kept in columns.items():
+            own = child(part, f"{_TABLE}={name}")
+            self._files.make_folder(child(self.folder, own))
+            entry = {"schema": rows.select(*kept).schema.toNullable().jsonValue(), "parts": [own]}
+            drafts[name] = Draft(self._resolve(entry), entry)
+        return drafts
+
     def commit(self, changes: Mapping[str, Change], **notes: Any) -> None:
         """Write all ``changes`` side by side, then publish them and their ``notes`` at once."""
+        if self._at_version:
+            raise ValueError("A store that was opened at a version cannot be changed")
         before = self._current()
         written = concurrently(
-            self.spark, lambda name: self._write(name, changes[name], before.get(name)), changes
+            self.spark,
+            lambda name: self._write(name, changes[name], before.get(name)),
+            (name for name, change in changes.items() if not isinstance(change, Drop)),
         )
         entries = {name: {**entry, "notes": notes} for name, entry in written.items()}
         with self._publishing:
-            manifest = json.dumps({**self._tables, **entries}, indent=1)
+            last = self._tables
+            unchanged = {name: entry for name, entry in last.items() if name not in changes}
+            manifest = json.dumps(unchanged | entries, indent=1)
             self._files.publish_text(self._manifest_path(self._version + 1), manifest)
             self._version, self._tables = self._version + 1, json.loads(manifest)
+            self._expire(_parts(last) - _parts(self._tables))
+
+    def _new_part(self, name: str) -> str:
+        claimed = self._files.claim_folder(child(self.folder, name), "part")
+        part = child(name, posixpath.basename(claimed.path))
+        if self._expire_after is not None:
+            self._own_parts[part] = claimed
+        return part
+
+    def _expire(self, superseded: set[str]) -> None:
+        self._superseded_at |= dict.fromkeys(superseded & self._own_parts.keys(), self._version)
+        for part, version in list(self._superseded_at.items()):
+            if self._version - version >= self._expire_after:
+                self._own_parts.pop(part).remove()
+                del self._superseded_at[part]
 
     def _write(self, name: str, change: Change, stored: dict | None) -> dict[str, Any]:
         """Write one change to a new folder and return the table's next manifest entry."""
+        if isinstance(change, Draft):
+            return change.entry
         rows = change.rows
         parts = [] if stored is None or isinstance(change, Replace) else stored["parts"]
         entry: dict[str, Any] = {}
@@ -133,10 +216,14 @@ class TableStore:
         if len(parts) > 1 and entry.get("key") != stored.get("key"):
             raise ValueError(f"The change does not fit the key of earlier changes to {name!r}")
 
-        entry["parts"] = [*parts, child(name, unique_name("part"))]
-        rows.write.parquet(child(self.folder, entry["parts"][-1]))
+        part = self._new_part(name)
+        entry["parts"] = [*parts, part]
+        rows.write.parquet(child(self.folder, part))
         if isinstance(change, Upsert) and len(entry["parts"]) >= MAX_PARTS:
-            return self._write(name, Upsert(self._resolve(entry), change.key), None)
+            entry = self._write(name, Upsert(self._resolve(entry), change.key), None)
+            # No manifest will ever name the part that was folded in straight away.
+            if part in self._own_parts:
+                self._own_parts.pop(part).remove()
         return entry
 
     def _resolve(self, entry: dict[str, Any]) -> DataFrame:
@@ -157,7 +244,7 @@ class TableStore:
     def _current(self) -> dict[str, dict[str, Any]]:
         """The tables of the newest manifest, which another process may have published."""
         with self._publishing:
-            newest = self._newest_version()
+            newest = self._at_version or self._newest_version()
             if newest != self._version:
                 manifest = self._files.read_text(self._manifest_path(newest))
                 self._version, self._tables = newest, json.loads(manifest)
@@ -175,3 +262,9 @@ class TableStore:
 
     def _manifest_path(self, version: int) -> str:
         return child(self.folder, _MANIFESTS, f"{version:010d}.json")
+
+
+def _parts(tables: Mapping[str, dict[str, Any]]) -> set[str]:
+    """The written folders on which a manifest relies."""
+    parts = (part for entry in tables.values() for part in entry["parts"])
+    return {part.partition(f"/{_TABLE}=")[0] for part in parts}
