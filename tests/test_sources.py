@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support.books import invoice, read_book
@@ -89,7 +90,7 @@ def test_a_bad_export_fails_the_load_and_stores_nothing(spark, tmp_path, content
         (tmp_path / f"{table}.csv").write_text(",".join(SCHEMAS[table].names) + "\n")
     (tmp_path / "commission_plans.csv").write_text(content)
     store = TableStore(spark, tmp_path / "raw")
-    with pytest.raises(Py4JJavaError, match="commission_plans.csv"):
+    with pytest.raises((Py4JJavaError, SparkRuntimeException), match="commission_plans.csv"):
         load_csv_tables(str(tmp_path), store)
     assert "invoices" not in store
 

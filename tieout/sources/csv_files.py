@@ -1,6 +1,7 @@
 """Headered UTF-8 CSV in the RFC 4180 dialect, with ISO dates and empty fields for nulls.
 
-Any text survives a write and a read, except that empty text comes back as null.
+Any text survives a write and a read, except that empty text comes back as null. Values are
+read as text and then typed strictly, and a file of any size is read in parallel.
 """
 
 from __future__ import annotations
@@ -8,9 +9,15 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, StructField, StructType
 
 from tieout.distributed.files import FileSystem, child
+from tieout.sources.csv_records import has_quoted_line_breaks, read_records
+from tieout.sources.csv_values import infer_types, parse_values
+
+WHOLE_FILE_BYTES_SETTING = "spark.tieout.wholeCsvFileBytes"
+_DEFAULT_WHOLE_FILE_BYTES = 16 * 2**20
 
 _DIALECT = {
     "header": True,
@@ -21,9 +28,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
-# A file whose values may hold line breaks is read by a single task, so files are kept small.
-_WRITE_OPTIONS = {**_DIALECT, "emptyValue": "", "maxRecordsPerFile": 1_000_000}
+_READ_OPTIONS = {**_DIALECT, "mode": "FAILFAST", "enforceSchema": False}
+_WRITE_OPTIONS = {**_DIALECT, "emptyValue": ""}
 
 
 def write_csv(frame: DataFrame, folder: str) -> None:
@@ -37,14 +43,17 @@ def write_csv_file(report: DataFrame, path: str) -> None:
     files = FileSystem(report.sparkSession, folder)
     with files.make_temporary_folder(folder, "_draft") as draft:
         parts = child(draft, "parts")
-        report.coalesce(1).write.options(**{**_WRITE_OPTIONS, "maxRecordsPerFile": 0}).csv(parts)
+        report.coalesce(1).write.options(**_WRITE_OPTIONS, maxRecordsPerFile=0).csv(parts)
         (part,) = (name for name in files.names(parts) if name.endswith(".csv"))
         files.move(child(parts, part), path, replace=True)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
     """Read a file or folder under a schema, or else as text. A wrong header or value fails."""
-    return spark.read.options(**_READ_OPTIONS).csv(path, schema=schema)
+    if schema is None:
+        return _read_text(spark, path, None)
+    fields = StructType([StructField(name, StringType()) for name in schema.names])
+    return parse_values(_read_text(spark, path, fields), schema, posixpath.basename(path))
 
 
 def read_csv_inferred(spark: SparkSession, path: str, like: StructType | None = None) -> DataFrame:
@@ -53,15 +62,30 @@ def read_csv_inferred(spark: SparkSession, path: str, like: StructType | None =
     Inference reads an id such as 007 as a number and money as binary floating point, and it cannot
     type a column without values. Where ``like`` knows the column, those guesses are overruled.
     """
-    inferred = spark.read.options(**_READ_OPTIONS).csv(path, inferSchema=True)
-    if like is None:
-        return inferred
-    known = {field.name: field.dataType for field in like}
+    text = _read_text(spark, path, None)
+    known = {field.name: field.dataType for field in like or ()}
+    inferred = infer_types(text, [c for c in text.columns if known.get(c) != StringType()])
     fields = [
-        StructField(field.name, _lossless_type(field.dataType, known.get(field.name)))
-        for field in inferred.schema
+        StructField(name, _lossless_type(inferred.get(name, StringType()), known.get(name)))
+        for name in text.columns
     ]
-    return read_csv(spark, path, StructType(fields))
+    return parse_values(text, StructType(fields), posixpath.basename(path))
+
+
+def _read_text(spark: SparkSession, path: str, fields: StructType | None) -> DataFrame:
+    """All values as text, by the cheapest of three routes that give the same rows.
+
+    Spark can either split a file or keep the line breaks in its values. Small files need no
+    splitting and most large ones hold no such breaks. Only the rest have their records reassembled.
+    """
+    file_by_file = spark.read.options(**_READ_OPTIONS).csv(path, fields, multiLine=True)
+    (largest,) = spark.read.load(path, format="binaryFile").agg(F.max("length")).first()
+    limit = int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(_DEFAULT_WHOLE_FILE_BYTES)))
+    if (largest or 0) <= limit:
+        return file_by_file
+    if has_quoted_line_breaks(spark, path):
+        return read_records(spark, path, file_by_file.columns)
+    return spark.read.options(**_READ_OPTIONS).csv(path, file_by_file.schema)
 
 
 def _lossless_type(inferred: DataType, known: DataType | None) -> DataType:
