@@ -3,8 +3,8 @@
 A contract's level is the median of its last three billed months. How much of that level recurs
 depends on where the forecast month falls in the contract's year: mid-term nearly all of it, and in
 an anniversary month more, because the old term and its renewal both bill. Contracts whose
-amount changes every month follow no such cycle. One weight per phase is fitted on earlier cut-off
-dates whose outcome is already known.
+amount changes every month follow no such cycle. One weight per phase is fitted on the whole
+history, with every earlier month as a cut-off.
 """
 
 from __future__ import annotations
@@ -34,10 +34,7 @@ _PRIOR_WEIGHTS = {
 }
 _LEVEL_MONTHS = 3
 _ACTIVE_MONTHS = 12
-_TRAINING_CUTOFFS = 2
-_FITTING_PASSES = 4
-# Billing beyond this multiple of an account's level is a one-off, and counts as just this much.
-_LARGEST_MULTIPLE = 4.0
+_FITTING_PASSES = 5
 # Errors below this share of an account's level all weigh the same.
 _SMALL_ERROR = 0.02
 
@@ -48,9 +45,8 @@ def account_billing_forecast(invoices: DataFrame, first_month: date, horizon: in
     Only earlier periods shape the forecast. Later ones appear as ``actual_amount``, for comparison.
     """
     cutoff = month_number_of(first_month) - 1
-    cutoffs = [cutoff - back * horizon for back in range(_TRAINING_CUTOFFS + 1)]
-    examples = materialize(_examples(invoices, cutoffs, horizon), "forecast-examples")
-    weights = _fit(examples.where(F.col("cutoff") < cutoff))
+    examples = materialize(_examples(invoices, cutoff, horizon), "forecast-examples")
+    weights = _fit(examples.where(F.col("target") <= cutoff))
     forecast = sum(F.col(phase) * Decimal(f"{weight:.3f}") for phase, weight in weights.items())
     return examples.where(F.col("cutoff") == cutoff).select(
         "account_id",
@@ -60,10 +56,9 @@ def account_billing_forecast(invoices: DataFrame, first_month: date, horizon: in
     )
 
 
-def _examples(invoices: DataFrame, cutoffs: list[int], horizon: int) -> DataFrame:
+def _examples(invoices: DataFrame, last_cutoff: int, horizon: int) -> DataFrame:
     """Per account, cut-off and target month: the level in each phase, and what was then billed."""
     month, cutoff, target = F.col("month"), F.col("cutoff"), F.col("target")
-    in_view = month.between(min(cutoffs) - _ACTIVE_MONTHS + 1, max(cutoffs) + horizon)
     usable = invoices.dropna(subset=["account_id", "period_month", "amount"])
     series = (
         distinct_bills(usable, "account_id")
@@ -72,11 +67,12 @@ def _examples(invoices: DataFrame, cutoffs: list[int], horizon: int) -> DataFram
         .groupBy("account_id", "contract_id")
         .agg(
             F.min(month).alias("began"),
-            F.map_from_entries(F.collect_list(F.when(in_view, F.struct(month, "amount")))).alias(
-                "billed"
-            ),
+            F.map_from_entries(F.collect_list(F.struct(month, "amount"))).alias("billed"),
         )
-        .where(F.size("billed") > 0)
+    )
+    # A contract bears on the cut-offs at which one of its billed months is a target or is recent.
+    near_billing = F.transform(
+        F.map_keys("billed"), lambda at: F.sequence(at - horizon, at + _ACTIVE_MONTHS - 1)
     )
 
     def billed_in(number: Column) -> Column:
@@ -96,7 +92,8 @@ def _examples(invoices: DataFrame, cutoffs: list[int], horizon: int) -> DataFram
         }
     ).otherwise("mid_term")
     return (
-        series.withColumn("cutoff", F.explode(F.lit(cutoffs)))
+        series.withColumn("cutoff", F.explode(F.array_distinct(F.flatten(near_billing))))
+        .where(cutoff <= last_cutoff)
         .withColumn("recent", recent)
         .withColumns({"level": F.greatest(level, F.lit(0)), "active": active})
         .withColumn("target", F.explode(F.sequence(cutoff + 1, cutoff + horizon)))
@@ -118,13 +115,13 @@ def _fit(history: DataFrame) -> dict[str, float]:
     """Phase weights that minimise the absolute error, by iteratively reweighted least squares.
 
     Amounts are taken as shares of the account's level, so that no large account sets the weights.
+    The first pass measures its errors from the prior weights, so a huge one-off never dominates.
     """
     phases = list(_PRIOR_WEIGHTS)
     level = sum(F.col(phase) for phase in phases).cast("double")
-    multiple = F.greatest(F.col("actual_amount") / level, F.lit(0.0))
     observed = history.where(level > 0).select(
         F.array(*(F.col(phase) / level for phase in phases)).alias("shares"),
-        F.least(multiple, F.lit(_LARGEST_MULTIPLE)).alias("label"),
+        (F.col("actual_amount") / level).alias("label"),
     )
     priors = literal_rows(
         history.sparkSession,
@@ -134,12 +131,14 @@ def _fit(history: DataFrame) -> dict[str, float]:
         ),
         "shares array<double>, label double",
     )
-    rows = stack([observed, priors]).withColumn("features", array_to_vector(F.col("shares")))
+    # Most accounts repeat their level exactly, so counting equal examples leaves few rows.
+    rows = materialize(stack([observed, priors]).groupBy("shares", "label").count(), "examples")
+    rows = rows.withColumn("features", array_to_vector(F.col("shares")))
 
     learner = LinearRegression(fitIntercept=False, solver="normal", weightCol="weight")
-    row_weight = F.lit(1.0)
+    weights = list(_PRIOR_WEIGHTS.values())
     for _ in range(_FITTING_PASSES):
-        weights = learner.fit(rows.withColumn("weight", row_weight)).coefficients.toArray().tolist()
         error = F.col("label") - sum(F.col("shares")[i] * w for i, w in enumerate(weights))
-        row_weight = 1 / F.greatest(F.abs(error), F.lit(_SMALL_ERROR))
+        row_weight = F.col("count") / F.greatest(F.abs(error), F.lit(_SMALL_ERROR))
+        weights = learner.fit(rows.withColumn("weight", row_weight)).coefficients.toArray().tolist()
     return dict(zip(phases, weights))

@@ -3,6 +3,8 @@
 Each invoice is graded on several traits, with 0 as unremarkable. A grade is as surprising as it is
 rare to reach within the customer's segment, and the surprises add up to the score. This is outlier
 detection by empirical tail probabilities (Li, Zhao, Hu, Botta, Ionescu and Chen, "ECOD", 2022).
+Rarity cannot tell the largest of a few outliers from one a million times larger, so a trait that
+has a size also adds the logarithm of that size.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tieout.catalog import SEGMENTS
 from tieout.distributed.joins import salted_join
+from tieout.distributed.ordered import running_totals
 from tieout.distributed.scratch import materialize
 from tieout.functions.dates import calendar_diff
 from tieout.functions.money import prorate
@@ -21,55 +24,70 @@ _MIN_HISTORY = 4
 # Amounts are compared in steps of 1% on a log scale, and any contract may vary by five steps.
 _STEPS_PER_LOG_UNIT = 100
 _MIN_SPREAD = 5
+# A deviation of this many spreads or months adds as much as being twice as rare.
+_GRAVE_SIZE = 8
 
 
 def invoice_anomaly_scores(
     invoices: DataFrame, contracts: DataFrame, accounts: DataFrame
 ) -> DataFrame:
-    """Every distinct invoice with a score, a rank from the strangest down, and the main reason.
-
-    The model is fitted on the table of grade combinations. The grades' caps bound that table at
-    about 10,000 rows, so it can be ranked in one task and broadcast back.
-    """
-    traits = _traits()
+    """Every distinct invoice with a score, a rank from the strangest down, and the main reason."""
+    sizes, flags = _sized_traits(), _flagged_traits()
     norms = _contract_norms(invoices, contracts, accounts)
-    graded = materialize(
+    measured = materialize(
         salted_join(invoices, norms, "contract_id", "invoice_id", "left")
         .select(
             *invoices.columns,
             F.coalesce("segment", F.lit("other")).alias("peers"),
-            *(grade.cast("byte").alias(name) for name, grade in traits.items()),
+            *(F.when(size >= 1, size).otherwise(0).alias(name) for name, size in sizes.items()),
+            *(F.when(flag, 1).otherwise(0).alias(name) for name, flag in flags.items()),
         )
         .distinct(),
-        "graded-invoices",
+        "measured-invoices",
+    )
+    traits = [*sizes, *flags]
+    surprises = _surprises(measured, traits)
+
+    def contribution(trait: str) -> Column:
+        rarity = surprises[F.lit(trait)][F.col("peers")][_grade(trait)]
+        gravity = F.log1p(F.col(trait) / _GRAVE_SIZE) if trait in sizes else 0
+        return F.struct((rarity + gravity).alias("size"), F.lit(trait).alias("trait"))
+
+    score = F.aggregate("parts.size", F.lit(0.0), lambda total, size: total + size)
+    reason = F.when(F.col("anomaly_score") > 0, F.array_max("parts").trait)
+    scored = materialize(
+        measured.withColumn("parts", F.array(*map(contribution, traits)))
+        .withColumn("anomaly_score", F.round(score, 6))
+        .select(*invoices.columns, "anomaly_score", reason.alias("main_reason")),
+        "scored-invoices",
     )
 
-    peers = Window.partitionBy("peers")
+    per_score = scored.groupBy("anomaly_score").count()
+    reached = running_totals(per_score, [], [F.desc("anomaly_score")], {"reached": F.col("count")})
+    ranks = reached.selectExpr("anomaly_score", "reached - count + 1 AS anomaly_rank")
+    ranked = salted_join(scored, ranks, "anomaly_score", "invoice_id")
+    return ranked.select(*invoices.columns, "anomaly_score", "anomaly_rank", "main_reason")
 
-    def surprise(trait: str) -> Column:
-        at_least_as_odd = F.sum("count").over(peers.orderBy(F.desc(trait)))
-        return F.log(F.sum("count").over(peers) / at_least_as_odd)
 
-    surprises = F.array(
-        *(F.struct(surprise(trait).alias("size"), F.lit(trait).alias("trait")) for trait in traits)
-    )
-    score = F.aggregate("surprises.size", F.lit(0.0), lambda total, size: total + size)
-    stranger_or_equal = F.sum("count").over(Window.orderBy(F.desc("anomaly_score")))
-    equal = F.sum("count").over(Window.partitionBy("anomaly_score"))
-    model = (
-        graded.groupBy("peers", *traits)
+def _surprises(measured: DataFrame, traits: list[str]) -> Column:
+    """A map from trait, peers and grade to how surprising it is to reach that grade.
+
+    Grades count doublings, so the range of amounts and dates allows only a few dozen per trait.
+    """
+    grades = (F.struct(F.lit(name).alias("trait"), _grade(name).alias("grade")) for name in traits)
+    peers = Window.partitionBy("trait", "peers")
+    at_least_as_odd = F.sum("count").over(peers.orderBy(F.desc("grade")))
+    table = (
+        measured.select("peers", F.inline(F.array(*grades)))
+        .groupBy("trait", "peers", "grade")
         .count()
-        .withColumn("surprises", surprises)
-        .withColumn("anomaly_score", F.round(score, 6))
-        .select(
-            "peers",
-            *traits,
-            "anomaly_score",
-            (stranger_or_equal - equal + 1).alias("anomaly_rank"),
-            F.when(F.col("anomaly_score") > 0, F.array_max("surprises").trait).alias("main_reason"),
-        )
+        .withColumn("value", F.log(F.sum("count").over(peers) / at_least_as_odd))
     )
-    return graded.join(F.broadcast(model), ["peers", *traits]).drop("peers", *traits)
+    keys = ["trait", "peers", "grade"]
+    while keys:
+        entries = F.collect_list(F.struct(keys.pop(), "value"))
+        table = table.groupBy(*keys).agg(F.map_from_entries(entries).alias("value"))
+    return materialize(table, "surprises").scalar()
 
 
 def _contract_norms(invoices: DataFrame, contracts: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -105,25 +123,27 @@ def _contract_norms(invoices: DataFrame, contracts: DataFrame, accounts: DataFra
     )
 
 
-def _traits() -> dict[str, Column]:
-    amount = F.col("amount")
-    spreads_away = F.abs(_log_steps(amount) - F.col("centre")) / F.col("spread")
-    months_outside = F.greatest(
-        calendar_diff("month", "period_month", "start_date"),
-        calendar_diff("month", "end_date", "period_month"),
-    )
-    months_off_cycle = F.abs(calendar_diff("month", "period_month", "invoice_date"))
+def _sized_traits() -> dict[str, Column]:
+    """Deviations in spreads or months. Less than one, or unknown, is unremarkable."""
+    steps = F.log1p(F.abs("amount")) * _STEPS_PER_LOG_UNIT
+    return {
+        "unusual_amount": F.abs(steps - F.col("centre")) / F.col("spread"),
+        "issued_off_cycle": F.abs(calendar_diff("month", "period_month", "invoice_date")),
+        "outside_term": F.greatest(
+            calendar_diff("month", "period_month", "start_date"),
+            calendar_diff("month", "end_date", "period_month"),
+        ),
+    }
+
+
+def _flagged_traits() -> dict[str, Column]:
     unknown_contract = F.col("spread").isNull()
-    other_account = F.col("account_id") != F.col("contract_account")
     required = ("account_id", "invoice_date", "period_month", "amount")
     return {
-        "unusual_amount": _doublings(spreads_away, cap=7),
-        "not_a_charge": _flag(amount <= 0),
-        "issued_off_cycle": _doublings(months_off_cycle, cap=4),
-        "mid_month_period": _flag(F.dayofmonth("period_month") != 1),
-        "outside_term": _doublings(months_outside, cap=3),
-        "wrong_link": _flag(unknown_contract | other_account),
-        "missing_value": _flag(F.greatest(*(F.isnull(column) for column in required))),
+        "not_a_charge": F.col("amount") <= 0,
+        "mid_month_period": F.dayofmonth("period_month") != 1,
+        "wrong_link": unknown_contract | (F.col("account_id") != F.col("contract_account")),
+        "missing_value": F.greatest(*(F.isnull(column) for column in required)),
     }
 
 
@@ -131,10 +151,6 @@ def _log_steps(amount: Column) -> Column:
     return F.rint(F.log1p(F.abs(amount)) * _STEPS_PER_LOG_UNIT).cast("int")
 
 
-def _doublings(size: Column, cap: int) -> Column:
-    """0 below 1 or if unknown, then one more for each doubling, up to ``cap``."""
-    return F.when(size >= 1, F.least(F.floor(F.log2(size)) + 1, F.lit(cap))).otherwise(0)
-
-
-def _flag(condition: Column) -> Column:
-    return F.when(condition, 1).otherwise(0)
+def _grade(trait: str) -> Column:
+    """0 for an unremarkable trait, 1 at size 1, and one more for each doubling."""
+    return F.when(F.col(trait) >= 1, F.floor(F.log2(trait)) + 1).otherwise(0)
