@@ -88,6 +88,13 @@ def test_a_later_audit_date_flags_a_contract_that_sent_nothing_new(spark, book,
     assert listed(in_august.result(), "days_silent", "is_silent") == [(30, False)]
 
 
+def test_a_restart_withdraws_alerts_that_changed_lookups_no_longer_support(spark, book, tmp_path):
+    feed = Feed(spark, tmp_path, monitors.SilentChurnMonitor, book(contracts=[contract()]))
+    assert listed(feed.deliver(invoices=[invoice("I1", "2026-01-01")]), "euro_impact") == [12_000]
+    churned = book(contracts=[contract(status="Churned")])
+    assert Feed(spark, tmp_path, monitors.SilentChurnMonitor, churned).deliver().isEmpty()
+
+
 def test_approvals_count_whether_they_come_before_or_after_the_payout(spark, book, tmp_path):
     lookups = book(**TEN_PERCENT_REP, opportunities=[won_deal()])
     feed = Feed(spark, tmp_path, monitors.OverpaymentMonitor, lookups)

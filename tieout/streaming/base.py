@@ -7,8 +7,6 @@ count, so state is kept for good. It is one fixed-size row per key, held in Rock
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import cached_property
 from threading import Lock
 from typing import Any, ClassVar
@@ -20,6 +18,8 @@ from tieout.config import DEFAULT_CONFIG, AuditConfig
 from tieout.distributed.files import FileSystem, child
 from tieout.distributed.frames import literal_rows
 from tieout.distributed.scratch import temporary_table
+from tieout.distributed.settings import default_settings
+from tieout.sources.digests import input_digest
 from tieout.sources.schemas import SCHEMAS
 from tieout.sources.staging import Tables, conform
 from tieout.sources.store import TableStore, Upsert
@@ -35,7 +35,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _MAX_BYTES_PER_BATCH = 256 * 2**30
-# Jobs borrow the session's settings while they start, and so take turns.
+# A query copies the session's settings as it starts. Jobs borrow them for that, and so take turns.
 _STARTING = Lock()
 
 
@@ -44,6 +44,7 @@ class FeedJob(ABC):
 
     Progress and results are kept in ``folder``, and a job started on the same folder carries on
     where the last one stopped. ``tables`` holds the staged tables named in ``lookups``.
+    ``expire_after`` lets a monitor delete its own superseded tables; see ``TableStore``.
     """
 
     name: ClassVar[str]
@@ -57,12 +58,15 @@ class FeedJob(ABC):
         folder: str,
         tables: Tables | None = None,
         config: AuditConfig = DEFAULT_CONFIG,
+        *,
+        expire_after: int | None = None,
     ) -> None:
         self.spark = spark
         self.inbox = str(inbox)
         self.folder = str(folder)
         self.tables = {table: (tables or {})[table] for table in self.lookups}
         self.config = config
+        self.expire_after = expire_after
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start the job with a trigger such as ``processingTime="1 minute"``."""
@@ -72,7 +76,7 @@ class FeedJob(ABC):
         if context.master.startswith("local"):
             # Each partition is a database of its own, and one machine has no use for 200 of them.
             settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-        with _STARTING, _default_settings(self.spark, settings):
+        with _STARTING, default_settings(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
@@ -103,7 +107,7 @@ class Monitor(FeedJob):
     values under their key, so a batch that runs again after a crash does no harm.
 
     A monitor with ``lookups`` also depends on those tables and on the audit parameters. It keeps a
-    table of its state, so that all entities can be judged again when the audit date moves on.
+    table of its state, and judges all entities again when it starts with other files or parameters.
     """
 
     fields: ClassVar[str]
@@ -118,15 +122,16 @@ class Monitor(FeedJob):
         """The alert ``fields`` for the changed rows of ``track``, with a ``STANDS`` column."""
 
     def start(self, **trigger: Any) -> StreamingQuery:
-        if self._store.notes(self.name).get("parameters") != self.config.as_text():
+        recorded = self._store.notes(self.name)
+        if any(recorded.get(name) != value for name, value in self._basis.items()):
             self.refresh()
         return super().start(**trigger)
 
     def refresh(self) -> None:
-        """Judge all entities again. Call it while the job is stopped, after a lookup changed."""
+        """Judge all entities again. Call it only while the job is stopped."""
         if self._state_table in self._store:
             alerts = self.judge(self._store.read(self._state_table)).where(STANDS).drop(STANDS)
-            self._store.replace(self.name, alerts, parameters=self.config.as_text())
+            self._store.replace(self.name, alerts, **self._basis)
 
     def result(self) -> DataFrame:
         if self.name in self._store:
@@ -135,7 +140,12 @@ class Monitor(FeedJob):
 
     @cached_property
     def _store(self) -> TableStore:
-        return TableStore(self.spark, self.folder)
+        return TableStore(self.spark, self.folder, expire_after=self.expire_after)
+
+    @cached_property
+    def _basis(self) -> dict[str, Any]:
+        """What the alerts depend on besides the feeds."""
+        return {"parameters": self.config.as_text(), "lookups": input_digest(self.tables)}
 
     @property
     def _state_table(self) -> str:
@@ -151,17 +161,4 @@ class Monitor(FeedJob):
             changes = {self.name: Upsert(self.judge(changed), self.key, keep=STANDS)}
             if self.lookups:
                 changes[self._state_table] = Upsert(changed, self.key)
-            self._store.commit(changes, batch=batch_id, parameters=self.config.as_text())
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has not chosen itself. A query copies them on start."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+            self._store.commit(changes, batch=batch_id, **self._basis)

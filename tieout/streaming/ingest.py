@@ -12,6 +12,7 @@ from tieout.functions.money import total_or_zero
 from tieout.sources.schemas import SCHEMAS
 from tieout.sources.staging import Tables
 from tieout.streaming.base import FeedJob
+from tieout.streaming.deliveries import first_deliveries
 
 
 class InvoiceIngest(FeedJob):
@@ -25,10 +26,8 @@ class InvoiceIngest(FeedJob):
 
     def _writer(self, feeds: Tables) -> DataStreamWriter:
         # The file sink's own log hides the files of a batch that did not finish.
-        first_deliveries = feeds["invoices"].dropDuplicates(["invoice_id"])
-        return first_deliveries.writeStream.format("parquet").option(
-            "path", child(self.folder, self.name)
-        )
+        new = first_deliveries(feeds["invoices"], "invoice_id")
+        return new.writeStream.format("parquet").option("path", child(self.folder, self.name))
 
 
 def invoicing_by_month(invoices: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from tieout.operators import attribution, billing, commissions, stages
 from tieout.operators.bills import BILL_KEY, last_billed
 from tieout.sources.staging import Tables
 from tieout.streaming.base import STANDS, Monitor
+from tieout.streaming.deliveries import first_deliveries
 
 
 class DuplicateInvoiceMonitor(Monitor):
@@ -34,7 +35,7 @@ class DuplicateInvoiceMonitor(Monitor):
         # id's first delivery is sent through a second time instead, and counted separately.
         deliveries = feeds["invoices"].select(*BILL_KEY, "invoice_id")
         return (
-            stack([deliveries.dropDuplicates(["invoice_id"]), deliveries.drop("invoice_id")])
+            stack([first_deliveries(deliveries, "invoice_id"), deliveries.drop("invoice_id")])
             .groupBy(*hash_first(*BILL_KEY))
             .agg(
                 F.min("invoice_id").alias("original_invoice_id"),
