@@ -8,7 +8,7 @@ from tieout.plans.reports import finding_narratives
 from tieout.plans.sql import statement
 
 
-def test_an_account_reads_its_largest_leak_first(spark, book):
+def test_an_account_reads_recoverable_cash_before_larger_sums_at_risk(spark, book):
     # The company is made up for the test.
     folder = book(
         accounts=[{"account_id": "A1", "account_name": " Example\nWorks "}],
@@ -24,11 +24,11 @@ def test_an_account_reads_its_largest_leak_first(spark, book):
     assert known[1] == (
         "Example Works (A1) has 3 findings. EUR 1,000.00 may be recoverable."
         " EUR 20,000.00 of revenue is at risk."
-        " 2 won deals with no source lead (EUR 20,000.00),"
-        " most likely a deal entered directly instead of converted from a lead."
         " 1 contract billed below the contracted value (EUR 1,000.00),"
         " most likely skipped months or a discount that was never registered."
-        " First, link the lead that started the deal."
+        " 2 won deals with no source lead (EUR 20,000.00),"
+        " most likely a deal entered directly instead of converted from a lead."
+        " First, raise the missing invoices or register the credit."
     )
     assert unknown[1].startswith("Account A2 has 1 finding.") and "amount unknown" in unknown[1]
 

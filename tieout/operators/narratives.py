@@ -75,13 +75,13 @@ def finding_narratives(findings: DataFrame, accounts: DataFrame) -> DataFrame:
         F.when(F.col(column) != 0, F.concat(_euros(F.col(column)), F.lit(f" {_CLASS_WORDING[c]}.")))
         for c, column in EXPOSURE_COLUMNS.items()
     ]
-    largest = F.col("points")[0]
+    foremost = F.col("points")[0]
     narrative = F.concat_ws(
         " ",
         F.format_string("%s has %s.", subject, _counted(F.col("finding_count"), F.lit("finding"))),
         *stakes,
         "points.text",
-        F.format_string("First, %s.", largest.action),
+        F.format_string("First, %s.", foremost.action),
     )
     per_account = _talking_points(findings).join(accounts, "account_id", "left")
     return per_account.select(
@@ -89,14 +89,18 @@ def finding_narratives(findings: DataFrame, accounts: DataFrame) -> DataFrame:
         "account_name",
         "finding_count",
         *EXPOSURE_COLUMNS.values(),
-        largest.leak_type.alias("main_leak_type"),
-        largest.cause.alias("likely_cause"),
+        foremost.leak_type.alias("main_leak_type"),
+        foremost.cause.alias("likely_cause"),
         narrative.alias("narrative"),
     )
 
 
 def _talking_points(findings: DataFrame) -> DataFrame:
-    """Per account, its totals and one worded point per reason code, the largest first."""
+    """Per account, its totals and one worded point per reason code.
+
+    Euros of different impact classes are not comparable, so points are ordered by class, from cash
+    down to risk, and only then by size.
+    """
     wording = literal_rows(
         findings.sparkSession,
         (
@@ -113,7 +117,10 @@ def _talking_points(findings: DataFrame) -> DataFrame:
         F.coalesce(_euros(impact), F.lit("amount unknown")),
         "cause",
     )
-    point = F.struct(impact, "reason_code", "leak_type", "cause", "action", sentence.alias("text"))
+    urgency = -F.array_position(F.lit(list(_CLASS_WORDING)), F.col("impact_class"))
+    point = F.struct(
+        urgency, impact, "reason_code", "leak_type", "cause", "action", sentence.alias("text")
+    )
     return (
         findings.where(F.col("account_id").isNotNull())
         .groupBy("account_id", "impact_class", "leak_type", "reason_code")
