@@ -14,7 +14,7 @@ from tieout.distributed.files import FileSystem
 from tieout.distributed.frames import literal_rows
 from tieout.jobs.incremental import BILLING_TOTALS, STAYS, apply_invoice_batch, upsert_stays
 from tieout.jobs.register import REGISTER, merge_findings
-from tieout.plans.incremental import findings_register_merge
+from tieout.plans.incremental import billing_totals_incremental, findings_register_merge
 from tieout.plans.sql import statement
 from tieout.sources.folders import staged_table
 from tieout.sources.schemas import HISTORY
@@ -34,6 +34,13 @@ def test_billing_totals_ignore_batch_order_and_repeats(spark, messy_dir, tmp_pat
     assert TableStore(spark, tmp_path).notes(BILLING_TOTALS)["batches"] == ["3", "0", "2", "1"]
 
 
+def test_a_known_batch_with_other_invoices_is_refused(spark, messy_dir, small_dir, tmp_path):
+    totals = bag(billing_totals_incremental(spark, messy_dir, tmp_path))
+    with pytest.raises(ValueError, match="'past years' is already in .* with other invoices"):
+        billing_totals_incremental(spark, small_dir, tmp_path)
+    assert bag(billing_totals_incremental(spark, messy_dir, tmp_path)) == totals
+
+
 def test_a_batch_that_stops_before_its_commit_counts_once(spark, messy_dir, tmp_path, monkeypatch):
     first, second = dealt(spark, messy_dir, "invoices", 2)
     before = bag(apply_invoice_batch(TableStore(spark, tmp_path), "first", first))

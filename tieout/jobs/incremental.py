@@ -11,6 +11,7 @@ from tieout.distributed.scratch import temporary_table
 from tieout.functions.money import total_or_zero
 from tieout.operators.bills import BILL_KEY
 from tieout.operators.stages import final_stays
+from tieout.sources.digests import content_digest
 from tieout.sources.store import Append, TableStore, Upsert
 
 BILLING_TOTALS = "billing_totals"
@@ -23,9 +24,13 @@ def apply_invoice_batch(store: TableStore, batch_id: str, invoices: DataFrame) -
 
     An index of the bills seen so far exposes copies of invoices from earlier batches. Index, totals
     and the list of applied batches change in one commit, so a batch counts exactly once however
-    often it is offered or interrupted.
+    often it is offered or interrupted. A known id that comes with other invoices raises.
     """
-    applied = store.notes(BILLING_TOTALS).get("batches", [])
+    notes = store.notes(BILLING_TOTALS)
+    applied, digests = notes.get("batches", []), notes.get("digests", {})
+    digest = content_digest(invoices.select(*BILL_KEY))
+    if digests.get(batch_id, digest) != digest:
+        raise ValueError(f"Batch {batch_id!r} is already in {store.folder}, with other invoices")
     if batch_id in applied:
         return store.read(BILLING_TOTALS)
 
@@ -61,6 +66,7 @@ def apply_invoice_batch(store: TableStore, batch_id: str, invoices: DataFrame) -
                 BILLING_TOTALS: Upsert(totals, ["contract_id"]),
             },
             batches=[*applied, batch_id],
+            digests={**digests, batch_id: digest},
         )
     return store.read(BILLING_TOTALS)
 
