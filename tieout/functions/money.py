@@ -33,6 +33,18 @@ def prorate(annual_value: Column, months: Column | int = 1) -> Column:
     return money(annual_value * months / 12)
 
 
+def cents(amount: Column) -> Column:
+    """An amount of money as a whole number of cents."""
+    return (amount * 100).cast("long")
+
+
+def exact_share(amount: Column, part: Column, whole: Column) -> Column:
+    """``amount`` times ``part`` over ``whole``, rounded once; both are non-negative integers."""
+    size, part, whole = (n.cast("decimal(19,0)") for n in (F.abs(cents(amount)), part, whole))
+    share = F.call_function("div", size * part * 2 + whole, F.nullifzero(whole * 2))
+    return money(F.when(amount < 0, -share).otherwise(share).cast("decimal(19,0)") / 100)
+
+
 def exact_ratio(numerator: Column, denominator: Column, places: int = 4) -> Column:
     """A ratio of amounts or counts to ``places`` decimals; null on a zero denominator.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.catalog import SILENT_CHURN
 from tieout.config import DEFAULT_CONFIG, AuditConfig
-from tieout.operators import billing, billing_months, estimates
+from tieout.operators import billing, billing_months, estimates, recognition
 from tieout.operators.findings import Detectors
 from tieout.sources.folders import read_staged, staged, staged_table
 from tieout.sources.schemas import BILLING_TABLES
@@ -76,3 +76,11 @@ def sampled_billing_estimate(
 ) -> DataFrame:
     """The billing leaks sized from a tenth of the contracts, ahead of a full audit."""
     return estimates.sampled_billing_estimate(*staged(spark, data_dir, *BILLING_TABLES), config)
+
+
+def revenue_recognition(
+    spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Each contract's revenue per month, with its deferred or unbilled balance carried forward."""
+    tables = staged(spark, data_dir, "contracts", "invoices")
+    return recognition.revenue_recognition(*tables, config)

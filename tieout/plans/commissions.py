@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.config import DEFAULT_CONFIG, AuditConfig
-from tieout.operators import commissions
+from tieout.operators import clawbacks, commissions
 from tieout.sources.folders import staged
-from tieout.sources.schemas import COMMISSION_TABLES
+from tieout.sources.schemas import BILLING_TABLES, COMMISSION_TABLES
 
 
 def commission_variance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +49,11 @@ def deals_below_floor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Won deals sold below the floor price of the rep's plan, with the commission paid on them."""
     tables = staged(spark, data_dir, "opportunities", "reps", "commission_plans", "commissions")
     return commissions.deals_below_floor(*tables)
+
+
+def commission_clawbacks(
+    spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Commission paid on first-year value that was neither billed nor credited with approval."""
+    tables = staged(spark, data_dir, "commissions", "opportunities", *BILLING_TABLES)
+    return clawbacks.commission_clawbacks(*tables, config)
