@@ -65,53 +65,43 @@ def running_totals(
 
 
 def with_row_number(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Number each group's rows from 1, even if one group or one repeated row fills the table.
 
-    The number is a long, since such a group can outgrow an int.
+    The number is a long, since such a group can outgrow an int. ``sized_like`` may name a cheaper
+    table whose large groups are about as large.
     """
-    hot_groups = find_hot_groups(frame, keys)
+    hot_groups = find_hot_groups(frame if sized_like is None else sized_like, keys)
     number = F.row_number().over(_whole_group(keys, order))
     if hot_groups is None:
         return frame.withColumn(name, number.cast("long"))
 
-    # Equal rows cannot be cut apart by range, so they are counted first and dealt out afterwards.
     ordinary, hot = _split(frame, hot_groups, keys)
-    ties = [column for column in frame.columns if column not in (*keys, *order)]
-    copies = hot.groupBy(*frame.columns).agg(F.count("*").alias("_copies"))
-    spans = running_totals(copies, keys, [*order, *ties], {"_last": F.col("_copies")})
-
-    spark = frame.sparkSession
-    chunk_rows = hot_group_rows(spark)
-    last = F.col("_last")
-    chunk_starts = F.sequence(last - F.col("_copies") + 1, last, F.lit(chunk_rows))
-    chunk = F.sequence("_first", F.least(F.col("_first") + (chunk_rows - 1), last))
-    numbered = (
-        spans.withColumn("_first", F.explode(chunk_starts))
-        .repartition(shuffle_partitions(spark), *keys, "_first")
-        .withColumn(name, F.explode(chunk))
-        .select(*frame.columns, name)
-    )
-    return ordinary.withColumn(name, number).unionByName(numbered)
+    return ordinary.withColumn(name, number).unionByName(_number_hot_rows(hot, keys, order, name))
 
 
 def all_but_first(frame: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Each group without one of its rows that are lowest in the non-null column ``order``.
 
     A row that follows any sampled row of its group cannot be the first. That settles nearly all of
-    a hot group where it lies, and only the remainder is shuffled and numbered.
+    a hot group where it lies, and only the remainder is shuffled and numbered. ``frame`` is read at
+    most three times: for the sample, for the ordinary groups and for the hot ones.
     """
     hot_groups = find_hot_groups(frame, keys, F.min(order).alias("_lowest_sampled"))
+    number = F.row_number().over(_whole_group(keys, [order]))
     if hot_groups is None:
-        number = F.row_number().over(_whole_group(keys, [order]))
         return frame.withColumn("_number", number).where("_number > 1").drop("_number")
 
-    marked = null_safe_join(frame, hot_groups, keys, "left")
-    follows = F.coalesce(F.col(order) > F.col("_lowest_sampled"), F.lit(False))
-    undecided = marked.where(~follows).select(*frame.columns)
-    numbered = with_row_number(undecided, keys, [order], "_number")
-    return stack([marked.where(follows), numbered.where("_number > 1")]).select(*frame.columns)
+    ordinary = null_safe_join(frame, hot_groups, keys, "left_anti").withColumn("_number", number)
+    hot = materialize(null_safe_join(frame, hot_groups, keys), "hot-rows")
+    follows = F.col(order) > F.col("_lowest_sampled")
+    numbered = stack([ordinary, _number_hot_rows(hot.where(~follows), keys, [order], "_number")])
+    return stack([hot.where(follows), numbered.where("_number > 1")]).select(*frame.columns)
 
 
 def with_next(
@@ -161,13 +151,34 @@ def find_hot_groups(frame: DataFrame, keys: Sequence[str], *aggregates: Column)
         .where(F.col("_sampled") > limit * fraction)
         .drop("_sampled")
     )
+    groups = materialize(groups, "hot-groups")
     found = groups.count()
     if not found:
         return None
-    groups = materialize(groups, "hot-groups")
     return F.broadcast(groups) if found <= _MAX_BROADCAST_GROUPS else groups
 
 
+def _number_hot_rows(
+    hot: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """Equal rows cannot be cut apart by range, so they are counted first and then dealt out."""
+    ties = [column for column in hot.columns if column not in (*keys, *order)]
+    copies = hot.groupBy(*hot.columns).agg(F.count("*").alias("_copies"))
+    spans = running_totals(copies, keys, [*order, *ties], {"_last": F.col("_copies")})
+
+    spark = hot.sparkSession
+    chunk_rows = hot_group_rows(spark)
+    last = F.col("_last")
+    chunk_starts = F.sequence(last - F.col("_copies") + 1, last, F.lit(chunk_rows))
+    chunk = F.sequence("_first", F.least(F.col("_first") + (chunk_rows - 1), last))
+    return (
+        spans.withColumn("_first", F.explode(chunk_starts))
+        .repartition(shuffle_partitions(spark), *keys, "_first")
+        .withColumn(name, F.explode(chunk))
+        .select(*hot.columns, name)
+    )
+
+
 def _whole_group(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*hash_first(*keys)).orderBy(*order)
 

@@ -27,14 +27,15 @@ class ScreenedInvoices:
 def quarantine_invoices(
     invoices: DataFrame, contracts: DataFrame, store: TableStore
 ) -> ScreenedInvoices:
-    """Store sound and unfit rows as two tables in one commit, and check that none is lost."""
+    """Write sound and unfit rows in one pass, check that none is lost, and publish both tables."""
     screened = screen_invoices(invoices, contracts)
-    sound = F.col("reason").isNull()
-    stored = store.replace_all(
-        {ACCEPTED: screened.where(sound).drop("reason"), QUARANTINED: screened.where(~sound)}
-    )
-    counted = {**stored, "input": invoices}
+    table = F.when(F.col("reason").isNull(), ACCEPTED).otherwise(QUARANTINED)
+    columns = {ACCEPTED: invoices.columns, QUARANTINED: screened.columns}
+    drafts = store.draft_split(screened, table, columns)
+
+    counted = {name: draft.rows for name, draft in drafts.items()} | {"input": invoices}
     rows = concurrently(store.spark, lambda name: counted[name].count(), counted)
     if rows[ACCEPTED] + rows[QUARANTINED] != rows["input"]:
-        raise AuditFailed(f"The stored invoices do not add up to the input: {rows}")
-    return ScreenedInvoices(stored[ACCEPTED], stored[QUARANTINED])
+        raise AuditFailed(f"The written invoices do not add up to the input: {rows}")
+    store.commit(drafts)
+    return ScreenedInvoices(counted[ACCEPTED], counted[QUARANTINED])

@@ -19,9 +19,9 @@ from tieout.operators.bills import BILL_KEY
 _BAND_WIDTH = 50
 
 
-def rank_invoices(invoices: DataFrame) -> DataFrame:
+def rank_invoices(invoices: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Add ``rn``, which numbers the rows of each bill by invoice id. The original has 1."""
-    return with_row_number(invoices, BILL_KEY, ["invoice_id"], "rn")
+    return with_row_number(invoices, BILL_KEY, ["invoice_id"], "rn", sized_like)
 
 
 def dedup_invoices(invoices: DataFrame) -> DataFrame:
