@@ -128,6 +128,11 @@ def is_underbilled(
     return (shortfall > (config.tolerance if tolerance is None else tolerance)) & ~silent
 
 
+def has_finding(config: AuditConfig) -> Column:
+    """Whether either billing detector reports a position."""
+    return F.coalesce(is_underbilled(config) | is_silent(config), F.lit(False))
+
+
 def underbilled_contracts(position: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Contracts billed below their prorated value, priced at what no credit explains."""
     return position.where(is_underbilled(config)).select(
@@ -160,7 +165,6 @@ def silent_churn(position: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> D
 def billing_blind_spots(position: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Contracts whose billing is off or cannot be judged, yet which neither detector reports."""
     gap = F.col("gap")
-    reported = F.coalesce(is_underbilled(config) | is_silent(config), F.lit(False))
     blind_spot = first_match(
         {
             "unpriced": gap.isNull(),
@@ -170,7 +174,7 @@ def billing_blind_spots(position: DataFrame, config: AuditConfig = DEFAULT_CONFI
     ).otherwise("undecided")
     return (
         position.withColumn("gap", billing_gap())
-        .where(~reported & (gap.isNull() | (F.abs(gap) > config.tolerance)))
+        .where(~has_finding(config) & (gap.isNull() | (F.abs(gap) > config.tolerance)))
         .select(
             "contract_id",
             "account_id",

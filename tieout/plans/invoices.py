@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.config import DEFAULT_CONFIG, AuditConfig
 from tieout.distributed.scratch import output_folder
-from tieout.jobs import quarantine
+from tieout.jobs import quarantine, repair
 from tieout.operators import estimates, invoices
 from tieout.sources.folders import staged, staged_table
+from tieout.sources.schemas import BILLING_TABLES
 from tieout.sources.store import TableStore
 
 
 def rank_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the invoices that share contract, period and amount, to tell originals from copies."""
-    ranked = invoices.rank_invoices(staged_table(spark, data_dir, "invoices"))
-    return ranked.withColumn("rn", ranked.rn.cast("int"))
+    return invoices.rank_invoices(staged_table(spark, data_dir, "invoices"))
 
 
 def dedup_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -63,3 +63,14 @@ def approx_billed_accounts(
     sketches = estimates.billed_account_sketches(staged_table(spark, data_dir, "invoices"))
     store = TableStore(spark, output_folder(spark, out_dir, "sketches"))
     return estimates.approx_billed_accounts(store.replace("billed_account_sketches", sketches))
+
+
+def orphan_invoice_repair(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    config: AuditConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Relink invoices that name no contract, and show which billing findings that clears."""
+    store = TableStore(spark, output_folder(spark, out_dir, "repairs"))
+    return repair.repair_orphans(*staged(spark, data_dir, *BILLING_TABLES), store, config)
