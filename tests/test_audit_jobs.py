@@ -3,12 +3,22 @@
 import csv
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.support.books import TEN_PERCENT_REP, billed, contract, invoice, payout, stay, won_deal
+from tests.support.books import (
+    TEN_PERCENT_REP,
+    billed,
+    contract,
+    invoice,
+    payout,
+    stay,
+    won_deal,
+    write_rows,
+)
 from tests.support.compare import assert_matches_sql, bag, listed
 from tests.support.faults import failing
 from tieout import (
@@ -121,6 +131,32 @@ def test_changed_parameters_rebuild_everything_without_mixing_builds(spark, mess
     assert write_marts(stricter, store, resume=True) == list(MARTS[2:])
 
 
+def test_other_input_files_rebuild_everything(spark, book, tmp_path):
+    def duplicates(folder: str) -> list[int]:
+        measured = audits.audit_build_restart(spark, folder, tmp_path)
+        return listed(measured.where("mart = 'duplicate_invoices'"), "row_count")
+
+    assert duplicates(book(invoices=[invoice("I1")] * 2)) == [1]
+    other = book(invoices=[invoice("I1")] * 3)
+    assert duplicates(other) == [2]
+    write_rows(Path(other, "invoices.parquet"), "invoices", [invoice("I1")] * 4)
+    assert duplicates(other) == [3]
+
+
+def test_an_audit_replaces_the_last_one_whole_or_not_at_all(
+    spark, sound_tables, messy_tables, tmp_path
+):
+    store = TableStore(spark, tmp_path)
+    run_audit(sound_tables, tmp_path)
+    with pytest.raises(SparkRuntimeException):
+        run_audit({**messy_tables, LABELS: failing(messy_tables[LABELS])}, tmp_path)
+    assert store.read("findings").count() == 1 and "audit_calibration" in store
+    assert sum(listed(store.read("leak_summary"), "leak_count")) == 1
+
+    run_audit({table: messy_tables[table] for table in DETECTION_TABLES}, tmp_path)
+    assert store.read("findings").count() > 1 and "audit_calibration" not in store
+
+
 def test_labels_are_optional_and_never_change_a_finding(spark, messy_tables, tmp_path):
     blind = run_audit({table: messy_tables[table] for table in DETECTION_TABLES}, tmp_path)
     scored = run_audit(messy_tables, tmp_path)

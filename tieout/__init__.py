@@ -2,6 +2,7 @@
 
 from tieout.config import AuditConfig
 from tieout.jobs.audit import build_audit, run_audit
+from tieout.jobs.serving import open_build
 from tieout.jobs.verdict import AuditFailed, Verdict
 from tieout.operators.findings import Detectors, all_findings
 from tieout.session import build_session
@@ -23,6 +24,7 @@ __all__ = [
     "build_audit",
     "build_session",
     "conform",
+    "open_build",
     "read_tables",
     "run_audit",
     "stage_tables",

@@ -48,5 +48,12 @@ class AuditConfig:
             for name, value in asdict(self).items()
         }
 
+    @classmethod
+    def from_text(cls, recorded: dict[str, str]) -> AuditConfig:
+        """The parameters that ``as_text`` recorded."""
+        parsers = {date: date.fromisoformat, bool: "True".__eq__, int: int, Decimal: Decimal}
+        kinds = {name: type(default) for name, default in asdict(cls()).items()}
+        return cls(**{name: parsers[kinds[name]](text) for name, text in recorded.items()})
+
 
 DEFAULT_CONFIG = AuditConfig()

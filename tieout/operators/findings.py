@@ -41,11 +41,6 @@ class Detectors:
             commissions.rep_rates(tables["reps"], tables["commission_plans"]),
         )
 
-    @cached_property
-    def ranked_invoices(self) -> DataFrame:
-        """Every invoice, numbered among the copies of its bill."""
-        return invoices.rank_invoices(self.tables["invoices"])
-
     @cached_property
     def billing_position(self) -> DataFrame:
         """Every contract with its expected, billed and credited amounts."""

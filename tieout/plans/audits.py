@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.catalog import SUMMARY_MART
 from tieout.config import DEFAULT_CONFIG, AuditConfig
+from tieout.distributed.frames import literal_rows
 from tieout.distributed.scratch import output_folder, temporary_folder
-from tieout.jobs import audit, exports, marts
+from tieout.jobs import audit, evidence, exports, marts, serving
 from tieout.operators import calibration
 from tieout.operators.findings import Detectors, all_findings
 from tieout.sources.folders import read_staged, read_tables, write_tables
-from tieout.sources.schemas import DETECTION_TABLES, LABELS, REGISTERS
-from tieout.sources.staging import stage_tables
+from tieout.sources.schemas import DETECTION_TABLES, LABELS
 from tieout.sources.store import TableStore
 
 _LABELLED_TABLES = (*DETECTION_TABLES, LABELS)
@@ -91,10 +91,7 @@ def count_reconciliation(
     """Audit CSV exports in place, with inferred types, and compare counts with the labels."""
     csv_dir = temporary_folder(spark, "csv").path
     write_tables(spark, read_tables(spark, data_dir), csv_dir, "csv")
-    tables = stage_tables(read_tables(spark, csv_dir, _LABELLED_TABLES, "csv", infer_types=True))
-    registers = (tables[register] for register in REGISTERS)
-    tallies = Detectors(tables, config).tallies()
-    return calibration.count_reconciliation(tallies, tables[LABELS], *registers)
+    return audit.cross_check_counts(spark, csv_dir, config)
 
 
 def export_bi_reports(
@@ -107,3 +104,43 @@ def export_bi_reports(
     reports = exports.bi_reports(read_staged(spark, data_dir, _LABELLED_TABLES), config)
     written = exports.export_reports(spark, reports, output_folder(spark, out_dir, "exports"))
     return exports.report_cells(written)
+
+
+def serve_stored_build(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    config: AuditConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Publish a build, then let a new session measure its relations by name and export reports."""
+    folder = output_folder(spark, out_dir, "audit")
+    audit.build_from_tables(read_tables(spark, data_dir), folder, config)
+
+    reader = spark.newSession()
+    build = serving.open_build(reader, folder)
+    build.register_views()
+    with temporary_folder(spark, "exports") as export_dir:
+        exported = {name: rows.count() for name, rows in build.export(export_dir).items()}
+
+    layer_of = {name: layer for layer, relations in build.layers.items() for name in relations}
+    lines = (
+        dict(figures, relation_name=name, layer=layer_of[name], exported_rows=exported.get(name))
+        for name, figures in serving.measure_relations(reader, list(layer_of)).items()
+    )
+    fields = (
+        "relation_name string, layer string, row_count bigint, control_total decimal(38,2),"
+        " exported_rows bigint"
+    )
+    return literal_rows(spark, lines, fields)
+
+
+def finding_evidence(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    config: AuditConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Store the source rows behind every finding, and list them by case."""
+    raw = read_tables(spark, data_dir, DETECTION_TABLES)
+    store = TableStore(spark, output_folder(spark, out_dir, "evidence"))
+    return evidence.list_evidence(evidence.store_evidence(raw, store, config))
