@@ -18,12 +18,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.backtest.planting import DEFAULT_PLAN, PlantingPlan
-from tieout.backtest.trial import BOOK_TABLES, run_backtest
+from tieout.backtest.trial import BOOK_TABLES, run_backtest, write_planted_book
 from tieout.catalog import SUMMARY_MART
 from tieout.config import DEFAULT_CONFIG, AuditConfig
-from tieout.jobs.audit import build_audit, run_audit
+from tieout.distributed.scratch import materialize
+from tieout.jobs.audit import build_audit, cross_check_counts, run_audit
 from tieout.jobs.marts import measure_marts, read_marts, write_marts
-from tieout.jobs.verdict import Verdict
+from tieout.jobs.serving import open_build
+from tieout.jobs.verdict import Verdict, counts_verdict
 from tieout.operators.findings import Detectors
 from tieout.plans.registry import QUERIES
 from tieout.session import build_session
@@ -53,7 +55,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(level=logging.ERROR)
     try:
-        config = AuditConfig(**{name: getattr(args, name) for name in asdict(DEFAULT_CONFIG)})
+        given = {name: getattr(args, name) for name in asdict(DEFAULT_CONFIG) if name in args}
+        config = AuditConfig(**given)
     except ValueError as error:
         parser.error(str(error))
     try:
@@ -73,6 +76,26 @@ def _build(spark: SparkSession, args: argparse.Namespace, config: AuditConfig) -
     return [build.checks.verdict]
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace, config: AuditConfig) -> list[Verdict]:
+    """Run a SQL statement on the staged tables, reconciliations and marts of a finished build."""
+    open_build(spark, args.build_dir).register_views()
+    _show(spark.sql(args.statement))
+    return []
+
+
+def _export(spark: SparkSession, args: argparse.Namespace, config: AuditConfig) -> list[Verdict]:
+    """Write the BI reports of a finished build as CSV files, without detecting again."""
+    open_build(spark, args.build_dir).export(args.out_dir)
+    return []
+
+
+def _counts(spark: SparkSession, args: argparse.Namespace, config: AuditConfig) -> list[Verdict]:
+    """Audit CSV files in place, and require as many findings of each type as there are labels."""
+    counts = materialize(cross_check_counts(spark, args.data_dir, config, args.labels), "counts")
+    _show(counts)
+    return [counts_verdict(counts)]
+
+
 def _marts(spark: SparkSession, args: argparse.Namespace, config: AuditConfig) -> list[Verdict]:
     """Store the marts alone, optionally finishing a build that stopped."""
     tables = read_tables(spark, args.data_dir, fmt=args.format, labels_name=args.labels)
@@ -98,6 +121,13 @@ def _backtest(spark: SparkSession, args: argparse.Namespace, config: AuditConfig
     return [backtest.accuracy, backtest.control]
 
 
+def _plant(spark: SparkSession, args: argparse.Namespace, config: AuditConfig) -> list[Verdict]:
+    """Export a copy of the tables with planted leaks as CSV, and its ledger as their labels."""
+    tables = read_tables(spark, args.data_dir, [*BOOK_TABLES, "accounts"], args.format)
+    write_planted_book(stage_tables(tables), args.out_dir, PlantingPlan(seed=args.seed), config)
+    return []
+
+
 def _map(spark: SparkSession, args: argparse.Namespace, config: AuditConfig) -> list[Verdict]:
     """Turn a client's exports into canonical Parquet tables, as the mapping files say."""
     mappings = [ExportMapping.from_toml(path.read_text("utf-8")) for path in args.mappings]
@@ -111,7 +141,7 @@ def _monitor(spark: SparkSession, args: argparse.Namespace, config: AuditConfig)
     """Keep a table of alerts current from the files that arrive in an inbox."""
     kind = _FEED_JOBS[args.name]
     lookups = read_staged(spark, args.data_dir, kind.lookups)
-    job = kind(spark, args.inbox, args.out_dir, lookups, config)
+    job = kind(spark, args.inbox, args.out_dir, lookups, config, expire_after=args.expire_after)
     if args.every:
         job.start(processingTime=args.every).awaitTermination()
     else:
@@ -153,19 +183,31 @@ def _parser() -> argparse.ArgumentParser:
         _add_audit_parameters(sub)
         return sub
 
+    def on_build(name: str, run):
+        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        sub.set_defaults(run=run)
+        sub.add_argument("--build-dir", required=True, help="the --out-dir of a finished build")
+        return sub
+
     build = command("build", _build, formats=False)
     marts = command("marts", _marts)
     marts.add_argument("--resume", action="store_true", help="keep the marts that are finished")
-    for scored in (build, marts, command("audit", _audit)):
+    counts = command("crosscheck", _counts, stores=False, formats=False)
+    for scored in (build, marts, counts, command("audit", _audit)):
         scored.add_argument("--labels", default=LABELS, help="name of the optional labels table")
-    backtest = command("backtest", _backtest, stores=False)
-    backtest.add_argument("--seed", type=int, default=DEFAULT_PLAN.seed)
+    for seeded in (command("backtest", _backtest, stores=False), command("plant", _plant)):
+        seeded.add_argument("--seed", type=int, default=DEFAULT_PLAN.seed)
+    on_build("sql", _sql).add_argument("statement")
+    on_build("export", _export).add_argument("--out-dir", required=True, help="where the files go")
     command("map", _map).add_argument("mappings", nargs="+", type=Path, help="TOML files")
 
     monitor = command("monitor", _monitor, formats=False)
     monitor.add_argument("name", choices=_FEED_JOBS)
     monitor.add_argument("--inbox", required=True, help="folder with a subfolder per feed")
     monitor.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    monitor.add_argument(
+        "--expire-after", type=int, help="delete this run's superseded tables after so many batches"
+    )
 
     query = command("query", _query, stores=False, formats=False)
     query.add_argument("name", choices=QUERIES, metavar="name")
