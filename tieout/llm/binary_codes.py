@@ -6,7 +6,7 @@ import numpy as np
 
 from tieout.llm.support.arrays import ranges
 
-_ROTATION_ROUNDS = 30
+_ROTATION_STEPS = 30
 _MIN_SUBSTRING_BITS, _MAX_SUBSTRING_BITS = 4, 16
 
 
@@ -17,7 +17,7 @@ def learn_rotation(sample: np.ndarray, bits: int) -> np.ndarray:
     comes closest to them, and repeat.
     """
     aim = np.random.default_rng(0).normal(size=(sample.shape[1], bits))
-    for _ in range(_ROTATION_ROUNDS):
+    for _ in range(_ROTATION_STEPS):
         left, _, right = np.linalg.svd(aim, full_matrices=False)
         rotation = left @ right
         aim = sample.T @ np.sign(sample @ rotation)

@@ -24,7 +24,7 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def supply_library(spark: SparkSession) -> None:
-    """Let the executors import this library even where it is installed only on the driver."""
+    """Let the executors import this library even where it is not installed on their machines."""
     package = Path(tieout.__file__).parent
     # A package that is not a folder came through --py-files, and so is everywhere already.
     if spark.sparkContext in _supplied or not package.is_dir():

@@ -141,7 +141,7 @@ def train_chain(
     """Train a chain over ``categories``, in that order.
 
     Spark counts all terms of the sample and chooses each model's. Only the counts of those, at most
-    ``max_labelled_rows`` by ``terms_per_model`` bytes per model, reach the driver for the fit.
+    ``max_labelled_rows`` by ``terms_per_model`` bytes per model, are collected for the fit.
 
     Args:
         docs: The documents.
