@@ -12,6 +12,7 @@ from tests.llm.corpora import ODD_TEXTS, bag, documents, prose, with_clashing_co
 from tieout.llm.jaccard_join import drop_near_duplicates, similarity_components
 from tieout.llm.partenum import PartEnum, candidate_groups
 from tieout.llm.queries import near_copy_components
+from tieout.llm.shingles import shingle_sets
 from tieout.llm.support.columns import text_bytes
 
 
@@ -46,6 +47,17 @@ def test_query_matches_brute_force(spark, small_dir, small_corpus):
     assert bag(near_copy_components(spark, small_dir)) == bag(expected)
 
 
+def test_hashes_tell_apart_exactly_the_shingles_that_differ():
+    draw = random.Random(1)
+    vocabulary = [stem * size + end for stem in "a\0" for size in range(42) for end in "\0aAb"]
+    texts = [text or "" for text in ODD_TEXTS]
+    texts += (" \n".join(draw.choices(vocabulary, k=draw.randrange(5))) for _ in range(3000))
+    hashes, sizes = shingle_sets([text.encode() for text in texts], 2)
+    expected = [shingles(text, 2) for text in texts]
+    assert sizes.tolist() == list(map(len, expected))
+    assert len(set(hashes.tolist())) == len(set().union(*expected))
+
+
 def test_crowded_groups_over_many_tiles(cramped_spark):
     draw, base, passage, chain = random.Random(0), words(70, 1), prose(60, 2), words(400, 3)
     texts = [

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tieout.distributed.graphs import connected_components
 from tieout.distributed.joins import lookup_join
 from tieout.llm.partenum import PartEnum, candidate_groups
-from tieout.llm.shingles import linked_roots, shingle_set
+from tieout.llm.shingles import linked_roots, shingle_sets
 from tieout.llm.support.columns import doc_id, text_bytes
 from tieout.llm.support.steps import stored, stored_briefly
 from tieout.llm.support.tasks import map_batches, map_chunks, rows_of
@@ -147,12 +147,13 @@ def _cell(tile: Column, lane: Column) -> Column:
 
 
 def _shingle(width: int, chunk: pa.RecordBatch) -> dict:
-    sets = [shingle_set(text, width) for text in chunk["text"].to_pylist()]
+    shingles, sizes = shingle_sets(chunk["text"].to_pylist(), width)
+    sets = np.split(shingles, np.cumsum(sizes))
     is_member = chunk["groups"].is_valid().to_pylist()
     kept = (hashes.tobytes() if wanted else None for hashes, wanted in zip(sets, is_member))
     return {
         "doc_id": chunk["doc_id"],
-        "n_shingles": list(map(len, sets)),
+        "n_shingles": sizes,
         "shingles": pa.array(kept, pa.binary()),
         "groups": chunk["groups"],
     }

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tieout.distributed.joins import SAMPLED_ROWS_PER_HOT_KEY
 from tieout.distributed.settings import hot_group_rows
-from tieout.llm.shingles import shingle_set
+from tieout.llm.shingles import shingle_sets
 from tieout.llm.support import arrays
 from tieout.llm.support.packets import PACKET_FIELDS, gather, parts_for, scatter
 from tieout.llm.support.tasks import chunks, map_batches, map_chunks
@@ -77,9 +77,8 @@ class PartEnum:
 
     def sign(self, chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """All signatures of a chunk of documents, and a record of the holder of each."""
-        sets = [shingle_set(text, self.width) for text in chunk["text"].to_pylist()]
-        sizes = np.array(list(map(len, sets)))
-        shingles = arrays.scrambled(np.concatenate(sets))
+        shingles, sizes = shingle_sets(chunk["text"].to_pylist(), self.width)
+        shingles = arrays.scrambled(shingles)
         signatures, holders = [], []
         for below in range(self.bands_per_set):
             tops = _band_tops(sizes, below)
@@ -178,18 +177,27 @@ def _deal_signatures(
 
 def _count_holders(hot: Broadcast, parts: int, part: int, signed: np.ndarray) -> pa.RecordBatch:
     """Tell each document which of its signatures are not unique, how common and in which group."""
-    order = np.argsort(signed["digest"].astype(np.int64))
-    opens = arrays.opens_run(signed["digest"][order])
-    counted = arrays.records(_COUNTED, **{name: signed[name] for name, _ in _HOLDER})
-    counted["holders"][order] = arrays.over_runs(np.add, np.ones_like(order), opens)
-    counted["group"][order] = arrays.over_runs(np.minimum, signed["doc_id"][order], opens)
+    # Sorting numbers that end in the row's index is several times quicker than an indirect sort.
+    keys = signed["digest"].astype(np.uint64) << 32 | np.arange(len(signed), dtype=np.uint64)
+    keys.sort()
+    opens = arrays.opens_run(keys >> 32)
+    recurs = ~(opens & np.roll(opens, -1)) | (keys >= _HOT_FLAG << 32)
+    rows, opens = keys[recurs].astype(np.uint32).astype(np.int64), opens[recurs]
+    signed = signed.take(rows)
+    counted = arrays.records(
+        _COUNTED,
+        **{name: signed[name] for name, _ in _HOLDER},
+        holders=arrays.over_runs(np.add, np.ones_like(rows), opens),
+        group=arrays.over_runs(np.minimum, signed["doc_id"].copy(), opens),
+    )
 
     is_hot = signed["digest"] >= _HOT_FLAG
     entries = signed["digest"][is_hot] - _HOT_FLAG
     counted["holders"][is_hot] = hot.value["holders"][entries] | _HOT_FLAG
     counted["group"][is_hot] = hot.value["group"][entries]
 
-    counted = counted.compress(counted["holders"] > 1)
+    # In their order of arrival, a document's records lie together and compress well.
+    counted = counted.take(np.argsort(rows))
     return scatter(counted, arrays.scrambled(counted["doc_id"]) % parts)
 
 

@@ -8,24 +8,39 @@ from fractions import Fraction
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-from tieout.llm.support.arrays import opens_run
+from tieout.llm.support.arrays import opens_run, ranges, scrambled
 from tieout.llm.support.rolling import BASE
 
 _MATRIX_CELLS = 1 << 22
+_IS_SPACE = bytes(bytes([byte]).isspace() for byte in range(256))
+# Words up to this many bytes are hashed together, eight bytes at a step; longer ones one by one.
+_SHORT_WORD_BYTES = 32
 
 
-def shingle_set(text: bytes, width: int) -> np.ndarray:
-    """The sorted 64-bit hashes of the distinct runs of ``width`` words, with A to Z lowered.
+def shingle_sets(texts: Sequence[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes of each text's distinct runs of ``width`` words, with A to Z lowered.
 
     A text with fewer words is one shingle, and one without words has none.
+
+    Returns:
+        The hashes of one text after another, and how many each text has.
     """
-    words = np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64)
-    count = max(len(words) - width + 1, 1)
-    hashes = words[:count]
-    for offset in range(1, min(width, len(words))):
-        hashes = hashes * np.uint64(BASE) + words[offset : offset + count]
-    hashes.sort()
-    return hashes[opens_run(hashes)]
+    words, n_words = _word_hashes(texts)
+    # Zeros after each text complete the shingle of a short one.
+    origins = np.cumsum(n_words + width) - (n_words + width)
+    padded = np.zeros(len(words) + len(texts) * width, np.uint64)
+    padded[ranges(origins, n_words)] = words
+    runs = padded.copy()
+    for offset in range(1, width):
+        runs *= np.uint64(BASE)
+        runs[:-offset] += padded[offset:]
+
+    counts = np.maximum(n_words - width + 1, n_words > 0)
+    hashes, holders = runs[ranges(origins, counts)], np.repeat(np.arange(len(texts)), counts)
+    for of_text in np.split(hashes, np.cumsum(counts)):
+        of_text.sort()
+    is_new = opens_run(hashes, holders)
+    return hashes[is_new], counts - np.bincount(holders[~is_new], minlength=len(texts))
 
 
 def linked_roots(sets: Sequence[np.ndarray], threshold: Fraction) -> np.ndarray:
@@ -44,6 +59,26 @@ def linked_roots(sets: Sequence[np.ndarray], threshold: Fraction) -> np.ndarray:
     return roots
 
 
+def _word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    data = b" ".join([b"", *texts, b" " * 8]).lower()
+    is_space = np.frombuffer(data.translate(_IS_SPACE), bool)
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1]) + 1
+    starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
+    eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+
+    hashes, unfinished = lengths.astype(np.uint64) * np.uint64(BASE), slice(None)
+    for done in range(0, _SHORT_WORD_BYTES, 8):
+        surplus_bits = 8 * np.maximum(done + 8 - lengths[unfinished], 0).view(np.uint64)
+        following = eight_bytes_at[starts[unfinished] + done] << surplus_bits
+        hashes[unfinished] = scrambled(hashes[unfinished] ^ following)
+        unfinished = np.flatnonzero(lengths > done + 8)
+    for word in unfinished:
+        hashes[word] = xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
+
+    text_ends = np.cumsum([len(text) + 1 for text in texts])
+    return hashes, np.diff(np.searchsorted(starts, text_ends), prepend=0)
+
+
 def _intersection_sizes(sets: Sequence[np.ndarray], sizes: np.ndarray) -> np.ndarray:
     """Multiply the matrix of who holds which shared shingle by itself, some columns at a time."""
     shingles = np.concatenate(sets)

@@ -12,9 +12,12 @@ _KEY_LIMIT = 2**63
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A well-mixed 64-bit hash of each integer. The constants are those of SplitMix64."""
     mixed = values.astype(np.uint64)
-    mixed = (mixed ^ mixed >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ mixed >> 27) * np.uint64(0x94D049BB133111EB)
-    return mixed ^ mixed >> 31
+    mixed ^= mixed >> 30
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> 27
+    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def sort_key(*columns: np.ndarray) -> np.ndarray:
