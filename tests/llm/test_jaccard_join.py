@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, bag, documents, prose, with_clashing_columns, words
+from tieout.llm import group_links
 from tieout.llm.jaccard_join import drop_near_duplicates, similarity_components
 from tieout.llm.partenum import PartEnum, candidate_groups
 from tieout.llm.queries import near_copy_components
@@ -97,6 +98,21 @@ def test_boilerplate_alone_makes_no_candidates(spark):
     assert candidate_groups(texts, PartEnum(5, Fraction(3, 4))).isEmpty()
 
 
+def test_templates_and_masses_of_copies_are_not_compared_tile_by_tile(spark, monkeypatch):
+    template, compared = prose(80, -1), []
+    texts = [f"{template} {prose(20, n + 2)}" for n in range(150)]
+    rows = list(enumerate([*texts, *texts[:2] * 75]))
+    cross = group_links._strays_against_all
+
+    def counting(sets, tile_seats):
+        compared.append(sets.count())
+        return cross(sets, tile_seats)
+
+    monkeypatch.setattr(group_links, "_strays_against_all", counting)
+    found = similarity_components(documents(spark, rows), tile_seats=12)
+    assert bag(found) == bag(brute_force(rows)) and compared == [0]
+
+
 def test_filter_keeps_one_document_of_each_group(spark):
     rows = [(3, prose(50, 1)), (2, prose(52, 1)), (1, prose(50, 2)), (4, None), (5, None)]
     docs = with_clashing_columns(documents(spark, [*rows, (None, prose(50, 1))]))

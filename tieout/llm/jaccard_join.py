@@ -1,12 +1,8 @@
 """An exact Jaccard self-join of word shingles, reported as connected components.
 
-PartEnum signatures put every similar pair into a common group (see ``partenum``). Pairs are never
-listed. A task gets a bounded tile of a group, measures the true overlaps in it, and returns only
-one link per document, which is enough to connect the same documents.
-
-A group too large for one tile is cut into many, and its most typical member joins each. For a mass
-of near copies that settles everything in linear time, as all tiles link up through that hub. Only
-members that fail to reach it are then compared with the group's other tiles.
+PartEnum signatures put every similar pair into a common group (see ``partenum``). The true overlaps
+within each group are then measured (see ``group_links``), so no link is lost and none is invented,
+short of a collision among the 64-bit hashes of shingles.
 
 A document without words, or without an id, is linked with nothing. Rows that share an id count as
 one document that has the links of all of them.
@@ -14,33 +10,27 @@ one document that has the links of all of them.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
 from fractions import Fraction
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.distributed.graphs import connected_components
 from tieout.distributed.joins import lookup_join
+from tieout.llm.group_links import group_links, tiles_for
 from tieout.llm.partenum import PartEnum, candidate_groups
-from tieout.llm.shingles import linked_roots, shingle_sets
+from tieout.llm.shingles import shingle_sets
 from tieout.llm.support.columns import doc_id, text_bytes
 from tieout.llm.support.steps import stored, stored_briefly
-from tieout.llm.support.tasks import map_batches, map_chunks, rows_of
-
-_TILE_KEY = ("group", "tile", "lane")
-# In a tile's budget, this many shingles weigh as much as one more document.
-_SHINGLES_PER_SEAT = 500
+from tieout.llm.support.tasks import map_chunks
 
 
 def similarity_components(
-    docs: DataFrame, *, width: int = 5, threshold: float = 0.75, tile_seats: int = 1000
+    docs: DataFrame, *, width: int = 5, threshold: float = 0.75, tile_seats: int = 400
 ) -> DataFrame:
     """Connect the documents whose sets of shingles have at least ``threshold`` similarity.
 
@@ -64,7 +54,8 @@ def similarity_components(
         members = scope.enter_context(stored_briefly(candidates, "groups"))
         sets = _seated_sets(rows, members, width, tile_seats)
         sets = scope.enter_context(stored_briefly(sets, "sets"))
-        links = _links(sets, scheme.threshold, tile_seats, scope)
+        seated = sets.select("doc_id", "shingles", F.inline("groups"))
+        links = group_links(seated, scheme.threshold, tile_seats, scope)
 
         labels = scope.enter_context(stored_briefly(connected_components(links), "components"))
         lowest = labels.groupBy("component").agg(F.min("node").alias("lowest"))
@@ -89,7 +80,7 @@ def _seated_sets(rows: DataFrame, members: DataFrame, width: int, tile_seats: in
         members.groupBy("group")
         .agg(
             F.count("*").alias("members"),
-            _portions("size", tile_seats).alias("tiles"),
+            tiles_for("size", tile_seats).alias("tiles"),
             F.max(F.struct("typicality", "doc_id"))["doc_id"].alias("hub"),
         )
         .where("members > 1")
@@ -101,51 +92,6 @@ def _seated_sets(rows: DataFrame, members: DataFrame, width: int, tile_seats: in
     return map_chunks(seated, partial(_shingle, width), f"doc_id long, n_shingles long, {fields}")
 
 
-def _links(sets: DataFrame, threshold: Fraction, tile_seats: int, scope: ExitStack) -> DataFrame:
-    """``node, other`` edges that connect exactly the documents that similar pairs connect."""
-    seated = sets.select("doc_id", "n_shingles", "shingles", F.inline("groups"))
-    tiles = F.when(F.col("is_hub"), _every("tiles")).otherwise(F.array(_one_of("tiles")))
-    around_hubs = seated.withColumn("tile", F.explode(tiles)).withColumn("lane", F.lit(0))
-    roots = scope.enter_context(stored_briefly(_link_tiles(around_hubs, threshold), "tile-links"))
-
-    strays = roots.where("is_stray").select("group", "doc_id", "n_shingles")
-    if not strays.isEmpty():
-        lanes = strays.groupBy("group").agg(_portions("n_shingles", tile_seats).alias("lanes"))
-        crowded = lookup_join(seated.where("tiles > 1"), lanes, "group", "inner")
-        flags = strays.select("group", "doc_id", F.lit(True).alias("is_stray")).distinct()
-        marked = crowded.join(flags, ["group", "doc_id"], "left")
-        in_own_tile = F.transform(_every("lanes"), lambda lane: _cell(_one_of("tiles"), lane))
-        in_own_lane = F.transform(_every("tiles"), lambda tile: _cell(tile, _one_of("lanes")))
-        cells = F.when(F.col("is_stray"), F.array_union(in_own_tile, in_own_lane))
-        crossed = marked.select("*", F.inline(cells.otherwise(in_own_tile)))
-        roots = roots.unionByName(_link_tiles(crossed, threshold))
-    return roots.where("doc_id != root").selectExpr("doc_id AS node", "root AS other").distinct()
-
-
-def _link_tiles(tiled: DataFrame, threshold: Fraction) -> DataFrame:
-    rows = tiled.select(*_TILE_KEY, "doc_id", "shingles", "tiles", "is_hub")
-    in_order = rows.repartition(*_TILE_KEY).sortWithinPartitions(*_TILE_KEY, "doc_id")
-    schema = "group long, doc_id long, n_shingles long, root long, is_stray boolean"
-    return map_batches(in_order, partial(_link_each_tile, threshold), schema)
-
-
-def _portions(size: str, tile_seats: int) -> Column:
-    seats = F.count("*") + F.sum(size) / _SHINGLES_PER_SEAT
-    return F.least(F.ceil(seats / tile_seats), F.count("*")).cast("int")
-
-
-def _every(portions: str) -> Column:
-    return F.sequence(F.lit(0), F.col(portions) - 1)
-
-
-def _one_of(portions: str) -> Column:
-    return F.pmod(F.hash("doc_id"), F.col(portions))
-
-
-def _cell(tile: Column, lane: Column) -> Column:
-    return F.struct(tile.alias("tile"), lane.alias("lane"))
-
-
 def _shingle(width: int, chunk: pa.RecordBatch) -> dict:
     shingles, sizes = shingle_sets(chunk["text"].to_pylist(), width)
     sets = np.split(shingles, np.cumsum(sizes))
@@ -157,21 +103,3 @@ def _shingle(width: int, chunk: pa.RecordBatch) -> dict:
         "shingles": pa.array(kept, pa.binary()),
         "groups": chunk["groups"],
     }
-
-
-def _link_each_tile(
-    threshold: Fraction, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for (group, *_), tile in groupby(rows_of(batches), itemgetter(*_TILE_KEY)):
-        rows = list(tile)
-        ids, is_hub = (np.array([row[name] for row in rows]) for name in ("doc_id", "is_hub"))
-        sets = [np.frombuffer(row["shingles"], np.uint64) for row in rows]
-        roots = linked_roots(sets, threshold)
-        links = {
-            "group": np.full(len(rows), group),
-            "doc_id": ids,
-            "n_shingles": list(map(len, sets)),
-            "root": ids[roots],
-            "is_stray": ~np.isin(roots, roots[is_hub]) & (rows[0]["tiles"] > 1),
-        }
-        yield pa.record_batch(links)
