@@ -81,7 +81,9 @@ def test_held_out_accuracy_on_the_corpus(spark, large_dir):
     docs, labels = read_table(spark, large_dir), read_table(spark, large_dir, "labels")
     trained = train_chain(docs, labels.where("doc_id % 4 != 0"), ["quality", "toxic"])
     held_out = trained.score(docs).join(labels.where("doc_id % 4 = 0"), "doc_id")
-    outcomes = bag(held_out.selectExpr("toxic", "toxic_probability > 0.5"))
+    rows = held_out.collect()
+    assert sum((row.quality_probability > 0.5) == row.quality for row in rows) >= 0.97 * len(rows)
+    outcomes = bag((row.toxic, row.toxic_probability > 0.5) for row in rows)
     assert outcomes[1, True] >= 0.85 * (outcomes[1, True] + outcomes[1, False])
     assert outcomes[0, True] <= 0.01 * outcomes[0, False]
 

@@ -15,12 +15,13 @@ def probabilities(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -(features * weights).sum(axis=1)))
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray, is_evidence: np.ndarray) -> np.ndarray:
-    """Elastic-net weights by projected Newton steps.
+def fit_logistic(features: np.ndarray, labels: np.ndarray, terms: int) -> tuple[np.ndarray, float]:
+    """Elastic-net weights by projected Newton steps, and the loss that they leave.
 
-    The features marked ``is_evidence`` can only raise the probability. No amount of harmless text
-    can then outweigh them.
+    The first ``terms`` features can only raise the probability, so harmless words cannot be added
+    to a text to cancel a harmful one.
     """
+    is_evidence = np.arange(features.shape[1]) < terms
 
     def loss(weights: np.ndarray) -> float:
         sums = features @ weights
@@ -43,4 +44,4 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, is_evidence: np.ndarr
         if better is None:
             break
         weights = better
-    return weights
+    return weights, loss(weights)

@@ -1,4 +1,4 @@
-"""The terms of a text, as features for a linear model.
+"""The terms and the style of a text, as features for a linear model.
 
 A text is lowered and split at white space and ASCII punctuation. Each word gives itself, marked by
 a trailing space, and its first few letters, so that a model can learn stems in any language.
@@ -13,10 +13,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tieout.llm.support.arrays import opens_run
+
 _STEM_LETTERS = range(3, 9)
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # Punctuation beyond ASCII that clings to the ends of words.
 _OUTER_MARKS = "«»‹›“”„‘’‚¿¡…–—"
+_STYLE_CLASSES = (string.ascii_uppercase, string.digits, string.punctuation, " ", "\n", ".")
 
 
 class Words:
@@ -27,7 +30,8 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array) -> None:
-        spaced = (text.translate(_PUNCTUATION_TO_SPACE) for text in texts.to_pylist())
+        self._texts = texts.to_pylist()
+        spaced = (text.translate(_PUNCTUATION_TO_SPACE) for text in self._texts)
         lowered = [text.decode(errors="replace").lower().strip() or None for text in spaced]
         split = pc.utf8_split_whitespace(pa.array(lowered, pa.string()))
         coded = split.flatten().dictionary_encode()
@@ -52,6 +56,18 @@ class Words:
             np.add.at(counts.ravel(), self._rows[hits] * len(terms) + columns[hits], np.int32(1))
         return counts
 
+    def style(self) -> np.ndarray:
+        """Per text, measures from 0 to 1 of its use of some characters, and of its variety."""
+        others = [
+            [len(text.translate(None, characters.encode())) for characters in _STYLE_CLASSES]
+            for text in self._texts
+        ]
+        sizes = np.array([[len(text)] for text in self._texts])
+        uses = np.sort(self._rows << 32 | self._codes)
+        distinct = np.bincount(uses[opens_run(uses)] >> 32, minlength=len(sizes))
+        shares = (sizes - others) / np.maximum(sizes, 1)
+        return np.column_stack([np.sqrt(shares), distinct / np.maximum(self.per_text, 1)])
+
     def _forms(self) -> Iterator[pa.Array]:
         """Each kind of term for every distinct word, or null where the word is too short."""
         yield pc.binary_join_element_wise(self._distinct, "", " ")

@@ -1,7 +1,7 @@
 """Scoring documents for categories of unwanted content with a classifier chain.
 
 There is one linear model per category. They run in order, and each sees the probabilities of those
-before it as well as the terms of the text. In training, a model is given out-of-fold probabilities,
+before it as well as the text itself. In training, a model is given out-of-fold probabilities,
 from models whose terms and weights were chosen without the document. It thus learns to trust its
 predecessors no more than they deserve on new text.
 
@@ -20,7 +20,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,29 +35,45 @@ _MIN_EVIDENCE = 12
 _MAX_COUNT = 255
 _UNKNOWN = -1
 _NO_FOLD = -1
+_MEASURED_FIELDS = (
+    "digest long, fold int, labels array<int>, words long, style array<double>, counts binary"
+)
 
 
 @dataclass(frozen=True)
 class Link:
-    """One model of a chain: the numbers of its terms, and its weights unless it never fires."""
+    """One model of a chain. Without weights it never fires.
+
+    Attributes:
+        columns: The numbers of its terms.
+        weights: For the terms, the earlier probabilities, the style, the length and a constant.
+        uses_style: Whether the style is among its features.
+    """
 
     columns: list[int]
     weights: list[float] | None
+    uses_style: bool = False
 
     @classmethod
     def fit(cls, columns: list[int], evidence: _Evidence, labels: np.ndarray) -> Link:
-        """Learn from the rows whose label is known."""
+        """Learn from the rows whose label is known. Style counts only where it clearly helps."""
         if not (labels == 1).any():
             return cls([], None)
-        features = evidence.features(columns)[labels != _UNKNOWN]
-        is_term = np.arange(features.shape[1]) < len(columns)
-        return cls(columns, fit_logistic(features, labels[labels != _UNKNOWN], is_term).tolist())
+        known = labels != _UNKNOWN
+        (plain, plain_loss), (styled, styled_loss) = (
+            fit_logistic(evidence.features(columns, style)[known], labels[known], len(columns))
+            for style in (False, True)
+        )
+        if 2 * (plain_loss - styled_loss) > _MIN_EVIDENCE * (len(styled) - len(plain)):
+            return cls(columns, styled.tolist(), uses_style=True)
+        return cls(columns, plain.tolist())
 
     def predict(self, evidence: _Evidence) -> np.ndarray:
         """The probability of the category for each row."""
         if self.weights is None:
             return np.zeros(len(evidence.words))
-        return probabilities(evidence.features(self.columns), np.array(self.weights))
+        features = evidence.features(self.columns, self.uses_style)
+        return probabilities(features, np.array(self.weights))
 
 
 @dataclass(frozen=True)
@@ -110,23 +125,26 @@ class ClassifierChain:
 
 @dataclass(frozen=True)
 class _Evidence:
-    """What a model knows of some texts: term counts, word counts and earlier probabilities."""
+    """What a model knows of some texts: their terms, lengths, style and earlier probabilities."""
 
     counts: np.ndarray
     words: np.ndarray
+    style: np.ndarray
     earlier: list[np.ndarray]
 
     @classmethod
     def of(cls, texts: pa.Array, terms: list[str]) -> _Evidence:
         words = Words(texts)
         counts = np.minimum(words.counts(pa.array(terms, pa.string())), _MAX_COUNT)
-        return cls(counts.astype(np.uint8), words.per_text, [])
+        return cls(counts.astype(np.uint8), words.per_text, words.style(), [])
 
-    def features(self, columns: list[int]) -> np.ndarray:
+    def features(self, columns: list[int], with_style: bool) -> np.ndarray:
         """The first use of a term counts 1, and all further uses together less than 2 more."""
         counts = self.counts[:, columns].astype(np.float64)
         length, intercept = np.log1p(self.words) / 5 - 1, np.ones(len(self.words))
-        return np.column_stack([3 * counts / (2 + counts), *self.earlier, length, intercept])
+        style = [self.style] if with_style else []
+        terms = 3 * counts / (2 + counts)
+        return np.column_stack([terms, *self.earlier, *style, length, intercept])
 
 
 def train_chain(
@@ -162,15 +180,14 @@ def train_chain(
     with stored_briefly(examples, "examples") as examples:
         chosen = _choose_terms(examples, models, terms_per_model)
         terms = sorted({term for model_terms in chosen.values() for term in model_terms})
-        schema = "digest long, fold int, labels array<int>, words long, counts binary"
-        counted = map_chunks(examples, partial(_count_terms, terms), schema)
+        counted = map_chunks(examples, partial(_count_terms, terms), _MEASURED_FIELDS)
         table = counted.toArrow().sort_by("digest")
     if not len(table):
         return ClassifierChain(list(categories), [], [Link([], None)] * len(categories))
 
     counts = flat_bytes(table["counts"].combine_chunks())[0].reshape(len(table), len(terms))
-    evidence = _Evidence(counts, table["words"].to_numpy(), [])
-    known = pc.list_flatten(table["labels"]).to_numpy().reshape(len(table), -1)
+    known, style = (np.array(table[name].to_pylist()) for name in ("labels", "style"))
+    evidence = _Evidence(counts, table["words"].to_numpy(), style, [])
     fold_of = table["fold"].to_numpy()
     links, out_of_fold = [], np.zeros(len(table))
     for at, held_out in models:
@@ -272,5 +289,6 @@ def _count_terms(terms: list[str], chunk: pa.RecordBatch) -> dict:
     return {
         **{name: chunk[name] for name in ("digest", "fold", "labels")},
         "words": evidence.words,
+        "style": evidence.style.tolist(),
         "counts": [row.tobytes() for row in evidence.counts],
     }
