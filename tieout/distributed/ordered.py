@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tieout.distributed.frames import hash_first, stack
-from tieout.distributed.joins import SAMPLED_ROWS_PER_HOT_KEY, null_safe_join
+from tieout.distributed.hot_groups import find_hot_groups, split_off
+from tieout.distributed.joins import null_safe_join
 from tieout.distributed.scratch import materialize
 from tieout.distributed.settings import hot_group_rows, shuffle_partitions
 
 _SLICE = "_slice"
 _IS_CARRY = "_is_carry"
-_MAX_BROADCAST_GROUPS = 100_000
 
 
 def running_totals(
@@ -81,7 +81,7 @@ def with_row_number(
     if hot_groups is None:
         return frame.withColumn(name, number.cast("long"))
 
-    ordinary, hot = _split(frame, hot_groups, keys)
+    ordinary, hot = split_off(frame, hot_groups, keys)
     return ordinary.withColumn(name, number).unionByName(_number_hot_rows(hot, keys, order, name))
 
 
@@ -124,7 +124,7 @@ def with_next(
 
     if sized_like is not None:
         frame = materialize(frame, "ordered-rows")
-    ordinary, hot = _split(frame, hot_groups, keys)
+    ordinary, hot = split_off(frame, hot_groups, keys)
     sliced = _slice_by_range(hot, keys, order)
     next_heads = (
         sliced.groupBy(*keys, _SLICE)
@@ -136,28 +136,6 @@ def with_next(
     return ordinary.withColumn(name, following).unionByName(stitched)
 
 
-def find_hot_groups(frame: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame | None:
-    """The groups that a sample shows to be too large for one task, or None if there is none.
-
-    The sample only chooses the route that a group takes; both routes give the same rows. Any
-    ``aggregates`` are computed over a group's sampled rows.
-    """
-    limit = hot_group_rows(frame.sparkSession)
-    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / limit)
-    groups = (
-        frame.sample(fraction=fraction, seed=0)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("_sampled"), *aggregates)
-        .where(F.col("_sampled") > limit * fraction)
-        .drop("_sampled")
-    )
-    groups = materialize(groups, "hot-groups")
-    found = groups.count()
-    if not found:
-        return None
-    return F.broadcast(groups) if found <= _MAX_BROADCAST_GROUPS else groups
-
-
 def _number_hot_rows(
     hot: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
@@ -183,14 +161,6 @@ def _whole_group(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*hash_first(*keys)).orderBy(*order)
 
 
-def _split(frame: DataFrame, groups: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows outside and inside ``groups``."""
-    return (
-        null_safe_join(frame, groups, keys, "left_anti"),
-        null_safe_join(frame, groups, keys, "left_semi"),
-    )
-
-
 def _slice_by_range(
     frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:

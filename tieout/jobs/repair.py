@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.config import DEFAULT_CONFIG, AuditConfig
+from tieout.distributed.hot_groups import split_join
 from tieout.distributed.joins import lookup_join
 from tieout.distributed.scratch import temporary_table
 from tieout.operators.billing import billing_position, has_finding
@@ -39,7 +40,7 @@ def repair_orphans(
         temporary_table(propose_contracts(orphans, contracts, invoices, config), "links") as links,
     ):
         changes = links.select("invoice_id", _PROPOSED).dropna()
-        relinked = lookup_join(invoices, changes, "invoice_id").withColumn(
+        relinked = split_join(invoices, changes, "invoice_id").withColumn(
             "contract_id", F.coalesce(_PROPOSED, "contract_id")
         )
         repaired = store.draft(REPAIRED, relinked.select(*invoices.columns))
