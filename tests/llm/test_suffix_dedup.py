@@ -91,7 +91,7 @@ def test_suffix_sort_alone_finds_all_repeats(spark):
     blocks = spark.createDataFrame(rows, "part int, text binary, starts binary").coalesce(2)
     with ExitStack() as scope:
         found = dict(repeated_prefixes(blocks, len(texts), length, scope).collect())
-    offsets = [unpack(np.int64, found.get(n, b"")).tolist() for n in range(len(texts))]
+    offsets = [unpack(np.int64, found[n]).tolist() if n in found else [] for n in range(len(texts))]
     assert offsets == repeated_starts(texts, length)
 
 

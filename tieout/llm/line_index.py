@@ -18,7 +18,7 @@ from tieout.distributed.files import FileSystem, child, unique_name
 from tieout.distributed.frames import literal_rows, stack
 from tieout.distributed.settings import shuffle_partitions
 from tieout.distributed.versions import Versions
-from tieout.llm.support.steps import releasing_shuffles
+from tieout.llm.support.steps import step_settings
 
 _RUN_FIELDS = "line_hash binary, owner long, holders long"
 _TALLY_FIELDS = "line_hash binary, holders long"
@@ -62,7 +62,7 @@ class LineIndex:
         seen = holdings.groupBy("line_hash").agg(
             F.max("doc_id").alias("owner"), F.count("*").alias("holders")
         )
-        with releasing_shuffles(self._spark):
+        with step_settings(self._spark):
             fresh = self._write_run(reduce(self._without, (run["hashes"] for run in runs), seen))
             tallies = [self._write_tally(self._without(seen, fresh))] if runs else []
             runs = self._compacted([*runs, {"level": 0, "hashes": fresh, "tallies": tallies}])

@@ -79,11 +79,11 @@ class Windows:
 
 
 def candidate_pieces(rows: DataFrame, windows: Windows) -> DataFrame:
-    """The pieces of ``doc_key, text_crc, text`` rows that are repeated, contested or both.
+    """The contested pieces of ``doc_key, text_crc, text`` rows, and their runs of repeated ones.
 
     Returns:
-        ``doc_key, text_crc, start, windows, lead, anchor, repeated``. ``lead`` counts the bytes
-        before the anchor, whose fingerprint is null unless the piece is contested.
+        ``doc_key, text_crc, start, windows, lead, anchor``. ``lead`` counts the bytes before the
+        anchor, whose fingerprint is null for a repeated run.
     """
     (total,) = rows.agg(F.sum(F.octet_length("text"))).first()
     parts = parts_for(rows.sparkSession, 2 * (total or 0) / (windows.cores + 1))
@@ -91,7 +91,8 @@ def candidate_pieces(rows: DataFrame, windows: Windows) -> DataFrame:
     in_order = rows.sortWithinPartitions("doc_key", "text_crc")
     packets = map_batches(in_order, partial(_deal_pieces, windows, parts), PACKET_FIELDS)
     schema = ", ".join(f"{name} long" for name in (*_REPORTED_FIELDS, "anchor"))
-    return gather(packets, parts, _PIECE, _judge, f"{schema}, repeated boolean")
+    judged = gather(packets, parts, _PIECE, partial(_judge, parts))
+    return gather(judged, parts, _PIECE, _report, schema)
 
 
 def _deal_pieces(
@@ -159,12 +160,31 @@ def _compared(pieces: np.ndarray) -> np.ndarray:
     return pieces
 
 
-def _judge(part: int, arrived: np.ndarray) -> pa.RecordBatch:
+def _judge(parts: int, part: int, arrived: np.ndarray) -> pa.RecordBatch:
+    """Send the repeated and the contested pieces back to their documents."""
     is_spare = (arrived["flags"] & _SPARE) > 0
     compared = _compared(arrived.compress(~is_spare))
     pieces = np.concatenate([arrived.compress(is_spare), compared.compress(compared["flags"] > 0)])
-    is_contested = (pieces["flags"] & (_CONTESTED | _SPARE)) == _CONTESTED
-    columns = {name: pieces[name].astype(np.int64) for name in _REPORTED_FIELDS}
-    columns["anchor"] = pa.array(pieces["anchor"].astype(np.int64), mask=~is_contested)
-    columns["repeated"] = (pieces["flags"] & _REPEATED) > 0
+    is_settled = (pieces["flags"] & (_CONTESTED | _SPARE)) != _CONTESTED
+    pieces["flags"][is_settled] = _REPEATED
+    # Fields that have served their purpose cost nothing in a packet once they are zero.
+    pieces["content"] = pieces["anchor"][is_settled] = 0
+    pieces = pieces.take(np.argsort(sort_key(is_settled.view(np.uint8), pieces["doc_key"])))
+    stretch = scrambled(pieces["doc_key"]) + pieces["start"] // _SLAB_WINDOWS
+    return scatter(pieces, stretch % parts)
+
+
+def _report(part: int, pieces: np.ndarray) -> pa.RecordBatch:
+    contested = pieces.compress(pieces["flags"] & _CONTESTED)
+    repeated = pieces.compress(pieces["flags"] & _REPEATED)
+    repeated = repeated.take(np.argsort(sort_key(repeated["doc_key"], repeated["start"])))
+    windows = repeated["windows"].astype(np.int64)
+    # Within a run, the start advances by exactly the windows passed.
+    skipped = repeated["start"] - (np.cumsum(windows) - windows)
+    firsts = np.flatnonzero(opens_run(repeated["doc_key"], repeated["text_crc"], skipped))
+
+    listed = np.concatenate([repeated.take(firsts), contested])
+    columns = {name: listed[name].astype(np.int64) for name in (*_REPORTED_FIELDS, "anchor")}
+    columns["windows"][: len(firsts)] = np.add.reduceat(windows, firsts)
+    columns["anchor"] = pa.array(columns["anchor"], mask=np.arange(len(listed)) < len(firsts))
     return pa.record_batch(columns)

@@ -33,6 +33,8 @@ from tieout.llm.support.tasks import flat_bytes, map_batches, map_chunks, rows_o
 # Rows are told apart by id and checksum, so that null and shared ids need no rule of their own.
 _ROW_KEY = ["doc_key", "text_crc"]
 _ORIGIN = np.dtype([(name, "i8") for name in (*_ROW_KEY, "start", "offset")])
+# A suffix that is being sorted takes the memory of this many ordinary records.
+_RECORDS_PER_SUFFIX = 1.3
 _REPEAT_FIELDS = "doc_key long, text_crc long, start long, windows long"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
@@ -53,7 +55,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     with ExitStack() as scope:
         candidates = candidate_pieces(rows.drop("doc_id"), windows)
         pieces = scope.enter_context(stored_briefly(candidates, "pieces"))
-        copies = pieces.where("repeated").select(*_ROW_KEY, "start", "windows")
+        copies = pieces.where("anchor IS NULL").select(*_ROW_KEY, "start", "windows")
         sorted_out = _sort_out(rows, pieces.where("anchor IS NOT NULL"), windows, scope)
         repeats = copies.unionByName(sorted_out).groupBy(*_ROW_KEY)
         repeats = repeats.agg(F.collect_list(F.struct("start", "windows")).alias("repeats"))
@@ -69,7 +71,7 @@ def _sort_out(
 ) -> DataFrame:
     """The runs of repeated windows within the contested pieces."""
     (size,) = contested.agg(F.sum(F.col("windows") + (windows.abridged_length - 1))).first()
-    count = parts_for(rows.sparkSession, size or 0)
+    count = parts_for(rows.sparkSession, (size or 0) * _RECORDS_PER_SUFFIX)
     wanted = contested.groupBy(*_ROW_KEY).agg(
         F.collect_list(F.struct("start", "windows", "lead", "anchor")).alias("pieces")
     )

@@ -33,7 +33,7 @@ from tieout.llm.support.tasks import map_batches, rows_of
 # A place joins a block's number and an offset; a name or rank, a range's number and a local rank.
 _LOW_BITS = 32
 _LOW_MASK = 2**_LOW_BITS - 1
-_SAMPLED_PER_RANGE = 64
+_DRAWS_PER_RANGE = 64
 
 _TRIPLE = np.dtype([(name, "i8") for name in ("place", "symbol0", "symbol1", "symbol2")])
 _VALUE = np.dtype([("place", "i8"), ("value", "i8")])
@@ -62,6 +62,7 @@ def repeated_prefixes(blocks: DataFrame, count: int, length: int, scope: ExitSta
         ``part, records``, with the packed, ascending offsets of such suffixes in each block.
     """
     names = map_batches(blocks.select("part", "text"), _name_byte_triples, PACKET_FIELDS)
+    names = scope.enter_context(stored_briefly(names, "names"))
     sample_ranks = _suffix_ranks(names, count, math.ceil(length / 3), scope)
     merging = blocks.select("part", "text", "starts").join(sample_ranks, "part")
     sort = _SampleSort(merging, count, partial(_text_suffixes, length), _SUFFIX)
@@ -94,27 +95,25 @@ class _SampleSort:
         self,
         blocks: DataFrame,
         ranges: int,
-        records_of: Callable[[dict], np.ndarray],
+        records_of: Callable[[dict, int | None], np.ndarray],
         dtype: np.dtype,
     ) -> None:
         def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in rows_of(batches):
-                held, random = records_of(block), np.random.default_rng(block["part"])
-                drawn = random.integers(len(held), size=_SAMPLED_PER_RANGE)
-                yield _block_row(block["part"], held.take(drawn))
+                yield _block_row(block["part"], records_of(block, _DRAWS_PER_RANGE))
 
         splitters = np.zeros(0, dtype)
         if ranges > 1:
             drawn = map_batches(blocks, draw, PACKET_FIELDS).collect()
-            sample = unpack(dtype, *(row.records for row in drawn))
+            sample = np.unique(unpack(dtype, *(row.records for row in drawn)))
             in_order = np.argsort(_places_in_order(sample))
-            splitters = sample[in_order[np.arange(1, ranges) * len(sample) // ranges]]
+            splitters = sample[in_order[np.unique(np.arange(1, ranges) * len(sample) // ranges)]]
 
         def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for held in map(records_of, rows_of(batches)):
-                both = np.concatenate([held, splitters])
-                splitters_before = _count_before(both, np.arange(len(both)) >= len(held))
-                yield scatter(held, splitters_before[: len(held)])
+            for block in rows_of(batches):
+                both = np.concatenate([splitters, records_of(block, None)])
+                splitters_before = _count_before(both, np.arange(len(both)) < len(splitters))
+                yield scatter(both[len(splitters) :], splitters_before[len(splitters) :])
 
         self._packets = map_batches(blocks, deal, PACKET_FIELDS)
         self._splitters = splitters
@@ -129,6 +128,18 @@ def _sampled_offsets(size: int) -> np.ndarray:
     return np.concatenate([np.arange(1, size, 3), np.arange(2, size, 3)])
 
 
+def _drawn(block: dict, offsets: np.ndarray, draws: int | None) -> np.ndarray:
+    """All of a block's offsets, or so many random ones."""
+    return np.random.default_rng(block["part"]).choice(offsets, draws) if draws else offsets
+
+
+def _key(*columns: np.ndarray) -> np.ndarray:
+    """``sort_key`` for places, names and ranks, which fit better without the gap in their bits."""
+    lows = [column & _LOW_MASK for column in columns]
+    highs = (column >> _LOW_BITS for column in columns)
+    return sort_key(*(high * (low.max(initial=0) + 1) + low for high, low in zip(highs, lows)))
+
+
 def _reduced(names: np.ndarray) -> np.ndarray:
     """The names of the sampled triples as a text. A zero ends those of the first residue."""
     return np.insert(names, math.ceil(len(names) / 2), 0)
@@ -143,20 +154,20 @@ def _name_byte_triples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield _block_row(block["part"], _reduced(names))
 
 
-def _triples(offsets_of: Callable[[int], np.ndarray], block: dict) -> np.ndarray:
+def _triples(offsets_of: Callable[[int], np.ndarray], block: dict, draws: int | None) -> np.ndarray:
     symbols = unpack(np.int64, block["records"])
-    at, padded = offsets_of(len(symbols)), np.pad(symbols, (0, 2))
+    at, padded = _drawn(block, offsets_of(len(symbols)), draws), np.pad(symbols, (0, 2))
     ahead = {f"symbol{step}": padded[at + step] for step in range(3)}
     return records(_TRIPLE, place=block["part"] << _LOW_BITS | at, **ahead)
 
 
 def _triple_key(triples: np.ndarray) -> np.ndarray:
-    return sort_key(triples["symbol0"], triples["symbol1"], triples["symbol2"])
+    return _key(triples["symbol0"], triples["symbol1"], triples["symbol2"])
 
 
 def _triples_before(triples: np.ndarray, counted: np.ndarray) -> np.ndarray:
     """Equal triples are ordered by place, so that a frequent one can span many ranges."""
-    order = np.argsort(sort_key(_triple_key(triples), triples["place"]))
+    order = np.argsort(sort_key(_triple_key(triples), _key(triples["place"])))
     before = np.empty(len(triples), np.int64)
     before[order] = np.cumsum(counted[order]) - counted[order]
     return before
@@ -168,7 +179,7 @@ def _name(splitters: np.ndarray, part: int, triples: np.ndarray) -> pa.RecordBat
     distinct, ranks = np.unique(keys, return_inverse=True)
     names = (part << _LOW_BITS) + 1 + np.arange(len(distinct))
     split, first = np.unique(ranks[len(triples) :], return_index=True)
-    names[split] = first << _LOW_BITS | _LOW_MASK
+    names[split] = (first + 1) << _LOW_BITS
     return _send_home(triples["place"], names[ranks[: len(triples)]])
 
 
@@ -186,14 +197,15 @@ def _suffixes(block: dict, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
     )
 
 
-def _name_suffixes(block: dict) -> np.ndarray:
+def _name_suffixes(block: dict, draws: int | None) -> np.ndarray:
     symbols = unpack(np.int64, block["records"])
-    remaining = np.arange(0, len(symbols), 3)
-    return _suffixes(block, symbols, np.concatenate([remaining, _sampled_offsets(len(symbols))]))
+    by_residue = np.concatenate([np.arange(0, len(symbols), 3), _sampled_offsets(len(symbols))])
+    return _suffixes(block, symbols, _drawn(block, by_residue, draws))
 
 
-def _text_suffixes(length: int, block: dict) -> np.ndarray:
-    text, starts = np.frombuffer(block["text"], np.uint8), unpack(np.int64, block["starts"])
+def _text_suffixes(length: int, block: dict, draws: int | None) -> np.ndarray:
+    text = np.frombuffer(block["text"], np.uint8)
+    starts = _drawn(block, unpack(np.int64, block["starts"]), draws)
     suffixes = _suffixes(block, text, starts)
     suffixes["prefix"] = Fingerprints(text).between(starts, starts + length).view(np.int64)
     return suffixes
@@ -205,7 +217,9 @@ def _suffixes_before(suffixes: np.ndarray, counted: np.ndarray) -> np.ndarray:
     before = np.zeros(len(suffixes), np.int64)
     for (one, other), fields in _DECIDING_FIELDS.items():
         merged = np.flatnonzero((residues == one) | (residues == other))
-        merged = merged[np.argsort(sort_key(*(suffixes[name][merged] for name in fields)))]
+        # A suffix that ties with a splitter must fall on the same side of it in a retried task.
+        key = _key(*(suffixes[name][merged] for name in fields))
+        merged = merged[np.argsort(sort_key(key, counted[merged].view(np.uint8)))]
         is_one, counts = residues[merged] == one, counted[merged]
         before[merged] += np.where(is_one, np.cumsum(counts) - counts, np.cumsum(counts & is_one))
     return before
@@ -226,7 +240,7 @@ def _rank(splitters: np.ndarray, part: int, held: np.ndarray) -> pa.RecordBatch:
 
 def _compare_neighbours(splitters: np.ndarray, part: int, suffixes: np.ndarray) -> pa.RecordBatch:
     """Equal prefixes that span ranges include a splitter, so nearby splitters are compared too."""
-    nearby = np.unique(splitters[max(part - 2, 0) : part + 2])
+    nearby = splitters[max(part - 2, 0) : part + 2]
     others = suffixes.compress(~np.isin(suffixes["place"], nearby["place"]))
     suffixes = np.concatenate([others, nearby])
     suffix_array = np.argsort(_places_in_order(suffixes))

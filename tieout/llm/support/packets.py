@@ -1,13 +1,14 @@
 """Shuffling small fixed-width records through Spark in bulk.
 
 A record of a few bytes costs many times its size as a row of its own. Here a task sends one row, a
-packet, to each destination. Its records are stored byte plane by byte plane, so that shuffle
-compression removes the unused bytes of every field.
+packet, to each destination. Its records are stored byte plane by byte plane. The unused bytes of a
+field are then planes of zeros, which are left out, and the others compress well.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -28,16 +29,24 @@ def parts_for(spark: SparkSession, records: float) -> int:
 
 
 def pack(records: np.ndarray) -> bytes:
-    """The first byte of every record, then the second of every record, and so on."""
-    rows = np.ascontiguousarray(records).view(np.uint8).reshape(-1, records.itemsize)
-    return np.ascontiguousarray(rows.T).tobytes()
+    """A flag per plane, then the flagged planes: each record's first byte, its second and so on."""
+    planes = np.ascontiguousarray(records).view(np.uint8).reshape(-1, records.itemsize).T.copy()
+    is_used = planes.max(axis=1, initial=0) > 0
+    # One plane always stays, to tell the number of records.
+    is_used[0] = True
+    return b"".join([is_used, *compress(planes, is_used)])
 
 
 def unpack(dtype: np.dtype | type, *packed: bytes) -> np.ndarray:
     """The records of one or more results of ``pack``."""
-    width = np.dtype(dtype).itemsize
-    planes = np.hstack([np.frombuffer(data, np.uint8).reshape(width, -1) for data in packed])
-    return planes.T.ravel().view(dtype)
+    width, pieces = np.dtype(dtype).itemsize, []
+    for data in packed:
+        is_used, planes = np.split(np.frombuffer(data, np.uint8), [width])
+        planes = planes.reshape(np.count_nonzero(is_used), -1)
+        piece = np.zeros((planes.shape[1], width), np.uint8)
+        piece.T[is_used.view(bool)] = planes
+        pieces.append(piece)
+    return np.concatenate(pieces).ravel().view(dtype)
 
 
 def scatter(records: np.ndarray, parts: np.ndarray) -> pa.RecordBatch:

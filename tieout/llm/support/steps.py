@@ -12,24 +12,25 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.distributed.scratch import materialize, temporary_table
+from tieout.distributed.settings import default_settings
 
-_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on a few megabytes at a time, so larger batches would only take up memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within the block, each action gives up its shuffle files when it ends."""
-    before = spark.conf.get(_RELEASE_SETTING)
-    spark.conf.set(_RELEASE_SETTING, "true")
-    try:
+def step_settings(spark: SparkSession) -> Iterator[None]:
+    """Within the block, actions send small batches to Python and give up their shuffle files."""
+    with default_settings(spark, _STEP_SETTINGS):
         yield
-    finally:
-        spark.conf.set(_RELEASE_SETTING, before)
 
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """A written copy of ``frame`` that lasts as long as the application."""
-    with releasing_shuffles(frame.sparkSession):
+    with step_settings(frame.sparkSession):
         return materialize(frame, purpose)
 
 
@@ -37,6 +38,6 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
 def stored_briefly(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """A written copy of ``frame`` that lasts for a ``with`` block."""
     with ExitStack() as cleanup:
-        with releasing_shuffles(frame.sparkSession):
+        with step_settings(frame.sparkSession):
             copy = cleanup.enter_context(temporary_table(frame, purpose))
         yield copy

@@ -27,7 +27,7 @@ from tieout.distributed.files import FileSystem, child
 from tieout.distributed.settings import shuffle_partitions
 from tieout.llm.addressable_codes import AddressableCodes, encode_ids
 from tieout.llm.support.columns import doc_id, text_bytes
-from tieout.llm.support.steps import releasing_shuffles
+from tieout.llm.support.steps import step_settings
 from tieout.llm.support.tasks import CHUNK_BYTES, chunks, list_array, map_batches, rows_of
 from tieout.llm.tokenizing import TokenizerFile, WordwiseEncoder
 
@@ -85,7 +85,7 @@ def write_tokens(
         .sortWithinPartitions("doc_id", "text")
         .withColumn("part", F.spark_partition_id())
     )
-    with releasing_shuffles(spark):
+    with step_settings(spark):
         segments = map_batches(in_order, to_segments, _SEGMENT_FIELDS)
         segments.write.options(**_WRITE_OPTIONS).parquet(path)
 
@@ -134,7 +134,8 @@ class TokenFolder:
         stretches = F.sequence(*(F.shiftright(end, _STRETCH_BITS) for end in (start, last)))
         inside = F.filter("positions", lambda at: at.between(start, last)).alias("positions")
         asked = self._segments.withColumn("stretch", F.explode(stretches)).join(wanted, "stretch")
-        return map_batches(asked.select("start", "codes", inside), _look_up, "position long, id long")
+        asked = asked.select("start", "codes", inside)
+        return map_batches(asked, _look_up, "position long, id long")
 
 
 def _to_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
