@@ -37,7 +37,7 @@ def event_log_settings(folder: Path) -> dict[str, str]:
 def recorded_tasks(spark) -> Iterator[list[dict]]:
     """A list that, after the block, holds the end event of each task that ran within it."""
     context, tasks = spark.sparkContext, []
-    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob(f"{context.applicationId}*")
+    (log,) = Path(context.getConf().get("spark.eventLog.dir")).glob(f"{context.applicationId}*")
     with log.open("rb") as events:
         events.seek(0, os.SEEK_END)
         _read_until_now(spark, events)

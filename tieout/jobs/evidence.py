@@ -6,14 +6,17 @@ a row that was delivered several times appears as often in each case that it ser
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout import catalog
 from tieout.config import DEFAULT_CONFIG, AuditConfig
 from tieout.distributed.frames import hash_first, stack
+from tieout.distributed.hot_groups import split_join
 from tieout.distributed.joins import lookup_join, null_safe_join
-from tieout.distributed.scratch import temporary_table
+from tieout.distributed.scratch import materialize, temporary_table
 from tieout.functions.money import money
 from tieout.operators.bills import BILL_KEY
 from tieout.operators.findings import CASE_KEY, all_findings
@@ -50,8 +53,8 @@ def _evidence(raw: Tables, cases: DataFrame) -> dict[str, DataFrame]:
         chosen = cases.where(F.col("leak_type").isin([leak.name for leak in leaks]))
         return chosen.withColumn(leaks[0].entity_key, F.col("entity_id"))
 
-    def rows_of(table: str, links: DataFrame, key: str) -> DataFrame:
-        linked = lookup_join(raw[table], links.select(*CASE_KEY, key), key, "inner")
+    def rows_of(table: str, links: DataFrame, key: str, join: Callable = lookup_join) -> DataFrame:
+        linked = join(raw[table], links.select(*CASE_KEY, key), key, "inner")
         return linked.select(*CASE_KEY, *raw[table].columns)
 
     overpaid = about(catalog.OVERPAYMENT)
@@ -61,9 +64,9 @@ def _evidence(raw: Tables, cases: DataFrame) -> dict[str, DataFrame]:
     contracts = about(catalog.UNDER_BILLING, catalog.SILENT_CHURN)
     deals = stack([payouts, about(catalog.ATTRIBUTION_GAP, catalog.STALLED_DEAL)])
 
-    copies = rows_of("invoices", about(catalog.DUPLICATE), "invoice_id")
-    billed = rows_of("invoices", contracts, "contract_id")
-    originals = rows_of("invoices", _originals(copies, raw["invoices"]), "invoice_id")
+    copies = rows_of("invoices", about(catalog.DUPLICATE), "invoice_id", split_join)
+    billed = rows_of("invoices", contracts, "contract_id", split_join)
+    originals = _originals(copies, raw["invoices"])
     return {
         "commission_plans": rows_of("commission_plans", reps, "commission_plan_id"),
         "reps": reps,
@@ -78,11 +81,15 @@ def _evidence(raw: Tables, cases: DataFrame) -> dict[str, DataFrame]:
 
 
 def _originals(copies: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Each duplicate case with the ``invoice_id`` of its bill's original, if that is another."""
+    """Each duplicate case with the rows of its bill's original, if that is another invoice."""
     rebilled = (
         invoices.groupBy(*hash_first(*BILL_KEY))
         .agg(F.min("invoice_id").alias("invoice_id"), F.max("invoice_id").alias("last_id"))
         .where("invoice_id != last_id")
     )
     bills = copies.select(*CASE_KEY, *BILL_KEY).distinct()
-    return null_safe_join(bills, rebilled, BILL_KEY).where("invoice_id != entity_id")
+    links = null_safe_join(bills, rebilled, BILL_KEY).where("invoice_id != entity_id")
+    links = materialize(links.select(*CASE_KEY, "invoice_id"), "originals")
+    rows = split_join(invoices, links.select("invoice_id").distinct(), "invoice_id", "left_semi")
+    # One original may serve very many cases, and only a join of two stored tables can be split.
+    return lookup_join(links, materialize(rows, "original-rows"), "invoice_id", "inner")
