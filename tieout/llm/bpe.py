@@ -38,7 +38,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     file = TokenizerFile(docs.sparkSession, tokenizer_path)
 
     def encode(chunk: pa.RecordBatch) -> dict:
-        ids = file.load(BytePairCodec).encode(chunk["text"].to_pylist())
+        ids = file.load(BytePairCodec).encode(chunk["text"])
         return {"doc_id": chunk["doc_id"], "ids": ids}
 
     return map_chunks(docs.select(doc_id(), text_bytes()), encode, "doc_id long, ids array<int>")
@@ -61,7 +61,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def both(chunk: pa.RecordBatch) -> dict:
         codec = file.load(BytePairCodec)
-        ids = codec.encode(chunk["text"].to_pylist())
+        ids = codec.encode(chunk["text"])
         return {"doc_id": chunk["doc_id"], "ids": ids, "decoded": codec.decode(ids)}
 
     schema = "doc_id long, ids array<int>, decoded string"
@@ -78,7 +78,8 @@ class BytePairCodec(WordwiseEncoder):
         model, vocabulary = definition["model"], definition["model"]["vocab"]
 
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self._merges = MergeTable([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs])
+        merges = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs]
+        self._merges = MergeTable(merges)
         self._inner_symbols = _symbol_ids(vocabulary, "")
         self._last_symbols = _symbol_ids(vocabulary, model.get("end_of_word_suffix") or "")
 
@@ -94,7 +95,7 @@ class BytePairCodec(WordwiseEncoder):
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of each word, packed as 32-bit integers."""
-        pieces, added_ids, word_ends = self._pieces(words)
+        pieces, added_ids, word_ends = self._all_pieces(words)
         piece_ends = np.cumsum([0, *map(len, pieces)])
         letters = np.frombuffer("".join(pieces).encode("utf-32-le"), np.uint32)
         symbols = self._inner_symbols.take(letters, mode="clip")
@@ -120,14 +121,13 @@ class BytePairCodec(WordwiseEncoder):
         texts = pc.binary_join(spelt, b"").to_pylist()
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
-    def _pieces(self, words: list[str]) -> tuple[list[str], dict[int, int], list[int]]:
+    def _all_pieces(self, words: list[str]) -> tuple[list[str], dict[int, int], list[int]]:
         """The stretches within which merges apply.
 
         Returns:
             The pieces of all words; the ids of the pieces that stand in for an added token, by
             their numbers; and 0 followed by the number of pieces up to the end of each word.
         """
-        normalizer, splitter = self.library.normalizer, self.library.pre_tokenizer
         pieces: list[str] = []
         added_ids, word_ends = {}, [0]
         for word in words:
@@ -135,8 +135,8 @@ class BytePairCodec(WordwiseEncoder):
                 if part in self._added:
                     added_ids[len(pieces)] = self._added[part]
                     pieces.append("?")
-                elif part := normalizer.normalize_str(part) if normalizer is not None else part:
-                    pieces.extend(piece for piece, _ in splitter.pre_tokenize_str(part))
+                elif part:
+                    pieces += self.plain_pieces(part) or self.pieces(part)
             word_ends.append(len(pieces))
         return pieces, added_ids, word_ends
 

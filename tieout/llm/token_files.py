@@ -64,7 +64,7 @@ def write_tokens(
     def to_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset = 0
         for chunk in chunks(batches, limit=segment_bytes):
-            encoded = file.load(WordwiseEncoder).encode(chunk["text"].to_pylist())
+            encoded = file.load(WordwiseEncoder).encode(chunk["text"])
             bounds = encoded.offsets.to_numpy().astype(np.int64)
             ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id)
             segment = {

@@ -6,19 +6,19 @@ import hashlib
 import os
 import re
 from array import array
-from collections.abc import Callable, Sequence
-from itertools import chain
+from collections.abc import Callable
 from pathlib import Path
 from typing import Any, TypeVar
 from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tieout.distributed.files import FileSystem
-from tieout.llm.support.tasks import list_array
+from tieout.llm.support.tasks import flat_bytes, list_array, offsets_of
 
 T = TypeVar("T")
 
@@ -27,6 +27,9 @@ _CACHED_WORDS = 690_000
 _CACHED_WORD_BYTES = 48
 
 _BEFORE_LONE_SPACE = re.compile(rb"(?<=[!-~])(?= [!-~])")
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]?)")
 _PROBE = "It's 12 o'clock,  so\twe  \n\n go (now) . Déjà vu!\r\n\x0b\x0c end "
 
 # What this process last built from a tokenizer file. Python workers are reused between tasks.
@@ -39,7 +42,7 @@ def default_tokenizer() -> str:
 
 
 class TokenizerFile:
-    """A ``tokenizer.json``, read once by the driver and broadcast.
+    """A ``tokenizer.json``, read once and broadcast.
 
     Its size is that of the vocabulary. ``path`` is a local path or a URI that Spark can read.
     """
@@ -62,7 +65,7 @@ class TokenizerFile:
 
 
 class WordwiseEncoder:
-    """Encodes texts as the tokenizers library does, without special tokens, truncation or padding.
+    """Encodes texts with the tokenizers library, without special tokens, truncation or padding.
 
     Most words of a text have been seen before. Texts are therefore cut where the tokenizer itself
     would cut them, and only the words that are not in a bounded cache are encoded.
@@ -74,45 +77,85 @@ class WordwiseEncoder:
         self.library = Tokenizer.from_str(content)
         self.library.no_truncation()
         self.library.no_padding()
-        self._cut = next(filter(self._is_harmless, (bytes.split, _BEFORE_LONE_SPACE.split, _uncut)))
+        cuts = (pc.ascii_split_whitespace, _before_lone_spaces, _uncut)
+        self._cut = next(filter(self._is_harmless, cuts))
+        self._plain_letters = self._learn_plain_letters()
         self._known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
+    def encode(self, texts: pa.BinaryArray) -> pa.ListArray:
         """The token ids of each UTF-8 text."""
+        cut_texts = self._cut(texts.view(pa.string()))
+        words = cut_texts.flatten().view(pa.binary()).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        packed = pa.array(self._look_up(distinct), pa.binary()).take(words.indices)
+        ids, word_offsets = flat_bytes(packed)
+        return list_array(ids.view(np.int32), np.diff(word_offsets[offsets_of(cut_texts)]) // 4)
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, packed as 32-bit integers."""
+        tokenize, encoded = self.library.model.tokenize, []
+        for word in words:
+            if pieces := self.plain_pieces(word):
+                ids = [token.id for piece in pieces for token in tokenize(piece)]
+            else:
+                ids = self._library_ids(word)
+            encoded.append(array("i", ids).tobytes())
+        return encoded
+
+    def pieces(self, text: str) -> list[str]:
+        """The stretches into which the library's normalizer and pre-tokenizer turn a text."""
+        normalizer, splitter = self.library.normalizer, self.library.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        if splitter is None:
+            return [text]
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)]
+
+    def plain_pieces(self, word: str) -> list[str] | None:
+        """A quick ``pieces`` for Latin letters and a closing mark; None for any other word."""
+        if self._plain_letters and (plain := _PLAIN_WORD.fullmatch(word)):
+            return [part.translate(self._plain_letters) for part in plain.groups() if part]
+        return None
+
+    def _look_up(self, words: list[bytes]) -> list[bytes]:
         known = self._known
-        cut_texts = list(map(self._cut, texts))
-        new_words = list(set(chain.from_iterable(cut_texts)).difference(known))
-        known.update(zip(new_words, self.encode_words(_decoded(new_words))))
-        packed = [b"".join(map(known.__getitem__, words)) for words in cut_texts]
-
-        for word in new_words:
-            if len(word) > _CACHED_WORD_BYTES:
-                del known[word]
+        found = list(map(known.get, words))
+        missing = [at for at, ids in enumerate(found) if ids is None]
+        new_ids = self.encode_words([words[at].decode(errors="replace") for at in missing])
+        for at, ids in zip(missing, new_ids):
+            found[at] = ids
+            if len(words[at]) <= _CACHED_WORD_BYTES:
+                known[words[at]] = ids
         if len(known) > _CACHED_WORDS:
             # Frequent words arrive first, so it is the newest that go.
             for _ in range(len(known) - _CACHED_WORDS * 3 // 4):
                 known.popitem()
+        return found
 
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return list_array(ids, np.array([len(text) // ids.itemsize for text in packed]))
-
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        """The ids of each word, packed as 32-bit integers."""
-        return [array("i", ids).tobytes() for ids in self._library_ids(words)]
+    def _library_ids(self, text: str) -> list[int]:
+        return self.library.encode(text, add_special_tokens=False).ids
 
-    def _library_ids(self, texts: list[str]) -> list[list[int]]:
-        encodings = self.library.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+    def _is_harmless(self, cut: Callable[[pa.Array], pa.ListArray]) -> bool:
+        """A tokenizer may drop white space, attach it to the next word, or do neither."""
+        words = cut(pa.array([_PROBE])).flatten().to_pylist()
+        return self._library_ids(_PROBE) == [i for word in words for i in self._library_ids(word)]
 
-    def _is_harmless(self, cut: Callable[[bytes], list[bytes]]) -> bool:
-        """Whether the tokenizer drops white space, attaches it to the next word, or does neither."""
-        whole, *words = self._library_ids([_PROBE, *_decoded(cut(_PROBE.encode()))])
-        return whole == list(chain.from_iterable(words))
+    def _learn_plain_letters(self) -> dict[int, str]:
+        """What each plain character becomes, provided that the tokenizer treats them one by one."""
+        letters = {ord(letter): "".join(self.pieces(letter)) for letter in _LETTERS + _MARKS}
+        word = _LETTERS + _LETTERS[::-1]
+        one_by_one = all(
+            self.pieces(word + mark) == [word.translate(letters), letters[ord(mark)]]
+            for mark in _MARKS
+        )
+        added = self.library.get_added_tokens_decoder().values()
+        hides_token = any(set(token.content) <= set(_LETTERS + _MARKS) for token in added)
+        return letters if one_by_one and not hides_token else {}
 
 
-def _uncut(text: bytes) -> list[bytes]:
-    return [text]
+def _before_lone_spaces(texts: pa.Array) -> pa.ListArray:
+    words = map(_BEFORE_LONE_SPACE.split, texts.view(pa.binary()).to_pylist())
+    return pa.array(words, pa.list_(pa.binary())).view(pa.list_(pa.string()))
 
 
-def _decoded(words: list[bytes]) -> list[str]:
-    return [word.decode(errors="replace") for word in words]
+def _uncut(texts: pa.Array) -> pa.ListArray:
+    return list_array(texts, np.ones(len(texts), int))
