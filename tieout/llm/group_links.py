@@ -30,7 +30,7 @@ from tieout.distributed.joins import lookup_join, null_safe_join
 from tieout.llm.shingles import linked_roots
 from tieout.llm.support.arrays import opens_run, records, scrambled
 from tieout.llm.support.packets import PACKET_FIELDS, gather, parts_for, scatter
-from tieout.llm.support.steps import stored_briefly
+from tieout.llm.support.steps import broadcast_if_few, stored_briefly
 from tieout.llm.support.tasks import chunks, flat_bytes, map_batches, rows_of
 
 _TILE_KEY = ("group", "tile", "lane")
@@ -69,7 +69,8 @@ def group_links(
         distinct = members.groupBy(*_SET_KEY, "size").agg(
             F.min("doc_id").alias("doc_id"), F.bool_and("is_stray").alias("is_stray")
         )
-        sets = distinct.join(seated.select("group", "doc_id", "shingles"), ["group", "doc_id"])
+        wanted = seated.where("tiles > 1").join(broadcast_if_few(unsettled), "group", "left_semi")
+        sets = distinct.join(wanted.select("group", "doc_id", "shingles"), ["group", "doc_id"])
         sets = scope.enter_context(stored_briefly(sets, "unsettled-sets"))
         standing_in = sets.select(*_SET_KEY, F.col("doc_id").alias("root"))
         links.append(null_safe_join(members, standing_in, _SET_KEY))

@@ -25,7 +25,7 @@ from tieout.llm.group_links import group_links, tiles_for
 from tieout.llm.partenum import PartEnum, candidate_groups
 from tieout.llm.shingles import shingle_sets
 from tieout.llm.support.columns import doc_id, text_bytes
-from tieout.llm.support.steps import stored, stored_briefly
+from tieout.llm.support.steps import broadcast_if_few, stored, stored_briefly
 from tieout.llm.support.tasks import map_chunks
 
 
@@ -71,7 +71,7 @@ def drop_near_duplicates(docs: DataFrame, *, width: int = 5, threshold: float =
     components = similarity_components(docs, width=width, threshold=threshold)
     others = components.where("doc_id != component_id").select("doc_id")
     rows = docs.select(doc_id(), F.struct("*").alias("row"))
-    return rows.join(others, "doc_id", "left_anti").select("row.*")
+    return rows.join(broadcast_if_few(others), "doc_id", "left_anti").select("row.*")
 
 
 def _seated_sets(rows: DataFrame, members: DataFrame, width: int, tile_seats: int) -> DataFrame:

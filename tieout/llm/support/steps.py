@@ -10,10 +10,12 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tieout.distributed.scratch import materialize, temporary_table
 from tieout.distributed.settings import default_settings
 
+_MAX_BROADCAST_IDS = 1_000_000
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Tasks work on a few megabytes at a time, so larger batches would only take up memory.
@@ -41,3 +43,8 @@ def stored_briefly(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
         with step_settings(frame.sparkSession):
             copy = cleanup.enter_context(temporary_table(frame, purpose))
         yield copy
+
+
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """A column of ids from a stored step. If they are few, a join sends them to the large side."""
+    return F.broadcast(ids) if ids.count() <= _MAX_BROADCAST_IDS else ids
