@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, bag, documents, prose, with_clashing_columns, words
-from tieout.llm import merges, tokenizing
+from tieout.llm import merges
 from tieout.llm.bpe import BytePairCodec, decode_documents, encode_documents
 from tieout.llm.queries import bpe_round_trip
 from tieout.llm.tokenizing import WordwiseEncoder, default_tokenizer
@@ -69,7 +69,8 @@ def test_ids_outside_the_vocabulary_and_broken_characters(encoders):
 
 
 def test_a_full_cache_changes_nothing(encoders, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_CACHED_WORDS", 40)
+    for encoder in encoders[1:]:
+        monkeypatch.setattr(encoder, "cached_words", 40)
     for seed in (1, 2, 1):
         assert_like_the_library(encoders, [prose(100, seed)])
 

@@ -41,7 +41,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         ids = file.load(BytePairCodec).encode(chunk["text"])
         return {"doc_id": chunk["doc_id"], "ids": ids}
 
-    return map_chunks(docs.select(doc_id(), text_bytes()), encode, "doc_id long, ids array<int>")
+    rows = docs.select(doc_id(), text_bytes())
+    return map_chunks(rows, encode, "doc_id long, ids array<int>", afresh=False)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -51,8 +52,8 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     def decode(chunk: pa.RecordBatch) -> dict:
         return {"doc_id": chunk["doc_id"], "text": file.load(BytePairCodec).decode(chunk["ids"])}
 
-    ids = F.coalesce("ids", F.array()).cast("array<int>").alias("ids")
-    return map_chunks(encoded.select(doc_id(), ids), decode, "doc_id long, text string", "ids")
+    rows = encoded.select(doc_id(), F.coalesce("ids", F.array()).cast("array<int>").alias("ids"))
+    return map_chunks(rows, decode, "doc_id long, text string", "ids", afresh=False)
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -65,12 +66,15 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         return {"doc_id": chunk["doc_id"], "ids": ids, "decoded": codec.decode(ids)}
 
     schema = "doc_id long, ids array<int>, decoded string"
-    return map_chunks(docs.select(doc_id(), text_bytes()), both, schema)
+    return map_chunks(docs.select(doc_id(), text_bytes()), both, schema, afresh=False)
 
 
 class BytePairCodec(WordwiseEncoder):
     """The BPE model of a ``tokenizer.json``, with a byte-level decoder or none."""
 
+    # New words are cheap here, and the merge tables need memory of their own.
+    cached_words = 330_000
+
     def __init__(self, content: str) -> None:
         super().__init__(content)
         definition = json.loads(content)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.llm.support.arrays import opens_run
-from tieout.llm.support.tasks import supply_library
+from tieout.llm.support.tasks import prepare_session
 
 PACKET_FIELDS = "part int, records binary"
 TASK_RECORDS_SETTING = "spark.tieout.taskRecords"
@@ -71,5 +71,5 @@ def gather(
         records = unpack(dtype, *(packet.as_buffer() for packet in arrived["records"]))
         return pa.Table.from_batches([work(arrived["part"][0].as_py(), records)])
 
-    supply_library(packets.sparkSession)
+    prepare_session(packets.sparkSession)
     return packets.repartitionById(parts, "part").groupBy("part").applyInArrow(each_part, schema)

@@ -16,16 +16,12 @@ from tieout.distributed.scratch import materialize, temporary_table
 from tieout.distributed.settings import default_settings
 
 _MAX_BROADCAST_IDS = 1_000_000
-_STEP_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Tasks work on a few megabytes at a time, so larger batches would only take up memory.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-}
+_STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @contextmanager
 def step_settings(spark: SparkSession) -> Iterator[None]:
-    """Within the block, actions send small batches to Python and give up their shuffle files."""
+    """Within the block, each action gives up its shuffle files when it ends."""
     with default_settings(spark, _STEP_SETTINGS):
         yield
 

@@ -16,14 +16,26 @@ from pyspark.sql import DataFrame, SparkSession
 import tieout
 from tieout.distributed.files import FileSystem, child, unique_name
 from tieout.distributed.scratch import temporary_folder
+from tieout.llm.support.workers import start_afresh
 
 CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 4096
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def supply_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Get a session ready for tasks that run this package's code.
+
+    Unless the session has chosen a size for Arrow batches, they become small. Tasks work on a few
+    megabytes at a time, so larger batches would only take up memory on both sides.
+    """
+    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, "8m"))
+    _supply_library(spark)
+
+
+def _supply_library(spark: SparkSession) -> None:
     """Let the executors import this library even where it is not installed on their machines."""
     package = Path(tieout.__file__).parent
     # A package that is not a folder came through --py-files, and so is everywhere already.
@@ -44,10 +56,21 @@ def map_batches(
     frame: DataFrame,
     work: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]],
     schema: str,
+    *,
+    afresh: bool = True,
 ) -> DataFrame:
-    """``mapInArrow`` for a function that needs this library."""
-    supply_library(frame.sparkSession)
-    return frame.mapInArrow(work, schema)
+    """``mapInArrow`` for a function that needs this library.
+
+    ``afresh`` must be off for work that uses ``kept_between_tasks``.
+    """
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if afresh:
+            start_afresh()
+        yield from work(batches)
+
+    prepare_session(frame.sparkSession)
+    return frame.mapInArrow(task, schema)
 
 
 def map_chunks(
@@ -55,6 +78,8 @@ def map_chunks(
     work: Callable[[pa.RecordBatch], dict],
     schema: str,
     sized_by: str = "text",
+    *,
+    afresh: bool = True,
 ) -> DataFrame:
     """Turn each small chunk of rows into the columns that ``work`` returns, in schema order."""
 
@@ -62,7 +87,7 @@ def map_chunks(
         for chunk in chunks(batches, sized_by):
             yield pa.record_batch(work(chunk))
 
-    return map_batches(frame, each_chunk, schema)
+    return map_batches(frame, each_chunk, schema, afresh=afresh)
 
 
 def chunks(

@@ -86,7 +86,7 @@ def write_tokens(
         .withColumn("part", F.spark_partition_id())
     )
     with step_settings(spark):
-        segments = map_batches(in_order, to_segments, _SEGMENT_FIELDS)
+        segments = map_batches(in_order, to_segments, _SEGMENT_FIELDS, afresh=False)
         segments.write.options(**_WRITE_OPTIONS).parquet(path)
 
     written = spark.read.schema(_SEGMENT_FIELDS).parquet(path)

@@ -8,7 +8,7 @@ import re
 from array import array
 from collections.abc import Callable
 from pathlib import Path
-from typing import Any, TypeVar
+from typing import TypeVar
 from urllib.parse import urlparse
 
 import numpy as np
@@ -19,11 +19,10 @@ from tokenizers import Tokenizer
 
 from tieout.distributed.files import FileSystem
 from tieout.llm.support.tasks import flat_bytes, list_array, offsets_of
+from tieout.llm.support.workers import kept_between_tasks
 
 T = TypeVar("T")
 
-# Together these hold a worker's cache to about 130 MB.
-_CACHED_WORDS = 690_000
 _CACHED_WORD_BYTES = 48
 
 _BEFORE_LONE_SPACE = re.compile(rb"(?<=[!-~])(?= [!-~])")
@@ -32,9 +31,6 @@ _MARKS = ".,;:!?"
 _PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]?)")
 _PROBE = "It's 12 o'clock,  so\twe  \n\n go (now) . Déjà vu!\r\n\x0b\x0c end "
 
-# What this process last built from a tokenizer file. Python workers are reused between tasks.
-_built: dict[tuple[str, Callable], Any] = {}
-
 
 def default_tokenizer() -> str:
     """The word-level BPE file in the folder that ``TOKENIZER_DIR`` names."""
@@ -57,11 +53,7 @@ class TokenizerFile:
 
     def load(self, build: Callable[[str], T]) -> T:
         """What ``build`` makes of the file's content, kept for the worker's next task."""
-        key = (self.sha256, build)
-        if key not in _built:
-            _built.clear()
-            _built[key] = build(self._content.value)
-        return _built[key]
+        return kept_between_tasks((self.sha256, build), lambda: build(self._content.value))
 
 
 class WordwiseEncoder:
@@ -71,6 +63,9 @@ class WordwiseEncoder:
     would cut them, and only the words that are not in a bounded cache are encoded.
     """
 
+    # About 130 MB per worker.
+    cached_words = 690_000
+
     def __init__(self, content: str) -> None:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -125,9 +120,9 @@ class WordwiseEncoder:
             found[at] = ids
             if len(words[at]) <= _CACHED_WORD_BYTES:
                 known[words[at]] = ids
-        if len(known) > _CACHED_WORDS:
+        if len(known) > self.cached_words:
             # Frequent words arrive first, so it is the newest that go.
-            for _ in range(len(known) - _CACHED_WORDS * 3 // 4):
+            for _ in range(len(known) - self.cached_words * 3 // 4):
                 known.popitem()
         return found
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tieout.llm.logistic import fit_logistic, probabilities
 from tieout.llm.support.columns import doc_id, text_bytes
 from tieout.llm.support.steps import stored_briefly
-from tieout.llm.support.tasks import chunks, flat_bytes, list_array, map_chunks, supply_library
+from tieout.llm.support.tasks import chunks, flat_bytes, list_array, map_chunks, prepare_session
 from tieout.llm.terms import Words
 
 # The likelihood-ratio statistic below which a term's link to a category is taken for chance.
@@ -96,14 +96,14 @@ class ClassifierChain:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and a ``<category>_probability`` per category, for every row."""
-        supply_library(docs.sparkSession)
+        prepare_session(docs.sparkSession)
         scored = docs.select(doc_id(), self.probabilities().alias("all"))
         each = scored.select("doc_id", *(F.col("all")[at] for at in range(len(self.links))))
         return each.toDF("doc_id", *(f"{category}_probability" for category in self.categories))
 
     def drop_flagged(self, docs: DataFrame, category: str, threshold: float = 0.5) -> DataFrame:
         """The rows whose probability of ``category`` is not above ``threshold``."""
-        supply_library(docs.sparkSession)
+        prepare_session(docs.sparkSession)
         return docs.where(self.probabilities()[self.categories.index(category)] <= threshold)
 
     def to_json(self) -> str:
