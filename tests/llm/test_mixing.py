@@ -96,8 +96,14 @@ def test_a_smaller_budget_takes_a_subset_and_unweighted_sources_stay_out(docs, m
     assert small < large and {source for source, _ in large} == {"Zed", None}
 
 
-def test_repeated_rows_and_null_ids_are_taken_together(spark):
-    docs = documents(spark, [(1, "a b"), (1, "a b"), (None, "c"), (None, "d e f")])
+def test_rows_without_an_id_of_their_own_still_meet_the_targets(spark):
+    rows = [(doc_id, f"text number {n}") for doc_id in (None, 7) for n in range(300)]
+    docs = documents(spark, rows, ["unnamed"] * 300 + ["namesakes"] * 300)
+    assert_meets_cycling_targets(plan_mix(docs, cycling_weights(docs)).report().collect())
+
+
+def test_repeated_rows_are_taken_together(spark):
+    docs = documents(spark, [(1, "a b"), (1, "a b"), (None, "c d"), (None, "c d")])
     taken = bag(plan_mix(docs, {"web": 1}, budget_share=0.5).apply(docs).select("doc_id"))
     assert taken in ({(1,): 2}, {(None,): 2})
 

@@ -1,13 +1,13 @@
 """Mixing sources to target weights by hash thresholds, without sorting or shuffling documents.
 
-Each document has a fixed draw, a hash of its id. A source is taken whole as often as its target
-allows, and then once more up to a threshold on the draw. A histogram of words by source and range
-of draws locates that threshold; only the range in which it falls is divided further. Thresholds
-nest: with the same seed, a smaller budget takes a subset of what a larger one takes.
+Each document has a fixed draw, a hash of its id and text. A source is taken whole as often as its
+target allows, and then once more up to a threshold on the draw. A histogram of words by source and
+range of draws locates that threshold; only the range in which it falls is divided further.
+Thresholds nest: with the same seed, a smaller budget takes a subset of what a larger one takes.
 
 Documents are taken whole, so a source misses its target by at most half of one document. A null
-source is a source like any other. Rows that share an id, or lack one, share a draw: all of them
-count, and they are taken or left together.
+source is a source like any other, and ids may be null or shared. Only rows that agree in both id
+and text share a draw: all of them count, and they are taken or left together, as one document.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tieout.distributed.frames import literal_rows
 from tieout.distributed.joins import null_safe_join
-from tieout.llm.support.columns import doc_id, word_count
+from tieout.llm.support.columns import doc_id, whole_text, word_count
 from tieout.llm.support.steps import stored
 
 _DRAW_BITS = 60
@@ -145,7 +145,8 @@ def _source() -> Column:
 
 
 def _draw(seed: int) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id()), 64 - _DRAW_BITS).alias("draw")
+    hashed = F.xxhash64(F.lit(seed), doc_id(), whole_text())
+    return F.shiftrightunsigned(hashed, 64 - _DRAW_BITS).alias("draw")
 
 
 def _copies() -> Column:
