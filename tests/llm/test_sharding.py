@@ -60,6 +60,14 @@ def test_odd_rows_and_a_group_too_large_for_a_shard(spark, tmp_path):
     assert bag(written.select("doc_id", "text")) == bag(rows)
 
 
+@pytest.mark.parametrize("groups", [9, 41])
+def test_groups_that_each_fit_a_shard_but_cannot_be_shared_evenly(spark, tmp_path, groups):
+    rows = [(n, f"copy of text {n % groups:02}") for n in range(groups * 300)]
+    docs = documents(spark, rows)
+    listed = shard_manifest(docs, balance_shards(docs, tmp_path, 8)).collect()
+    assert_complete_and_even(listed, rows, 0.02)
+
+
 def test_rebalancing_edits_the_map_and_keeps_every_version(spark, tmp_path):
     rows = corpus(6000)
     docs = documents(spark, rows)

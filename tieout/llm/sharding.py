@@ -4,10 +4,10 @@ A document hashes to one of a few thousand slots, and a small stored map gives e
 Rebalancing measures the slots again and publishes a new version of the map with few entries
 changed, so only the documents of those slots have to move.
 
-The hash is of the text, which keeps copies together. The exception is a slot with more bytes than
-a whole shard should hold: the map lists it, and its documents are dealt over all slots by their
-ids. Every row counts and is placed, repeated rows and null ids included. Ties go to the lowest slot
-and shard.
+The hash is of the text, which keeps copies together. The exception is where whole slots cannot make
+even shards: the map then lists the fullest slots, and their documents are dealt over all slots by
+their ids. Every row counts and is placed, repeated rows and null ids included. Ties go to the
+lowest slot and shard.
 """
 
 from __future__ import annotations
@@ -27,6 +27,10 @@ from tieout.llm.support.columns import doc_id, text_bytes, whole_text
 from tieout.llm.support.steps import stored
 
 DEFAULT_SLOTS = 4096
+# The gap between two shards, as a share of the mean, that is accepted to keep copies together.
+_ACCEPTED_GAP = 0.05
+# While the gap is wider, slots above each of these shares of a shard are dealt out in turn.
+_OVERFULL_SHARES = (1, 1 / 4, 1 / 32)
 
 
 @dataclass(frozen=True)
@@ -84,13 +88,19 @@ def balance_shards(
     if not 1 <= shards <= len(last.owners):
         raise ValueError(f"The number of shards must be from 1 to {len(last.owners)}")
 
-    loads = _slot_bytes(docs, len(last.owners), last.overfull)
-    fair_share = sum(loads) / shards
-    overfull = sorted({*last.overfull, *(s for s, load in enumerate(loads) if load > fair_share)})
-    if overfull != last.overfull:
-        loads = _slot_bytes(docs, len(last.owners), overfull)
+    loads, divisible = _slot_bytes(docs, len(last.owners), last.overfull)
+    owners, overfull = _reassign(last.owners, loads, shards, tolerance), last.overfull
+    mean = sum(loads) / shards
+    for share in _OVERFULL_SHARES:
+        if _widest_gap(owners, loads, shards) <= max(_ACCEPTED_GAP, tolerance) * mean:
+            break
+        crowded = {slot for slot, size in enumerate(divisible) if size > share * mean}
+        if not crowded.issubset(overfull):
+            overfull = sorted(crowded.union(overfull))
+            loads, _ = _slot_bytes(docs, len(last.owners), overfull)
+            owners = _reassign(last.owners, loads, shards, tolerance)
 
-    edited = SlotMap(newest + 1, shards, _reassign(last.owners, loads, shards, tolerance), overfull)
+    edited = SlotMap(newest + 1, shards, owners, overfull)
     versions.publish(edited.version, asdict(edited))
     return edited
 
@@ -134,9 +144,22 @@ def _slot(slots: int, overfull: Sequence[int]) -> Column:
     return F.when(by_text.isin(list(overfull)), by_id).otherwise(by_text).cast("int")
 
 
-def _slot_bytes(docs: DataFrame, slots: int, overfull: Sequence[int]) -> list[int]:
-    measured = dict(docs.groupBy(_slot(slots, overfull)).agg(F.sum(_size())).collect())
-    return [measured.get(slot, 0) for slot in range(slots)]
+def _slot_bytes(
+    docs: DataFrame, slots: int, overfull: Sequence[int]
+) -> tuple[list[int], list[int]]:
+    """The bytes of each slot, with and without its largest document, which cannot be divided."""
+    measured = docs.groupBy(_slot(slots, overfull)).agg(F.sum(_size()), F.max(_size()))
+    loads, divisible = [0] * slots, [0] * slots
+    for slot, load, largest in measured.collect():
+        loads[slot], divisible[slot] = load, load - largest
+    return loads, divisible
+
+
+def _widest_gap(owners: Sequence[int], loads: Sequence[int], shards: int) -> int:
+    totals = [0] * shards
+    for shard, load in zip(owners, loads):
+        totals[shard] += load
+    return max(totals) - min(totals)
 
 
 def _reassign(
