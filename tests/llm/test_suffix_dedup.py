@@ -13,6 +13,7 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, bag, documents, prose, with_clashing_columns
 from tieout.llm.queries import repeated_passage_removal
+from tieout.llm.repeat_candidates import Windows, candidate_pieces
 from tieout.llm.suffix_dedup import remove_repeats
 from tieout.llm.suffix_sort import repeated_prefixes
 from tieout.llm.support.packets import pack, unpack
@@ -75,6 +76,20 @@ def test_hard_cases_over_many_tasks(cramped_spark):
     assert removed(docs, 200) == bag(brute_force(rows, 200))
 
 
+def test_much_repeated_rows_and_texts_without_ids_that_share_a_checksum(spark):
+    text, ending = prose(60, 1), prose(50, 2)
+    rows = [*[(1, text), (None, text)] * 3000, (2, f"{text[30:290]}!"), (3, f"plumless{ending}")]
+    # These two words have the same CRC-32.
+    rows += [(None, f"{word}{ending}") for word in ("plumless", "buckeroo")]
+    assert removed(documents(spark, rows), 200) == bag(brute_force(rows, 200))
+
+
+def test_the_pieces_of_a_repeated_row_are_not_listed_for_every_repeat(spark):
+    docs = documents(spark, [(1, prose(60, 1))] * 5000)
+    rows = docs.selectExpr("doc_id AS doc_key", "crc32(text) AS text_crc", "binary(text) AS text")
+    assert candidate_pieces(rows, Windows(200)).count() < 500
+
+
 @pytest.mark.parametrize("length", [1, 23])
 def test_other_lengths(cramped_spark, length):
     draw = random.Random(length)

@@ -101,11 +101,11 @@ def _deal_pieces(
     """One piece per anchor goes to the anchor's part. The others know enough to go elsewhere."""
     cut = (pieces for chunk in chunks(batches) for pieces in _cut(chunk, windows))
     for pieces in map(_compared, pooled(cut, _COMBINED_PIECES)):
-        location = scrambled(pieces["doc_key"]) + pieces["start"]
+        location = _row_hashes(pieces) + pieces["start"]
         is_spare = (pieces["flags"] & _SPARE) > 0
         elsewhere = np.where(is_spare, location, pieces["content"])
         routes = np.where(opens_run(pieces["anchor"]), pieces["anchor"], elsewhere)
-        by_document = np.argsort(pieces["doc_key"])
+        by_document = _by_document(pieces, is_spare)
         yield scatter(pieces.take(by_document), scrambled(routes[by_document]) % parts)
 
 
@@ -169,15 +169,27 @@ def _judge(parts: int, part: int, arrived: np.ndarray) -> pa.RecordBatch:
     pieces["flags"][is_settled] = _REPEATED
     # Fields that have served their purpose cost nothing in a packet once they are zero.
     pieces["content"] = pieces["anchor"][is_settled] = 0
-    pieces = pieces.take(np.argsort(sort_key(is_settled.view(np.uint8), pieces["doc_key"])))
-    stretch = scrambled(pieces["doc_key"]) + pieces["start"] // _SLAB_WINDOWS
+    order = _by_document(pieces, is_settled)
+    pieces = pieces.take(order[np.argsort(is_settled[order], kind="stable")])
+    stretch = _row_hashes(pieces) + pieces["start"] // _SLAB_WINDOWS
     return scatter(pieces, stretch % parts)
 
 
+def _row_hashes(pieces: np.ndarray) -> np.ndarray:
+    return scrambled(pieces["doc_key"]) + pieces["text_crc"]
+
+
+def _by_document(pieces: np.ndarray, is_settled: np.ndarray) -> np.ndarray:
+    """The numbers of the pieces, by document. Repeated rows need each settled piece only once."""
+    order = np.argsort(sort_key(pieces["doc_key"], pieces["text_crc"] + pieces["start"]))
+    is_new = opens_run(*(pieces[name][order] for name in (*_REPORTED_FIELDS, "flags")))
+    return order[is_new | ~is_settled[order]]
+
+
 def _report(part: int, pieces: np.ndarray) -> pa.RecordBatch:
     contested = pieces.compress(pieces["flags"] & _CONTESTED)
     repeated = pieces.compress(pieces["flags"] & _REPEATED)
-    repeated = repeated.take(np.argsort(sort_key(repeated["doc_key"], repeated["start"])))
+    repeated = repeated.take(_by_document(repeated, np.ones(len(repeated), bool)))
     windows = repeated["windows"].astype(np.int64)
     # Within a run, the start advances by exactly the windows passed.
     skipped = repeated["start"] - (np.cumsum(windows) - windows)

@@ -8,7 +8,8 @@ Text that provably holds no repeat is set aside first, and copies enter only onc
 ``repeat_candidates``). The rest is laid out in blocks, whose suffixes are sorted across the cluster
 and compared with their neighbours (see ``suffix_sort``).
 
-Every row is a document, whatever its id, so repeated rows remove each other.
+Every row is a document, whatever its id, so repeated rows remove each other. They share one list of
+repeats, whose length does not grow with their number.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from tieout.llm.support.packets import pack, parts_for, unpack
 from tieout.llm.support.steps import stored, stored_briefly
 from tieout.llm.support.tasks import flat_bytes, map_batches, map_chunks, rows_of
 
-# Rows are told apart by id and checksum, so that null and shared ids need no rule of their own.
+# Rows are told apart by id and checksum. A hash of the text stands in for a missing id.
 _ROW_KEY = ["doc_key", "text_crc"]
 _ORIGIN = np.dtype([(name, "i8") for name in (*_ROW_KEY, "start", "offset")])
 # A suffix that is being sorted takes the memory of this many ordinary records.
@@ -50,7 +51,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
         raise ValueError("min_bytes must be at least 1")
     windows = Windows(min_bytes)
     rows = docs.select(doc_id(), text_bytes()).withColumns(
-        {"doc_key": F.coalesce("doc_id", F.lit(-(2**63))), "text_crc": F.crc32("text")}
+        {"doc_key": F.coalesce("doc_id", F.xxhash64("text")), "text_crc": F.crc32("text")}
     )
     with ExitStack() as scope:
         candidates = candidate_pieces(rows.drop("doc_id"), windows)
@@ -58,7 +59,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
         copies = pieces.where("anchor IS NULL").select(*_ROW_KEY, "start", "windows")
         sorted_out = _sort_out(rows, pieces.where("anchor IS NOT NULL"), windows, scope)
         repeats = copies.unionByName(sorted_out).groupBy(*_ROW_KEY)
-        repeats = repeats.agg(F.collect_list(F.struct("start", "windows")).alias("repeats"))
+        repeats = repeats.agg(F.collect_set(F.struct("start", "windows")).alias("repeats"))
         repeats = stored(repeats, "repeats")
 
     marked = rows.join(repeats, _ROW_KEY, "left").drop(*_ROW_KEY)
@@ -79,7 +80,8 @@ def _sort_out(
         rows.join(wanted, _ROW_KEY), partial(_abridge, windows), f"{_REPEAT_FIELDS}, text binary"
     )
     blocks = (
-        abridged.withColumn("part", F.pmod(F.hash(*_ROW_KEY, "start"), F.lit(count)))
+        _at_most_twice(abridged)
+        .withColumn("part", F.pmod(F.hash(*_ROW_KEY, "start"), F.lit(count)))
         .repartitionById(count, "part")
         .groupBy("part")
         .applyInArrow(_lay_out, "part int, text binary, starts binary, origins binary")
@@ -90,6 +92,13 @@ def _sort_out(
     return map_batches(traceable, _trace, _REPEAT_FIELDS)
 
 
+def _at_most_twice(pieces: DataFrame) -> DataFrame:
+    """Two of a repeated row's equal pieces show all that any number of them would."""
+    counted = pieces.groupBy(*pieces.columns).count()
+    times = F.least("count", F.lit(2)).cast("int")
+    return counted.select("*", F.explode(F.array_repeat(F.lit(0), times))).select(*pieces.columns)
+
+
 def _abridge(windows: Windows, chunk: pa.RecordBatch) -> dict:
     texts, pieces = chunk["text"].to_pylist(), chunk["pieces"].flatten()
     holders = chunk["pieces"].value_parent_indices()
