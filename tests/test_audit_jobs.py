@@ -114,9 +114,14 @@ def test_a_restart_builds_only_what_is_missing(
 
 
 def test_a_crash_exposes_no_half_written_mart(spark, messy_tables, tmp_path):
+    class Crashing(Detectors):
+        def detect(self, leak):
+            findings = super().detect(leak)
+            return failing(findings) if leak.mart == "attribution_gaps" else findings
+
     store = TableStore(spark, tmp_path)
     with pytest.raises(SparkRuntimeException):
-        write_marts(Detectors({**messy_tables, "leads": failing(messy_tables["leads"])}), store)
+        write_marts(Crashing(messy_tables), store)
     unfinished = ["attribution_gaps", "leak_summary", "audit_calibration"]
     assert set(read_marts(store)) == set(MARTS) - set(unfinished)
     assert write_marts(Detectors(messy_tables), store, resume=True) == unfinished
@@ -131,6 +136,18 @@ def test_changed_parameters_rebuild_everything_without_mixing_builds(spark, mess
     assert write_marts(stricter, store, resume=True) == list(MARTS[2:])
 
 
+def test_another_filter_over_the_same_files_starts_a_new_build(spark, messy_dir, tmp_path):
+    def next_mart(*left_out: str) -> list[str]:
+        tables = stage_tables(read_tables(spark, messy_dir))
+        tables["reps"] = tables["reps"].where(~F.col("rep_id").isin(*left_out))
+        return write_marts(Detectors(tables), TableStore(spark, tmp_path), resume=True, max_marts=1)
+
+    many = [f"R{number}" for number in range(100)]
+    assert next_mart(*many, "X") == [MARTS[0]]
+    assert next_mart(*many, "X") == [MARTS[1]]
+    assert next_mart(*many, "Y") == [MARTS[0]]
+
+
 def test_other_input_files_rebuild_everything(spark, book, tmp_path):
     def duplicates(folder: str) -> list[int]:
         measured = audits.audit_build_restart(spark, folder, tmp_path)

@@ -107,7 +107,7 @@ class Monitor(FeedJob):
     values under their key, so a batch that runs again after a crash does no harm.
 
     A monitor with ``lookups`` also depends on those tables and on the audit parameters. It keeps a
-    table of its state, and judges all entities again when it starts with other files or parameters.
+    table of its state, and judges all entities again when it starts with new inputs or parameters.
     """
 
     fields: ClassVar[str]
