@@ -7,6 +7,7 @@ from tests.support.compare import assert_matches_sql, bag, listed
 from tests.support.events import recorded_tasks, rows_per_task
 from tests.support.settings import session_settings
 from tieout.distributed.key_filter import KeyFilter
+from tieout.distributed.settings import HOT_GROUP_ROWS_SETTING
 from tieout.distributed.sizing import TASK_ROWS_SETTING, sized_tasks
 from tieout.plans.registry import QUERIES
 from tieout.plans.sql import statement
@@ -73,3 +74,10 @@ def test_the_duplicate_monitor_moves_an_invoice_less_than_twice(run, steady_dir)
     alerts, tasks = run("stream_duplicate_invoices")
     assert_matches_sql(alerts, statement("stream_duplicate_invoices"), steady_dir)
     assert listed(alerts, "rebilled_count") == [0, 1] and shuffled_per_invoice(tasks) < 2
+
+
+def test_the_forecast_shuffles_no_examples_and_treats_hot_accounts_alike(run):
+    forecasts, tasks = run("account_billing_forecast")
+    assert forecasts.count() == 3 * CONTRACTS and shuffled_per_invoice(tasks) < 1.2
+    some_hot, _ = run("account_billing_forecast", {HOT_GROUP_ROWS_SETTING: "40"})
+    assert bag(some_hot) == bag(forecasts)
