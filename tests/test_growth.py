@@ -6,11 +6,13 @@ from tests.support.books import billed, contract, invoice, write_book
 from tests.support.compare import assert_matches_sql, bag, listed
 from tests.support.events import recorded_tasks, rows_per_task
 from tests.support.settings import session_settings
+from tieout.backtest.trial import BOOK_TABLES, write_planted_book
 from tieout.distributed.key_filter import KeyFilter
 from tieout.distributed.settings import HOT_GROUP_ROWS_SETTING
 from tieout.distributed.sizing import TASK_ROWS_SETTING, sized_tasks
 from tieout.plans.registry import QUERIES
 from tieout.plans.sql import statement
+from tieout.sources.folders import read_staged
 
 CONTRACTS = 500
 INVOICES = CONTRACTS * 40
@@ -81,3 +83,10 @@ def test_the_forecast_shuffles_no_examples_and_treats_hot_accounts_alike(run):
     assert forecasts.count() == 3 * CONTRACTS and shuffled_per_invoice(tasks) < 1.2
     some_hot, _ = run("account_billing_forecast", {HOT_GROUP_ROWS_SETTING: "40"})
     assert bag(some_hot) == bag(forecasts)
+
+
+def test_planting_shuffles_the_invoices_once(spark, steady_dir, tmp_path):
+    tables = read_staged(spark, steady_dir, [*BOOK_TABLES, "accounts"])
+    with session_settings(spark, AS_IF_LARGE), recorded_tasks(spark) as tasks:
+        write_planted_book(tables, str(tmp_path))
+    assert shuffled_per_invoice(tasks) < 2.5
