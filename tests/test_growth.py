@@ -90,3 +90,9 @@ def test_planting_shuffles_the_invoices_once(spark, steady_dir, tmp_path):
     with session_settings(spark, AS_IF_LARGE), recorded_tasks(spark) as tasks:
         write_planted_book(tables, str(tmp_path))
     assert shuffled_per_invoice(tasks) < 2.5
+
+
+def test_evidence_is_gathered_without_shuffling_all_invoices_again(run, steady_dir):
+    evidence, tasks = run("finding_evidence")
+    assert_matches_sql(evidence, statement("finding_evidence"), steady_dir)
+    assert shuffled_per_invoice(tasks) < 1.5
