@@ -6,13 +6,16 @@ from tests.support.books import billed, contract, invoice, write_book
 from tests.support.compare import assert_matches_sql, bag, listed
 from tests.support.events import recorded_tasks, rows_per_task
 from tests.support.settings import session_settings
+from tieout import Detectors, TableStore
 from tieout.backtest.trial import BOOK_TABLES, write_planted_book
 from tieout.distributed.key_filter import KeyFilter
 from tieout.distributed.settings import HOT_GROUP_ROWS_SETTING
 from tieout.distributed.sizing import TASK_ROWS_SETTING, sized_tasks
+from tieout.jobs.marts import write_marts
 from tieout.plans.registry import QUERIES
 from tieout.plans.sql import statement
 from tieout.sources.folders import read_staged
+from tieout.sources.schemas import DETECTION_TABLES
 
 CONTRACTS = 500
 INVOICES = CONTRACTS * 40
@@ -96,3 +99,12 @@ def test_evidence_is_gathered_without_shuffling_all_invoices_again(run, steady_d
     evidence, tasks = run("finding_evidence")
     assert_matches_sql(evidence, statement("finding_evidence"), steady_dir)
     assert shuffled_per_invoice(tasks) < 1.5
+
+
+def test_a_build_ranks_only_the_invoices_of_contracts_with_copies(spark, steady_dir, tmp_path):
+    detectors = Detectors(read_staged(spark, steady_dir, DETECTION_TABLES))
+    store = TableStore(spark, tmp_path)
+    with session_settings(spark, AS_IF_LARGE), recorded_tasks(spark) as tasks:
+        write_marts(detectors, store)
+    assert listed(store.read("duplicate_invoices"), "invoice_id") == ["C499/2026-05-01", "SECOND"]
+    assert shuffled_per_invoice(tasks) < 0.5
