@@ -108,3 +108,10 @@ def test_a_build_ranks_only_the_invoices_of_contracts_with_copies(spark, steady_
         write_marts(detectors, store)
     assert listed(store.read("duplicate_invoices"), "invoice_id") == ["C499/2026-05-01", "SECOND"]
     assert shuffled_per_invoice(tasks) < 0.5
+
+
+def test_a_replay_deals_out_rows_without_holding_them(run):
+    _, tasks = run("stream_invoice_ingest")
+    metrics = [task["Task Metrics"] for task in tasks]
+    dealing = [task for task in metrics if task["Output Metrics"]["Records Written"] >= INVOICES]
+    assert [task["Peak Execution Memory"] for task in dealing] == [0]
