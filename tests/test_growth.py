@@ -115,3 +115,10 @@ def test_a_replay_deals_out_rows_without_holding_them(run):
     metrics = [task["Task Metrics"] for task in tasks]
     dealing = [task for task in metrics if task["Output Metrics"]["Records Written"] >= INVOICES]
     assert [task["Peak Execution Memory"] for task in dealing] == [0]
+
+
+def test_a_build_shuffles_all_invoices_only_to_check_their_ids(run, steady_dir):
+    scorecard, tasks = run("audit_build")
+    assert_matches_sql(scorecard, statement("leak_summary"), steady_dir)
+    assert shuffled_per_invoice(tasks) < 1.5
+    assert all(".zstd." in path for path in scorecard.inputFiles())
