@@ -22,6 +22,7 @@ INVOICES = CONTRACTS * 40
 TASK_ROWS = 1000
 # No table of a large book is small enough for Spark to broadcast it unasked.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+FEW_PARTITIONS = {"spark.sql.shuffle.partitions": "2", TASK_ROWS_SETTING: str(TASK_ROWS)}
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +56,10 @@ def shuffled_per_invoice(tasks) -> float:
     return sum(map(sum, stages)) / INVOICES
 
 
+def largest_task(tasks) -> int:
+    return max(map(max, rows_per_task(tasks, "Shuffle Read Metrics", "Total Records Read")))
+
+
 def test_a_key_filter_keeps_every_match_and_loses_no_row(spark):
     rows = spark.range(5000).selectExpr("CAST(nullif(id % 2500, 0) AS INT) AS key")
     wanted = KeyFilter(spark.range(100).selectExpr("nullif(id, 0) AS key"), ["key"])
@@ -122,3 +127,9 @@ def test_a_build_shuffles_all_invoices_only_to_check_their_ids(run, steady_dir):
     assert_matches_sql(scorecard, statement("leak_summary"), steady_dir)
     assert shuffled_per_invoice(tasks) < 1.5
     assert all(".zstd." in path for path in scorecard.inputFiles())
+
+
+def test_months_are_reconciled_in_small_tasks(run, steady_dir):
+    result, tasks = run("monthly_billing_reconciliation", FEW_PARTITIONS)
+    assert_matches_sql(result, statement("monthly_billing_reconciliation"), steady_dir)
+    assert largest_task(tasks) < 4 * TASK_ROWS
