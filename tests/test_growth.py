@@ -133,3 +133,10 @@ def test_months_are_reconciled_in_small_tasks(run, steady_dir):
     result, tasks = run("monthly_billing_reconciliation", FEW_PARTITIONS)
     assert_matches_sql(result, statement("monthly_billing_reconciliation"), steady_dir)
     assert largest_task(tasks) < 4 * TASK_ROWS
+
+
+def test_scored_invoices_are_ranked_where_they_lie(run, monkeypatch):
+    ranked, tasks = run("invoice_anomaly_scores")
+    assert ranked.count() == INVOICES + 1 and shuffled_per_invoice(tasks) < 2.5
+    monkeypatch.setattr("tieout.models.invoice_anomalies._MAX_COMMON_SCORES", 2)
+    assert bag(run("invoice_anomaly_scores")[0]) == bag(ranked)
