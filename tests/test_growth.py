@@ -140,3 +140,9 @@ def test_scored_invoices_are_ranked_where_they_lie(run, monkeypatch):
     assert ranked.count() == INVOICES + 1 and shuffled_per_invoice(tasks) < 2.5
     monkeypatch.setattr("tieout.models.invoice_anomalies._MAX_COMMON_SCORES", 2)
     assert bag(run("invoice_anomaly_scores")[0]) == bag(ranked)
+
+
+def test_rows_with_sound_references_are_not_shuffled(run, steady_dir):
+    broken, tasks = run("check_relationships")
+    assert_matches_sql(broken, statement("check_relationships"), steady_dir)
+    assert shuffled_per_invoice(tasks) < 0.5
