@@ -146,3 +146,9 @@ def test_rows_with_sound_references_are_not_shuffled(run, steady_dir):
     broken, tasks = run("check_relationships")
     assert_matches_sql(broken, statement("check_relationships"), steady_dir)
     assert shuffled_per_invoice(tasks) < 0.5
+
+
+def test_keys_are_counted_in_small_tasks(run, steady_dir):
+    result, tasks = run("check_primary_keys", FEW_PARTITIONS)
+    assert_matches_sql(result, statement("check_primary_keys"), steady_dir)
+    assert largest_task(tasks) < 4 * TASK_ROWS
