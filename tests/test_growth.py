@@ -152,3 +152,9 @@ def test_keys_are_counted_in_small_tasks(run, steady_dir):
     result, tasks = run("check_primary_keys", FEW_PARTITIONS)
     assert_matches_sql(result, statement("check_primary_keys"), steady_dir)
     assert largest_task(tasks) < 4 * TASK_ROWS
+
+
+def test_audits_are_replayed_in_small_tasks(run, steady_dir):
+    result, tasks = run("billing_leak_trend", FEW_PARTITIONS)
+    assert_matches_sql(result, statement("billing_leak_trend"), steady_dir)
+    assert largest_task(tasks) < 4 * TASK_ROWS

@@ -57,3 +57,9 @@ def test_filters_and_column_choices_reach_the_files(plan_of):
     stalls = plan_of("stalled_deals")
     for pushed in ("IsNull(exited_at)", "LessThan(entered_at,2026-02-20)", "EqualTo(is_closed,0)"):
         assert pushed in stalls
+
+
+def test_the_stored_trend_is_computed_without_python_or_a_join_without_keys(plan_of, monkeypatch):
+    monkeypatch.setattr("tieout.operators.billing_months.materialize", lambda rows, purpose: rows)
+    plan = plan_of("billing_leak_trend")
+    assert "invoices.parquet" in plan and not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
