@@ -9,12 +9,16 @@ from itertools import combinations
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, bag, documents, prose, with_clashing_columns, words
+from tests.support.events import recorded_tasks, rows_per_task
+from tests.support.settings import session_settings
+from tieout.distributed.scratch import materialize
 from tieout.llm import group_links
 from tieout.llm.jaccard_join import drop_near_duplicates, similarity_components
 from tieout.llm.partenum import PartEnum, candidate_groups
 from tieout.llm.queries import near_copy_components
 from tieout.llm.shingles import shingle_sets
 from tieout.llm.support.columns import text_bytes
+from tieout.llm.support.packets import TASK_RECORDS_SETTING
 
 
 def shingles(text: str | None, width: int) -> set:
@@ -113,6 +117,37 @@ def test_templates_and_masses_of_copies_are_not_compared_tile_by_tile(spark, mon
     assert bag(found) == bag(brute_force(rows)) and compared == [0]
 
 
+def test_signatures_are_shuffled_a_share_at_a_time_with_the_same_groups(spark, monkeypatch):
+    rows = [(n, prose(300 + n % 2, max(n, 1))) for n in range(200)]
+    texts = documents(spark, rows).select("doc_id", text_bytes()).coalesce(1)
+
+    def groups_and_largest_shuffle():
+        small_tasks = {TASK_RECORDS_SETTING: "2000"}
+        with session_settings(spark, small_tasks), recorded_tasks(spark) as tasks:
+            groups = bag(candidate_groups(texts, PartEnum(5, Fraction(3, 4))))
+        stages = rows_per_task(tasks, "Shuffle Write Metrics", "Shuffle Bytes Written")
+        return groups, max(map(sum, stages))
+
+    groups, share = groups_and_largest_shuffle()
+    monkeypatch.setattr("tieout.llm.partenum._MAX_PASSES", 1)
+    expected, whole = groups_and_largest_shuffle()
+    assert groups and groups == expected and share < whole / 2
+
+
+@pytest.mark.parametrize("broadcast_seats", [0, 1000])
+def test_texts_outside_all_groups_are_not_shuffled(spark, monkeypatch, broadcast_seats):
+    monkeypatch.setattr("tieout.llm.jaccard_join._MAX_BROADCAST_SEATS", broadcast_seats)
+    # Made-up texts of a few long random words, which far outweigh their signatures.
+    texts = [random.Random(seed).randbytes(20_000).hex(" ", 1000) for seed in range(100)]
+    rows = list(enumerate([*texts, texts[0]]))
+    docs = materialize(documents(spark, rows), "documents")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings), recorded_tasks(spark) as tasks:
+        found = bag(similarity_components(docs))
+    shuffled = sum(map(sum, rows_per_task(tasks, "Shuffle Write Metrics", "Shuffle Bytes Written")))
+    assert found == bag(brute_force(rows)) and shuffled < sum(map(len, texts)) / 4
+
+
 def test_filter_keeps_one_document_of_each_group(spark):
     rows = [(3, prose(50, 1)), (2, prose(52, 1)), (1, prose(50, 2)), (4, None), (5, None)]
     docs = with_clashing_columns(documents(spark, [*rows, (None, prose(50, 1))]))

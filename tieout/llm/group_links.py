@@ -38,6 +38,8 @@ _SET_KEY = ["group", "digest"]
 # In a tile's budget, this many shingles weigh as much as one more document.
 _SHINGLES_PER_SEAT = 500
 _COMBINED_BYTES = 4 << 20
+# A set is copied to each of its groups. Linking a share of the tiles at a time saves disk.
+_TILE_PASSES = 2
 _SIGHTING = np.dtype([("shingle", "u8"), ("member", "i8"), ("is_shared", "?")])
 
 
@@ -60,7 +62,9 @@ def group_links(
     """
     tiles = F.when(F.col("is_hub"), _every("tiles")).otherwise(F.array(_one_of("tiles")))
     around_hubs = seated.withColumn("tile", F.explode(tiles)).withColumn("lane", F.lit(0))
-    roots = scope.enter_context(stored_briefly(_link_tiles(around_hubs, threshold), "tile-links"))
+    turn = F.pmod(F.xxhash64(*_TILE_KEY), F.lit(_TILE_PASSES))
+    portions = (_link_tiles(around_hubs.where(turn == n), threshold) for n in range(_TILE_PASSES))
+    roots = stack(scope.enter_context(stored_briefly(rows, "tile-links")) for rows in portions)
     links = [roots]
 
     unsettled = roots.where("is_stray").select("group").distinct()

@@ -19,8 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.distributed.frames import stack
 from tieout.distributed.graphs import connected_components
 from tieout.distributed.joins import lookup_join
+from tieout.distributed.key_filter import KeyFilter
 from tieout.llm.group_links import group_links, tiles_for
 from tieout.llm.partenum import PartEnum, candidate_groups
 from tieout.llm.shingles import shingle_sets
@@ -28,6 +30,8 @@ from tieout.llm.support.columns import doc_id, text_bytes
 from tieout.llm.support.steps import broadcast_if_few, stored, stored_briefly
 from tieout.llm.support.tasks import map_chunks
 
+_MAX_BROADCAST_SEATS = 500_000
+
 
 def similarity_components(
     docs: DataFrame, *, width: int = 5, threshold: float = 0.75, tile_seats: int = 400
@@ -50,9 +54,8 @@ def similarity_components(
     rows = docs.select(doc_id(), text_bytes())
 
     with ExitStack() as scope:
-        candidates = candidate_groups(rows.where("doc_id IS NOT NULL"), scheme)
-        members = scope.enter_context(stored_briefly(candidates, "groups"))
-        sets = _seated_sets(rows, members, width, tile_seats)
+        members = candidate_groups(rows.where("doc_id IS NOT NULL"), scheme)
+        sets = _seated_sets(rows, members, width, tile_seats, scope)
         sets = scope.enter_context(stored_briefly(sets, "sets"))
         seated = sets.select("doc_id", "shingles", F.inline("groups"))
         links = group_links(seated, scheme.threshold, tile_seats, scope)
@@ -74,8 +77,13 @@ def drop_near_duplicates(docs: DataFrame, *, width: int = 5, threshold: float =
     return rows.join(broadcast_if_few(others), "doc_id", "left_anti").select("row.*")
 
 
-def _seated_sets(rows: DataFrame, members: DataFrame, width: int, tile_seats: int) -> DataFrame:
-    """``doc_id, n_shingles`` for all rows; for members of groups, also ``shingles, groups``."""
+def _seated_sets(
+    rows: DataFrame, members: DataFrame, width: int, tile_seats: int, scope: ExitStack
+) -> DataFrame:
+    """``doc_id, n_shingles`` for all rows; for members of groups, also ``shingles, groups``.
+
+    Few seats are sent to the texts. If there are many, only the texts that may have one move.
+    """
     groups = (
         members.groupBy("group")
         .agg(
@@ -87,7 +95,13 @@ def _seated_sets(rows: DataFrame, members: DataFrame, width: int, tile_seats: in
     )
     seat = F.struct("group", "tiles", (F.col("doc_id") == F.col("hub")).alias("is_hub"))
     seats = lookup_join(members, groups, "group", "inner").groupBy("doc_id")
-    seated = rows.join(seats.agg(F.collect_list(seat).alias("groups")), "doc_id", "left")
+    seats = seats.agg(F.collect_list(seat).alias("groups"))
+    if members.count() <= _MAX_BROADCAST_SEATS:
+        seated = rows.join(F.broadcast(seats), "doc_id", "left")
+    else:
+        is_member = KeyFilter(members, ["doc_id"], scope)
+        joined = is_member.candidates(rows).join(seats, "doc_id", "left")
+        seated = stack([joined, is_member.others(rows)])
     fields = "shingles binary, groups array<struct<group long, tiles int, is_hub boolean>>"
     return map_chunks(seated, partial(_shingle, width), f"doc_id long, n_shingles long, {fields}")
 

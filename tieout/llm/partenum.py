@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -25,11 +26,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.distributed.frames import stack
 from tieout.distributed.joins import SAMPLED_ROWS_PER_HOT_KEY
 from tieout.distributed.settings import hot_group_rows
 from tieout.llm.shingles import shingle_sets
 from tieout.llm.support import arrays
 from tieout.llm.support.packets import PACKET_FIELDS, gather, parts_for, scatter
+from tieout.llm.support.steps import stored, stored_briefly
 from tieout.llm.support.tasks import chunks, map_batches, map_chunks
 
 _CELLS = 3
@@ -42,6 +45,9 @@ _SIGNED_CHUNK_BYTES = 3 << 20
 # Bounds the broadcast list of hot signatures. Any further ones are counted like all others.
 _MAX_HOT_SIGNATURES = 500_000
 _HOT_FLAG = 1 << 31
+# Signatures take more disk than their texts, so a large corpus counts a share of them at a time.
+_MAX_PASSES = 3
+_MIN_PARTS_PER_PASS = 8
 
 _HOLDER = [("doc_id", "i8"), ("size", "u4"), ("slot", "u4")]
 # Unequal signatures that agree in task and digest only add a candidate, so the digest is short.
@@ -122,10 +128,18 @@ def candidate_groups(rows: DataFrame, scheme: PartEnum) -> DataFrame:
     parts = parts_for(spark, (total or 0) * per_byte + rows.count() * _EXTRA_PARTS * _CELLS)
     hot = spark.sparkContext.broadcast(_hot_signatures(rows, scheme))
 
-    signed = map_batches(rows, partial(_deal_signatures, scheme, hot, parts), PACKET_FIELDS)
-    counted = gather(signed, parts, _SIGNED, partial(_count_holders, hot, parts))
-    schema = "group long, doc_id long, size long, typicality double"
-    return gather(counted, parts, _COUNTED, partial(_use_rarest, scheme), schema)
+    passes = min(_MAX_PASSES, math.ceil(parts / _MIN_PARTS_PER_PASS))
+    with ExitStack() as scope:
+        portions = []
+        for number in range(passes):
+            share = range(number, parts, passes)
+            deal = partial(_deal_signatures, scheme, hot, parts, share)
+            signed = map_batches(rows, deal, PACKET_FIELDS)
+            counted = gather(signed, len(share), _SIGNED, partial(_count_holders, hot, parts))
+            portions.append(scope.enter_context(stored_briefly(counted, "counted-signatures")))
+        schema = "group long, doc_id long, size long, typicality double"
+        members = gather(stack(portions), parts, _COUNTED, partial(_use_rarest, scheme), schema)
+        return stored(members, "groups")
 
 
 def _band_tops(sizes: np.ndarray, below: np.ndarray | int) -> np.ndarray:
@@ -160,9 +174,12 @@ def _hot_signatures(rows: DataFrame, scheme: PartEnum) -> dict[str, np.ndarray]:
 
 
 def _deal_signatures(
-    scheme: PartEnum, hot: Broadcast, parts: int, batches: Iterable[pa.RecordBatch]
+    scheme: PartEnum, hot: Broadcast, parts: int, share: range, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Equal signatures meet in one task. Hot ones need no count, and are spread by document."""
+    """Equal signatures meet in one task. Hot ones need no count, and are spread by document.
+
+    Only the parts in ``share`` are dealt, each under its position in that range.
+    """
     listed = hot.value["signature"]
     for signatures, signed in map(scheme.sign, chunks(batches, limit=_SIGNED_CHUNK_BYTES)):
         signed["digest"] = signatures & (_HOT_FLAG - 1)
@@ -172,7 +189,9 @@ def _deal_signatures(
             is_hot = listed[entries] == signatures
             signed["digest"][is_hot] = entries[is_hot] | _HOT_FLAG
             routes[is_hot] = arrays.scrambled(signed["doc_id"][is_hot])
-        yield scatter(signed, routes % parts)
+        position, offset = np.divmod(routes % parts, share.step)
+        is_due = offset == share.start
+        yield scatter(signed.compress(is_due), position[is_due])
 
 
 def _count_holders(hot: Broadcast, parts: int, part: int, signed: np.ndarray) -> pa.RecordBatch:
