@@ -1,7 +1,10 @@
-SELECT DISTINCT ON (history_id) *
+SELECT *
 FROM opportunity_stage_history
-ORDER BY
-    exited_at DESC NULLS LAST,
-    entered_at DESC NULLS LAST,
-    stage DESC NULLS LAST,
-    opportunity_id DESC
+QUALIFY row_number() OVER (
+    PARTITION BY history_id
+    ORDER BY
+        exited_at DESC NULLS LAST,
+        entered_at DESC NULLS LAST,
+        stage DESC NULLS LAST,
+        opportunity_id DESC
+) = 1
