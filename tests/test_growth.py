@@ -43,7 +43,8 @@ def run(spark, steady_dir):
     """A function that runs a query on the steady book, and returns its result and its tasks."""
 
     def run_query(name: str, settings: dict[str, str] | None = None):
-        with session_settings(spark, AS_IF_LARGE | (settings or {})), recorded_tasks(spark) as tasks:
+        settings = AS_IF_LARGE | (settings or {})
+        with session_settings(spark, settings), recorded_tasks(spark) as tasks:
             result = QUERIES[name](spark, steady_dir)
             result.write.format("noop").mode("overwrite").save()
         return result, tasks
